@@ -19,7 +19,8 @@ from tidemark.functions.stamps import stamp_lit
 from tidemark.jobs.context import JobContext
 from tidemark.operators.changes import net_changes
 from tidemark.operators.checks import check_primary_key
-from tidemark.operators.merge import CONVERGE, STRICT, merge_cdc, merge_upsert, require_unique_keys
+from tidemark.operators import merge as mg
+from tidemark.operators.merge import CONVERGE, STRICT, merge_cdc, require_unique_keys
 from tidemark.operators.metrics import max_lsn_value
 from tidemark.operators.reconcile import reconcile_counts
 from tidemark.operators.watermark import high_watermark_value, watermark_window
@@ -177,12 +178,12 @@ def watermark_load_then_reconcile(spark: SparkSession, folder: str) -> DataFrame
     return reconcile_counts(ctx.tables.extract(ORDERS), ctx.target(ORDERS), ORDERS.keys)
 
 
-def merge_upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the whole customers extract into the customers replica; nothing is deleted."""
     ctx = JobContext.writing(spark, folder, "merge_upsert")
     staged, n = ctx.warehouse.stage(ctx.tables.extract(CUSTOMERS).select(*CUSTOMERS.columns), CUSTOMERS.name)
     require_unique_keys(staged, CUSTOMERS.keys, "staged Customers batch")
-    merged = merge_upsert(ctx.tables.replica(CUSTOMERS), staged, CUSTOMERS.keys, staged_rows=n)
+    merged = mg.merge_upsert(ctx.tables.replica(CUSTOMERS), staged, CUSTOMERS.keys, staged_rows=n)
     return ctx.warehouse.write(merged, ctx.warehouse.new_target_path(CUSTOMERS.name))
 
 
@@ -203,7 +204,7 @@ def staged_batch_guard(spark: SparkSession, folder: str) -> DataFrame:
         check_primary_key(staged, ORDER_ITEMS.keys), f"{ctx.warehouse.root}/_guard/{ORDER_ITEMS.name}"
     )
     if report.limit(1).count() == 0:
-        merged = merge_upsert(ctx.target(ORDER_ITEMS), staged, ORDER_ITEMS.keys, staged_rows=n)
+        merged = mg.merge_upsert(ctx.target(ORDER_ITEMS), staged, ORDER_ITEMS.keys, staged_rows=n)
         path = ctx.warehouse.new_target_path(ORDER_ITEMS.name)
         ctx.warehouse.write(merged, path)
         ctx.warehouse.control.update(ORDER_ITEMS.name, ctx.loader.now, watermark=hi, target_path=path)
@@ -235,7 +236,7 @@ __all__ = [
     "cdc_replay_after_crash",
     "cdc_then_reconcile",
     "full_load",
-    "merge_upsert_customers",
+    "merge_upsert",
     "replica_orders_by_status",
     "run_metrics",
     "staged_batch_guard",
