@@ -262,7 +262,8 @@ class Loader:
         before it is a grouped count over the key column only.  An existing target is
         an error unless ``overwrite`` is set.  Returns one summary row per table.
         """
-        if not overwrite:
+        inside_new_warehouse = self.warehouse.fresh and target_root.startswith(self.warehouse.root + "/")
+        if not overwrite and not inside_new_warehouse:
             for spec in specs:
                 path = f"{target_root}/{spec.name}"
                 if path_exists(self.spark, path):

@@ -120,18 +120,17 @@ class CdcStream:
 
         Later changes are judged per key, so a change arriving late but still after the
         origin is applied if it is the key's latest; only changes at or before the
-        origin, already in the starting target, are ignored.
+        origin, already in the starting target, are ignored.  The origin is written
+        beside the key positions at the first start and read back on every restart.
         """
+        row = self.warehouse.control.row(self.spec.name)
         path = self._origin_path()
-        try:
+        if row["StatePath"] is not None:
             return self.spark.read.parquet(path).first()["origin"]
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc):
-                raise
-        start = self.warehouse.control.row(self.spec.name)["LastProcessedLSN"]
+        start = row["LastProcessedLSN"]
         if start is None:
             raise ValueError(f"{self.spec.name} has no stored log position to stream from")
-        self.spark.createDataFrame([(start,)], "origin string").coalesce(1).write.parquet(path)
+        self.spark.createDataFrame([(start,)], "origin string").coalesce(1).write.mode("overwrite").parquet(path)
         return start
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
