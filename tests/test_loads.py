@@ -208,3 +208,30 @@ def test_reference_scenarios_on_customers(spark):
     assert netted == {1: "U"}  # one window nets the insert and delete away
     counts = {r["label"]: r["keys"] for r in reconcile_counts(deleted, base, ["CustomerID"]).collect()}
     assert counts == {"equal": 1, "different": 1, "missing": 0, "extra": 0}
+
+
+def test_replay_of_a_window_changes_nothing(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.cdc_load(ORDERS, log, pos(299), mode="converge")
+    once = as_dict(wh.control.target(ORDERS))
+    loader.replay_window(ORDERS, log, pos(0), pos(299))
+    loader.replay_window(ORDERS, log, format_lsn(pos(150)), format_lsn(pos(299)))
+    assert as_dict(wh.control.target(ORDERS)) == once == FINAL
+
+
+def test_staging_layout_and_conforming(spark):
+    from tidemark.operators.staging import conform, project_columns, to_staging
+
+    rows = spark.createDataFrame(
+        [("5", "1", "2024-01-01 00:00:00.123456", "x", "1.5", "2024-03-10 02:30:00.999999")],
+        "OrderID string, CustomerID string, OrderDate string, Status string, TotalAmount string, ModifiedDate string",
+    )
+    typed = conform(rows, ORDERS)
+    r = typed.first()
+    assert r["OrderID"] == 5 and r["TotalAmount"] == Decimal("1.50")
+    assert r["ModifiedDate"] == dt.datetime(2024, 3, 10, 2, 30, 0, 999000)
+    staged = to_staging(typed, ORDERS)
+    assert staged.columns == ORDERS.columns + ["CDC_Operation"] and staged.first()["CDC_Operation"] is None
+    assert project_columns(staged, ["OrderID", "Status"]).columns == ["OrderID", "Status", "CDC_Operation"]
+    with pytest.raises(KeyError):
+        project_columns(staged, ["Nope"])

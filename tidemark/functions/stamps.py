@@ -47,6 +47,18 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", s, e).cast("double") / F.lit(1_000_000.0)
 
 
+def truncate_to_millis(col: Column | str) -> Column:
+    """A ``timestamp_ntz`` cut to whole milliseconds, without passing through a time zone.
+
+    ``date_trunc`` converts through the session zone and moves wall times that fall in a
+    daylight-saving gap, so the stamp is rebuilt from its fields instead.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = F.extract(F.lit("SECOND"), c)
+    millis = (F.floor(seconds * 1000) / 1000).cast("decimal(8,6)")
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), millis)
+
+
 def utc_now() -> dt.datetime:
     """The run time: current UTC wall time at millisecond precision."""
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)

@@ -30,6 +30,7 @@ from tidemark.operators.merge import (
     merge_upsert,
     require_unique_keys,
 )
+from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.store import Warehouse
 from tidemark.spec import TableSpec
@@ -122,7 +123,7 @@ class Loader:
         keys = list(spec.keys)
         lo = self.control.row(spec.name)["LastWatermark"]
         hi = high_watermark_value(source, spec.modified_col)
-        batch = watermark_window(source, spec.modified_col, lo, hi).select(*spec.columns)
+        batch = to_staging(watermark_window(source, spec.modified_col, lo, hi), spec)
         staged, n = self.warehouse.stage(batch, spec.name)
         require_unique_keys(staged, keys, f"staged {spec.name} batch")
         target = self.control.target(spec)
@@ -156,7 +157,6 @@ class Loader:
         ``commit=False`` writes the new target but leaves the checkpoint as it was.
         """
         started = time.monotonic()
-        keys = list(spec.keys)
         row = self.control.row(spec.name)
         stored = row["LastProcessedLSN"]
         if stored is None:
@@ -173,10 +173,36 @@ class Loader:
                 result.run = self.control.update(spec.name, self.now, lsn=position)
             return self._record(result, started)
 
+        return self._apply_window(spec, log, lo, hi, mode, keep_cancelled, commit, row, started)
+
+    def replay_window(
+        self,
+        spec: TableSpec,
+        log: DataFrame,
+        lo: bytes | str | None,
+        hi: bytes | str,
+        mode: str = CONVERGE,
+        commit: bool = True,
+    ) -> LoadResult:
+        """Re-apply the changes in ``(lo, hi]`` to the current target, then store ``hi``.
+
+        For recovery after a run stopped between its merge and its checkpoint, or to
+        repeat a window on purpose.  With the converging merge (the default) applying a
+        window twice, or in consecutive parts, gives the same table.
+        """
+        started = time.monotonic()
+        lo_b = parse_lsn(lo) if isinstance(lo, str) else lo
+        hi_b = parse_lsn(hi) if isinstance(hi, str) else hi
+        row = self.control.row(spec.name)
+        return self._apply_window(spec, log, lo_b, hi_b, mode, None, commit, row, started)
+
+    def _apply_window(self, spec, log, lo, hi, mode, keep_cancelled, commit, row, started) -> LoadResult:
+        keys = list(spec.keys)
+        position = format_lsn(hi)
         if keep_cancelled is None:
             keep_cancelled = mode == CONVERGE
-        net = net_changes(log, keys, lo, hi, keep_cancelled=keep_cancelled).select(*spec.columns, "CDC_Operation")
-        staged, n = self.warehouse.stage(net, spec.name)
+        net = project_columns(net_changes(log, keys, lo, hi, keep_cancelled=keep_cancelled), row["ColumnList"], spec)
+        staged, n = self.warehouse.stage(to_staging(net, spec), spec.name)
         result = LoadResult(spec.name, "applied", position=position, rows_staged=n)
         if self.metrics:
             window = lsn_window(log, lo, hi).where(F.col("op") != OP_UPDATE_BEFORE)
