@@ -30,9 +30,10 @@ splits skewed partitions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tidemark.spec import TAG
@@ -134,6 +135,57 @@ def merge_cdc(
     return kept.unionByName(updates.select(*cols)).unionByName(inserts.select(*cols))
 
 
+def merge_cdc_counted(
+    target: DataFrame,
+    staged: DataFrame,
+    keys: Sequence[str],
+    mode: str = STRICT,
+    staged_rows: int | None = None,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[DataFrame, Callable[[], dict[str, int]]]:
+    """:func:`merge_cdc` whose branches count their rows while the result is written.
+
+    Returns the merged table and a function to call after it has been written, giving
+    ``kept``, ``inserted``, ``updated`` and ``deleted`` (target rows removed).  The counts
+    ride on the write itself, in its final stage, so no extra pass over the target is
+    made; the target's row count is taken from file metadata.
+    """
+    if mode not in (STRICT, CONVERGE):
+        raise ValueError(f"mode must be {STRICT!r} or {CONVERGE!r}, not {mode!r}")
+    keys = list(keys)
+    cols = target.columns
+    tags = bounded_broadcast(staged.select(*keys, TAG), staged_rows, broadcast_max_rows)
+    tag = F.col(TAG)
+    marks = {name: Observation(f"merge_{name}_{uuid.uuid4().hex[:8]}") for name in ("kept", "updated", "inserted")}
+
+    def counted(df: DataFrame, name: str) -> DataFrame:
+        return df.observe(marks[name], F.count(F.lit(1)).alias("n"))
+
+    if mode == CONVERGE:
+        kept = target.join(tags.where(tag.isin("I", "U", "D")).select(*keys), keys, "left_anti")
+        present = _present_keys(target, tags.where(tag.isin("I", "U")), keys)
+        applied = staged.where(tag.isin("I", "U"))
+        updates = applied.join(present, keys, "left_semi")
+        inserts = applied.join(present, keys, "left_anti")
+    else:
+        kept = target.join(tags.where(tag.isin("U", "D")).select(*keys), keys, "left_anti")
+        present = _present_keys(target, tags.where(tag.isin("I", "U")), keys)
+        updates = staged.where(tag == "U").join(present, keys, "left_semi")
+        inserts = staged.where(tag == "I").join(present, keys, "left_anti")
+    merged = (
+        counted(kept, "kept")
+        .unionByName(counted(updates.select(*cols), "updated"))
+        .unionByName(counted(inserts.select(*cols), "inserted"))
+    )
+
+    def outcome() -> dict[str, int]:
+        got = {name: int(obs.get.get("n", 0)) for name, obs in marks.items()}
+        got["deleted"] = target.count() - got["kept"] - got["updated"]
+        return got
+
+    return merged, outcome
+
+
 def merge_outcomes(
     target: DataFrame,
     staged: DataFrame,

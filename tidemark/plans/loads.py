@@ -25,8 +25,7 @@ from tidemark.operators.merge import (
     CONVERGE,
     STRICT,
     DEFAULT_BROADCAST_ROWS,
-    merge_cdc,
-    merge_outcomes,
+    merge_cdc_counted,
     merge_upsert,
     require_unique_keys,
 )
@@ -210,17 +209,17 @@ class Loader:
         target_path = row["TargetPath"]
         if n > 0:
             target = self.control.target(spec)
-            if self.metrics:
-                outcome = merge_outcomes(target, staged, keys, mode, n, self.broadcast_max_rows)
-                result.inserted, result.updated, result.deleted = (
-                    outcome["inserted"],
-                    outcome["updated"],
-                    outcome["deleted"],
-                )
-            merged = merge_cdc(target, staged, keys, mode, n, self.broadcast_max_rows)
+            merged, outcome = merge_cdc_counted(target, staged, keys, mode, n, self.broadcast_max_rows)
             target_path = self.warehouse.new_target_path(spec.name)
             self.warehouse.write(merged.select(*spec.columns), target_path)
             result.target_path = target_path
+            if self.metrics:
+                counts = outcome()
+                result.inserted, result.updated, result.deleted = (
+                    counts["inserted"],
+                    counts["updated"],
+                    counts["deleted"],
+                )
         if commit:
             result.run = self.control.update(
                 spec.name, self.now, lsn=position, target_path=target_path if n > 0 else None
