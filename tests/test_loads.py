@@ -235,3 +235,43 @@ def test_staging_layout_and_conforming(spark):
     assert project_columns(staged, ["OrderID", "Status"]).columns == ["OrderID", "Status", "CDC_Operation"]
     with pytest.raises(KeyError):
         project_columns(staged, ["Nope"])
+
+
+@pytest.mark.parametrize("max_deltas", [0, 1, 2, 8])
+def test_compaction_setting_does_not_change_the_table(spark, log, max_deltas):
+    """Watermark upsert, then strict windows, then a converging replay: same table however often compacted."""
+    wh, loader = setup(spark, SNAPSHOT, orders_wm=D0)
+    loader.max_deltas = max_deltas
+    later = D0 + dt.timedelta(days=1)
+    source = spark.createDataFrame([order(2, "wm", "2.50", later), order(9, "wm9", "9.00", later)], ORDERS.schema)
+    loader.incremental_load(ORDERS, source)
+    loader.cdc_load(ORDERS, log, pos(150))
+    loader.cdc_load(ORDERS, log, pos(199))
+    loader.cdc_load(ORDERS, log, pos(299))
+    loader.replay_window(ORDERS, log, pos(0), pos(299))
+    expected = dict(FINAL)
+    expected.update({2: ("wm", Decimal("2.50")), 9: ("wm9", Decimal("9.00"))})
+    assert as_dict(wh.control.target(ORDERS)) == expected
+    deltas = wh.control.deltas(ORDERS)
+    assert len(deltas) <= max_deltas
+    if max_deltas >= 4:
+        assert [d.mode for d in deltas] == ["upsert", "strict", "strict", "converge"]  # (150, 199] is empty
+
+
+def test_strict_deltas_respect_presence_left_by_earlier_deltas(spark):
+    from tidemark.plans.deltas import Delta, replay
+
+    wh = fresh_warehouse(spark)
+    base = spark.createDataFrame([order(1, "base", "1.00")], ORDERS.schema)
+
+    def delta(rows, name):
+        path = f"{wh.root}/d/{name}"
+        spark.createDataFrame(rows, ORDERS.staging_schema).write.parquet(path)
+        return path
+
+    d1 = delta([order(1, "x", "0") + ("D",), order(2, "ins", "2.00") + ("I",)], "1")
+    d2 = delta([order(1, "again", "1.50") + ("U",), order(2, "dup", "2.50") + ("I",)], "2")
+    d3 = delta([order(1, "back", "1.70") + ("I",), order(3, "gone", "3") + ("D",)], "3")
+    got = replay(spark, base, [Delta(d1, "strict", 2), Delta(d2, "strict", 2), Delta(d3, "strict", 2)], ["OrderID"], ORDERS.schema)
+    # 1: deleted, then U ignored (absent), then I re-inserts; 2: inserted, second I ignored; 3: D on absent ignored.
+    assert as_dict(got) == {1: ("back", Decimal("1.70")), 2: ("ins", Decimal("2.00"))}

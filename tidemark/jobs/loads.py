@@ -181,9 +181,9 @@ def watermark_load_then_reconcile(spark: SparkSession, folder: str) -> DataFrame
 def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the whole customers extract into the customers replica; nothing is deleted."""
     ctx = JobContext.writing(spark, folder, "merge_upsert")
-    staged, n = ctx.warehouse.stage(ctx.tables.extract(CUSTOMERS).select(*CUSTOMERS.columns), CUSTOMERS.name)
-    require_unique_keys(staged, CUSTOMERS.keys, "staged Customers batch")
-    merged = mg.merge_upsert(ctx.tables.replica(CUSTOMERS), staged, CUSTOMERS.keys, staged_rows=n)
+    staged = ctx.warehouse.stage(ctx.tables.extract(CUSTOMERS).select(*CUSTOMERS.columns), CUSTOMERS.name)
+    require_unique_keys(staged.frame, CUSTOMERS.keys, "staged Customers batch")
+    merged = mg.merge_upsert(ctx.tables.replica(CUSTOMERS), staged.frame, CUSTOMERS.keys, staged_rows=staged.rows)
     return ctx.warehouse.write(merged, ctx.warehouse.new_target_path(CUSTOMERS.name))
 
 
@@ -197,14 +197,14 @@ def staged_batch_guard(spark: SparkSession, folder: str) -> DataFrame:
     lines = ctx.tables.extract(ORDER_ITEMS)
     lo = ctx.warehouse.control.row(ORDER_ITEMS.name)["LastWatermark"]
     hi = high_watermark_value(lines, ORDER_ITEMS.modified_col)
-    staged, n = ctx.warehouse.stage(
+    staged = ctx.warehouse.stage(
         watermark_window(lines, ORDER_ITEMS.modified_col, lo, hi).select(*ORDER_ITEMS.columns), ORDER_ITEMS.name
     )
     report = ctx.warehouse.write(
-        check_primary_key(staged, ORDER_ITEMS.keys), f"{ctx.warehouse.root}/_guard/{ORDER_ITEMS.name}"
+        check_primary_key(staged.frame, ORDER_ITEMS.keys), f"{ctx.warehouse.root}/_guard/{ORDER_ITEMS.name}"
     )
     if report.limit(1).count() == 0:
-        merged = mg.merge_upsert(ctx.target(ORDER_ITEMS), staged, ORDER_ITEMS.keys, staged_rows=n)
+        merged = mg.merge_upsert(ctx.target(ORDER_ITEMS), staged.frame, ORDER_ITEMS.keys, staged_rows=staged.rows)
         path = ctx.warehouse.new_target_path(ORDER_ITEMS.name)
         ctx.warehouse.write(merged, path)
         ctx.warehouse.control.update(ORDER_ITEMS.name, ctx.loader.now, watermark=hi, target_path=path)

@@ -43,6 +43,8 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 
 STRICT = "strict"
 CONVERGE = "converge"
+#: Upsert: every staged row is applied whatever its tag (watermark loads).
+UPSERT = "upsert"
 
 
 class KeyViolation(ValueError):
@@ -212,7 +214,9 @@ def merge_outcomes(
     out = {"inserted": 0, "updated": 0, "deleted": 0, "ignored": 0}
     for r in counts:
         t, here, n = r[TAG], r["present"], r["count"]
-        if t == "D" and here:
+        if mode == UPSERT:
+            kind = "updated" if here else "inserted"
+        elif t == "D" and here:
             kind = "deleted"
         elif t == "U" and here:
             kind = "updated"

@@ -21,17 +21,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.lsn import format_lsn, parse_lsn
 from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_UPDATE_BEFORE, distinct_changes, lsn_window, net_changes
-from tidemark.operators.merge import (
-    CONVERGE,
-    STRICT,
-    DEFAULT_BROADCAST_ROWS,
-    merge_cdc_counted,
-    merge_upsert,
-    require_unique_keys,
-)
+from tidemark.operators.merge import CONVERGE, DEFAULT_BROADCAST_ROWS, STRICT, merge_outcomes, require_unique_keys
 from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
-from tidemark.plans.store import Warehouse
+from tidemark.plans.deltas import UPSERT, Delta, replay
+from tidemark.plans.store import Staged, Warehouse
 from tidemark.spec import TableSpec
 
 
@@ -76,6 +70,9 @@ class Loader:
     broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
     #: Count rows read and merge outcomes and record them per load (a few small extra jobs).
     metrics: bool = True
+    #: Staged batches a target may carry before a load compacts it into a new base
+    #: (see :mod:`tidemark.plans.deltas`); 0 rewrites the target on every load.
+    max_deltas: int = 8
 
     @property
     def spark(self) -> SparkSession:
@@ -123,17 +120,40 @@ class Loader:
         lo = self.control.row(spec.name)["LastWatermark"]
         hi = high_watermark_value(source, spec.modified_col)
         batch = to_staging(watermark_window(source, spec.modified_col, lo, hi), spec)
-        staged, n = self.warehouse.stage(batch, spec.name)
-        require_unique_keys(staged, keys, f"staged {spec.name} batch")
-        target = self.control.target(spec)
-        merged = merge_upsert(target, staged, keys, staged_rows=n, broadcast_max_rows=self.broadcast_max_rows)
-        path = self.warehouse.new_target_path(spec.name)
-        self.warehouse.write(merged.select(*spec.columns), path)
-        result = LoadResult(spec.name, "applied", watermark=hi, rows_read=n, rows_staged=n, target_path=path)
+        staged = self.warehouse.stage(batch, spec.name)
+        require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
+        result = LoadResult(spec.name, "applied", watermark=hi, rows_read=staged.rows, rows_staged=staged.rows)
+        self._count_outcomes(result, spec, staged, UPSERT)
+        target_path, deltas = self._publish(spec, staged, UPSERT)
+        result.target_path = target_path
         if commit:
-            result.run = self.control.update(spec.name, self.now, watermark=hi, target_path=path)
+            result.run = self.control.update(spec.name, self.now, watermark=hi, target_path=target_path, deltas=deltas)
         return self._record(result, started)
 
+    def _count_outcomes(self, result: LoadResult, spec: TableSpec, staged: Staged, mode: str) -> None:
+        if not self.metrics or staged.rows == 0:
+            return
+        counts = merge_outcomes(
+            self.control.target(spec), staged.frame, spec.keys, mode, staged.rows, self.broadcast_max_rows
+        )
+        result.inserted, result.updated, result.deleted = counts["inserted"], counts["updated"], counts["deleted"]
+
+    def _publish(self, spec: TableSpec, staged: Staged, mode: str) -> tuple[str | None, list[Delta] | None]:
+        """Add a staged batch to the target's deltas, compacting when there are too many.
+
+        Returns the new base folder (None when the base is unchanged) and the delta list
+        to commit (None when nothing changes).
+        """
+        if staged.rows == 0:
+            return None, None
+        deltas = self.control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
+        if len(deltas) <= self.max_deltas:
+            return None, deltas
+        rebuilt = replay(self.spark, self.control.base(spec), deltas, spec.keys, spec.schema, self.broadcast_max_rows)
+        path = self.warehouse.new_target_path(spec.name)
+        self.warehouse.write(rebuilt, path)
+        return path, []
+
     # -- change-capture load --------------------------------------------------------------
 
     def cdc_load(
@@ -201,28 +221,17 @@ class Loader:
         if keep_cancelled is None:
             keep_cancelled = mode == CONVERGE
         net = project_columns(net_changes(log, keys, lo, hi, keep_cancelled=keep_cancelled), row["ColumnList"], spec)
-        staged, n = self.warehouse.stage(to_staging(net, spec), spec.name)
-        result = LoadResult(spec.name, "applied", position=position, rows_staged=n)
+        staged = self.warehouse.stage(to_staging(net, spec), spec.name)
+        result = LoadResult(spec.name, "applied", position=position, rows_staged=staged.rows)
         if self.metrics:
             window = lsn_window(log, lo, hi).where(F.col("op") != OP_UPDATE_BEFORE)
             result.rows_read = distinct_changes(window).count()
-        target_path = row["TargetPath"]
-        if n > 0:
-            target = self.control.target(spec)
-            merged, outcome = merge_cdc_counted(target, staged, keys, mode, n, self.broadcast_max_rows)
-            target_path = self.warehouse.new_target_path(spec.name)
-            self.warehouse.write(merged.select(*spec.columns), target_path)
-            result.target_path = target_path
-            if self.metrics:
-                counts = outcome()
-                result.inserted, result.updated, result.deleted = (
-                    counts["inserted"],
-                    counts["updated"],
-                    counts["deleted"],
-                )
+        self._count_outcomes(result, spec, staged, mode)
+        target_path, deltas = self._publish(spec, staged, mode)
+        result.target_path = target_path
         if commit:
             result.run = self.control.update(
-                spec.name, self.now, lsn=position, target_path=target_path if n > 0 else None
+                spec.name, self.now, lsn=position, target_path=target_path, deltas=deltas
             )
         return self._record(result, started)
 

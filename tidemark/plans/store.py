@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.stamps import stamp_lit
+from tidemark.plans.deltas import DELTA_TYPE, Delta, deltas_from_row, replay
 from tidemark.spec import TableSpec
 
 #: Checkpoint table columns, as the loads read and report them.
@@ -43,11 +44,16 @@ CONTROL_SCHEMA = T.StructType(
     ]
 )
 CONTROL_COLUMNS = [f.name for f in CONTROL_SCHEMA.fields]
-#: Stored snapshot: the checkpoint columns plus the folder each table's data lives in and,
-#: for streamed tables, the folder of per-key positions that goes with it.
+#: Stored snapshot: the checkpoint columns plus where each table's data lives — a base
+#: folder and the staged batches still to be applied over it (see
+#: :mod:`tidemark.plans.deltas`) — and, for streamed tables, the per-key positions.
 STORED_SCHEMA = T.StructType(
     list(CONTROL_SCHEMA.fields)
-    + [T.StructField("TargetPath", T.StringType(), True), T.StructField("StatePath", T.StringType(), True)]
+    + [
+        T.StructField("TargetPath", T.StringType(), True),
+        T.StructField("StatePath", T.StringType(), True),
+        T.StructField("Deltas", T.ArrayType(DELTA_TYPE, True), True),
+    ]
 )
 
 METRICS_SCHEMA = T.StructType(
@@ -85,6 +91,15 @@ def _new_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+@dataclass
+class Staged:
+    """A batch written to its staging folder."""
+
+    frame: DataFrame
+    rows: int
+    path: str
+
+
 @dataclass
 class Warehouse:
     """A folder holding targets, staged batches, checkpoints and metrics."""
@@ -118,16 +133,17 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def stage(self, df: DataFrame, table: str) -> tuple[DataFrame, int]:
-        """Materialise a batch in a staging folder of its own; returns it and its row count.
+    def stage(self, df: DataFrame, table: str) -> Staged:
+        """Materialise a batch in a staging folder of its own: the batch, its row count and folder.
 
         The batch is read back from storage, which cuts its lineage: the merge reads it
         several times without recomputing the window, and a lost executor re-reads files
-        rather than replaying the log scan.
+        rather than replaying the log scan.  The row count rides on the write.
         """
         counted = Observation(f"staged_{uuid.uuid4().hex[:8]}")
-        staged = self.write(df.observe(counted, F.count(F.lit(1)).alias("rows")), self.new_staging_path(table))
-        return staged, int(counted.get["rows"])
+        path = self.new_staging_path(table)
+        staged = self.write(df.observe(counted, F.count(F.lit(1)).alias("rows")), path)
+        return Staged(staged, int(counted.get["rows"]), path)
 
     def record_metrics(self, rows: Sequence[Mapping]) -> None:
         if not rows:
@@ -217,7 +233,12 @@ class ControlTable:
         for name, p in paths.items():
             path_col = F.when(F.col("TableName") == name, F.lit(p)).otherwise(path_col)
         return self.commit(
-            control.select(*CONTROL_COLUMNS, path_col.alias("TargetPath"), F.lit(None).cast("string").alias("StatePath"))
+            control.select(
+                *CONTROL_COLUMNS,
+                path_col.alias("TargetPath"),
+                F.lit(None).cast("string").alias("StatePath"),
+                F.array().cast(T.ArrayType(DELTA_TYPE)).alias("Deltas"),
+            )
         )
 
     def update(
@@ -229,25 +250,35 @@ class ControlTable:
         status: str = "SUCCESS",
         target_path: str | None = None,
         state_path: str | None = None,
+        deltas: list[Delta] | None = None,
     ) -> int:
         """Record a finished load of ``table``.
 
         Sets each supplied checkpoint and keeps the other, writes the status and run
-        time, and moves the table to ``target_path`` if given.  An unknown table is an
-        error.
+        time, and moves the table to ``target_path`` and ``deltas`` if given (a new
+        target folder without deltas starts with none).  An unknown table is an error.
         """
         if table not in self.rows():
             raise UnknownTable(f"no checkpoint row for table {table!r}")
         current = self.stored()
-        return self.commit(advance_rows(current, [table], now, watermark, lsn, status, target_path, state_path))
+        return self.commit(
+            advance_rows(current, [table], now, watermark, lsn, status, target_path, state_path, deltas)
+        )
 
-    def target(self, spec: TableSpec) -> DataFrame:
-        """The table's current target, or an empty table when it has never been loaded."""
+    def base(self, spec: TableSpec) -> DataFrame:
+        """The table's base folder, or an empty table when it has never been written."""
         path = self.row(spec.name)["TargetPath"]
         if path is None:
             return self.spark.createDataFrame([], spec.schema)
         return self.spark.read.parquet(path)
 
+    def deltas(self, spec: TableSpec) -> list[Delta]:
+        return deltas_from_row(self.row(spec.name)["Deltas"])
+
+    def target(self, spec: TableSpec) -> DataFrame:
+        """The table's current contents: its base with its pending deltas applied."""
+        return replay(self.spark, self.base(spec), self.deltas(spec), spec.keys, spec.schema)
+
 
 def advance_rows(
     current: DataFrame,
@@ -258,6 +289,7 @@ def advance_rows(
     status: str = "SUCCESS",
     target_path: str | None = None,
     state_path: str | None = None,
+    deltas: list[Delta] | None = None,
 ) -> DataFrame:
     """Checkpoint rows with ``tables`` advanced: ``coalesce(new, old)`` per checkpoint."""
     hit = F.col("TableName").isin(*tables)
@@ -280,4 +312,14 @@ def advance_rows(
         cols["TargetPath"] = setting("TargetPath", target_path, "string")
     if "StatePath" in current.columns:
         cols["StatePath"] = setting("StatePath", state_path, "string")
+    if "Deltas" in current.columns:
+        if deltas is None and target_path is not None:
+            deltas = []
+        if deltas is not None:
+            listed = F.array(
+                *[F.struct(F.lit(d.path).alias("path"), F.lit(d.mode).alias("mode"), F.lit(d.rows).cast("bigint").alias("rows")) for d in deltas]
+            ).cast(T.ArrayType(DELTA_TYPE))
+            cols["Deltas"] = F.when(hit, listed).otherwise(F.col("Deltas"))
+        else:
+            cols["Deltas"] = F.col("Deltas")
     return current.select(*[c.alias(n) for n, c in cols.items()])
