@@ -23,10 +23,7 @@ def seed_watermarks(spark: SparkSession, folder: str) -> DataFrame:
     ctx = JobContext.writing(spark, folder, "seed_watermarks")
     control = ControlTable(spark, f"{ctx.warehouse.root}/_seeded_control")
     extracts = {s.name: ctx.tables.extract(s) for s in ALL_TABLES}
-    seeded = ctl.seed_watermarks(extracts, ALL_TABLES)
-    control.commit(
-        seeded.withColumn("TargetPath", F.lit(None).cast("string")).withColumn("StatePath", F.lit(None).cast("string"))
-    )
+    control.commit(ctl.seed_watermarks(extracts, ALL_TABLES))
     return control.current()
 
 

@@ -220,7 +220,12 @@ class ControlTable:
         """Write ``snapshot`` (all rows) as the next run; returns its number."""
         latest = self.latest_run()
         run = 0 if latest is None else latest + 1
-        out = snapshot.select(*[F.col(f.name).cast(f.dataType) for f in STORED_SCHEMA.fields])
+        out = snapshot.select(
+            *[
+                (F.col(f.name) if f.name in snapshot.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                for f in STORED_SCHEMA.fields
+            ]
+        )
         out.coalesce(1).write.mode("errorifexists").parquet(self._snapshot_path(run))
         self._latest = run
         self._rows = None
