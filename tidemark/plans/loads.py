@@ -139,20 +139,7 @@ class Loader:
         result.inserted, result.updated, result.deleted = counts["inserted"], counts["updated"], counts["deleted"]
 
     def _publish(self, spec: TableSpec, staged: Staged, mode: str) -> tuple[str | None, list[Delta] | None]:
-        """Add a staged batch to the target's deltas, compacting when there are too many.
-
-        Returns the new base folder (None when the base is unchanged) and the delta list
-        to commit (None when nothing changes).
-        """
-        if staged.rows == 0:
-            return None, None
-        deltas = self.control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
-        if len(deltas) <= self.max_deltas:
-            return None, deltas
-        rebuilt = replay(self.spark, self.control.base(spec), deltas, spec.keys, spec.schema, self.broadcast_max_rows)
-        path = self.warehouse.new_target_path(spec.name)
-        self.warehouse.write(rebuilt, path)
-        return path, []
+        return publish(self.warehouse, spec, staged, mode, self.max_deltas, self.broadcast_max_rows)
 
     # -- change-capture load --------------------------------------------------------------
 
@@ -347,3 +334,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         if "PATH_NOT_FOUND" in str(exc):
             return False
         return True
+
+
+def publish(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    staged: Staged,
+    mode: str,
+    max_deltas: int,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> tuple[str | None, list[Delta] | None]:
+    """Add a staged batch to the target's deltas, compacting when there would be too many.
+
+    Returns the new base folder (None when the base is unchanged) and the delta list to
+    commit (None when nothing changes).  Nothing is committed here: the caller commits
+    the result together with its checkpoint.
+    """
+    if staged.rows == 0:
+        return None, None
+    control = warehouse.control
+    deltas = control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
+    if len(deltas) <= max_deltas:
+        return None, deltas
+    rebuilt = replay(warehouse.spark, control.base(spec), deltas, spec.keys, spec.schema, broadcast_max_rows)
+    path = warehouse.new_target_path(spec.name)
+    warehouse.write(rebuilt, path)
+    return path, []

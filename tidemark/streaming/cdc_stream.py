@@ -6,9 +6,11 @@ position of the change that last decided it (deletes included, as tombstones).
 change is applied only when it is later in log order than what its key already
 holds, so the result does not depend on how rows are split into batches, on their
 arrival order, on copies, or on a batch being replayed after a restart.  Each batch
-writes the new target and key positions to fresh folders and then commits both with
-the new position as one checkpoint snapshot; Spark's own checkpoint records which
-files were consumed.
+writes its winning changes as a converging delta of the target (see
+:mod:`tidemark.plans.deltas`) and the new key positions to fresh folders, then commits
+both with the new position as one checkpoint snapshot; a batch costs in proportion to
+its changes and the keys touched so far, not to the target.  Spark's own checkpoint
+records which files were consumed.
 """
 
 from __future__ import annotations
@@ -24,8 +26,11 @@ from pyspark.sql import types as T
 from tidemark.functions.lsn import format_lsn, parse_lsn
 from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, image_columns
+from tidemark.operators.staging import to_staging
+from tidemark.plans.deltas import CONVERGE
+from tidemark.plans.loads import publish
 from tidemark.plans.store import Warehouse
-from tidemark.spec import TableSpec
+from tidemark.spec import TAG, TableSpec
 
 POSITION_COLUMNS = ("_lsn", "_seq", "_op")
 
@@ -64,27 +69,23 @@ def latest_per_key(changes: DataFrame, spec: TableSpec, after: bytes | None) ->
     )
 
 
-def apply_latest(
-    target: DataFrame, positions: DataFrame, latest: DataFrame, spec: TableSpec
-) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch's latest changes into the target and the key positions.
+def winning_changes(positions: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
+    """The batch's latest changes that are later than what their keys already hold.
 
-    A change wins when its key has no stored position or a lower one.  Winning deletes
-    remove the key; winning inserts and updates set its row.  Returns the new target
-    and the new key positions.
+    A change wins when its key has no stored position or a lower one.  Winners carry a
+    converging tag: ``D`` for a delete, ``U`` for an insert or update.
     """
     keys = list(spec.keys)
     stored = positions.select(*keys, F.struct("_lsn", "_seq", "_op").alias("_held"))
     candidate = latest.join(stored, keys, "left")
-    wins = candidate.where(
-        F.col("_held").isNull() | (F.struct("_lsn", "_seq", "_op") > F.col("_held"))
-    ).drop("_held")
-    kept = target.join(wins.select(*keys), keys, "left_anti")
-    new_target = kept.unionByName(wins.where(F.col("_op") != OP_DELETE).select(*spec.columns))
-    new_positions = positions.join(wins.select(*keys), keys, "left_anti").unionByName(
-        wins.select(*keys, *POSITION_COLUMNS)
-    )
-    return new_target, new_positions
+    wins = candidate.where(F.col("_held").isNull() | (F.struct("_lsn", "_seq", "_op") > F.col("_held")))
+    return wins.drop("_held").withColumn(TAG, F.when(F.col("_op") == OP_DELETE, "D").otherwise("U"))
+
+
+def advance_positions(positions: DataFrame, wins: DataFrame, spec: TableSpec) -> DataFrame:
+    """Key positions after the winners: their keys take the winners' positions."""
+    keys = list(spec.keys)
+    return positions.join(wins.select(*keys), keys, "left_anti").unionByName(wins.select(*keys, *POSITION_COLUMNS))
 
 
 @dataclass
@@ -102,6 +103,8 @@ class CdcStream:
     checkpoint_location: str
     max_files_per_trigger: int | None = None
     now: Callable[[], dt.datetime] = utc_now
+    #: Batches kept as deltas on the target before one is compacted into a new base.
+    max_deltas: int = 8
 
     def _positions_path(self) -> str:
         return f"{self.warehouse.root}/_stream/{self.spec.name}/positions"
@@ -141,21 +144,21 @@ class CdcStream:
         latest = self.warehouse.write(latest_per_key(batch, self.spec, start), latest_path)
         if latest.limit(1).count() == 0:
             return
-        state = {"positions": row["StatePath"]}
-        target = control.target(self.spec)
-        positions = self._current_positions(state)
-        new_target, new_positions = apply_latest(target, positions, latest, self.spec)
-        target_path = self.warehouse.new_target_path(self.spec.name)
-        self.warehouse.write(new_target, target_path)
-        positions_path = f"{self._positions_path()}/{target_path.rsplit('/', 1)[-1]}"
-        written = self.warehouse.write(new_positions, positions_path)
+        positions = self._current_positions({"positions": row["StatePath"]})
+        wins = self.warehouse.write(
+            winning_changes(positions, latest, self.spec), self.warehouse.new_staging_path(f"{self.spec.name}_wins")
+        )
+        delta = self.warehouse.stage(to_staging(wins, self.spec), self.spec.name)
+        positions_path = f"{self._positions_path()}/{latest_path.rsplit('/', 1)[-1]}"
+        written = self.warehouse.write(advance_positions(positions, wins, self.spec), positions_path)
         greatest = written.agg(F.max("_lsn")).first()[0]
         position = format_lsn(bytes(greatest)) if greatest is not None else row["LastProcessedLSN"]
         stored = row["LastProcessedLSN"]
         if stored is not None and position is not None and parse_lsn(position) < parse_lsn(stored):
             position = stored
+        target_path, deltas = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas)
         control.update(
-            self.spec.name, self.now(), lsn=position, target_path=target_path, state_path=positions_path
+            self.spec.name, self.now(), lsn=position, target_path=target_path, state_path=positions_path, deltas=deltas
         )
 
     def run(self, available_now: bool = True, timeout: float | None = None):
