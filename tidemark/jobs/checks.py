@@ -73,16 +73,6 @@ def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     too.  Returns the kept rows, one per key.
     """
     ctx = JobContext.writing(spark, folder, "dedupe_order_lines")
-    lines = ctx.tables.extract(ORDER_ITEMS)
-    key = ORDER_ITEMS.key
-    unique = lines.distinct()
-    conflicts = (
-        unique.groupBy(key)
-        .agg(F.count(F.lit(1)).alias("variants"))
-        .where((F.col("variants") > 1) | F.col(key).isNull())
-        .select(key)
-    )
-    aside = lines.join(conflicts, lines[key].eqNullSafe(conflicts[key]), "left_semi")
+    kept, aside = ck.split_conflicts(ctx.tables.extract(ORDER_ITEMS), ORDER_ITEMS.keys)
     ctx.warehouse.write(aside, f"{ctx.warehouse.root}/_quarantine/{ORDER_ITEMS.name}")
-    kept = unique.where(F.col(key).isNotNull()).join(conflicts, key, "left_anti")
     return ctx.warehouse.write(kept, ctx.warehouse.new_target_path(ORDER_ITEMS.name))

@@ -18,7 +18,7 @@ from tidemark.functions.lsn import parse_lsn
 from tidemark.functions.stamps import stamp_lit
 from tidemark.jobs.context import JobContext
 from tidemark.operators.changes import net_changes
-from tidemark.operators.checks import check_primary_key
+from tidemark.operators.checks import check_primary_key, split_conflicts
 from tidemark.operators import merge as mg
 from tidemark.operators.merge import CONVERGE, STRICT, merge_cdc, require_unique_keys
 from tidemark.operators.metrics import max_lsn_value
@@ -52,6 +52,11 @@ def cdc_load_converge(spark: SparkSession, folder: str) -> DataFrame:
     return _cdc(spark, folder, "cdc_load_converge", ORDERS, mode=CONVERGE)
 
 
+def cdc_load_customers_converge(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers load in which every changed key ends as its last change says, repairing replica drift."""
+    return _cdc(spark, folder, "cdc_load_customers_converge", CUSTOMERS, mode=CONVERGE)
+
+
 def replica_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and amounts per status in the orders replica once pending changes are merged strictly.
 
@@ -187,6 +192,21 @@ def merge_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return ctx.warehouse.write(merged, ctx.warehouse.new_target_path(CUSTOMERS.name))
 
 
+def order_lines_dedupe_then_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Make the order-lines extract loadable, then run the OrderItems watermark load on it.
+
+    Exact repeats collapse and keys that still hold different rows are set aside (see
+    ``dedupe_order_lines``); the remaining rows stamped after the stored OrderItems
+    watermark are upserted into the OrderItems target and the watermark advances.  The
+    raw extract would fail the staged-batch key guard.
+    """
+    ctx = JobContext.writing(spark, folder, "order_lines_dedupe_then_load")
+    kept, aside = split_conflicts(ctx.tables.extract(ORDER_ITEMS), ORDER_ITEMS.keys)
+    ctx.warehouse.write(aside, f"{ctx.warehouse.root}/_quarantine/{ORDER_ITEMS.name}")
+    ctx.loader.incremental_load(ORDER_ITEMS, kept)
+    return ctx.target(ORDER_ITEMS)
+
+
 def staged_batch_guard(spark: SparkSession, folder: str) -> DataFrame:
     """NULL or repeated keys in the staged order-line batch; any row blocks the merge and checkpoint.
 
@@ -232,11 +252,13 @@ __all__ = [
     "cdc_load_all_tables",
     "cdc_load_converge",
     "cdc_load_customers",
+    "cdc_load_customers_converge",
     "cdc_load_orders",
     "cdc_replay_after_crash",
     "cdc_then_reconcile",
     "full_load",
     "merge_upsert",
+    "order_lines_dedupe_then_load",
     "replica_orders_by_status",
     "run_metrics",
     "staged_batch_guard",

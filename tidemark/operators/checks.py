@@ -103,3 +103,30 @@ def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, fk: F
         missing, "parent_key", "left_semi"
     )
     return orphans.select(F.lit(fk.name).alias("constraint_name"), "child_key", "parent_key").distinct()
+
+
+def split_conflicts(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Collapse exact repeats, then separate keys that still hold different rows.
+
+    Returns ``(kept, set_aside)``: ``kept`` has one row per key; ``set_aside`` holds every
+    original row (copies included) of keys with two or more different rows, and of a
+    NULL key, which cannot be loaded.  The distinct over all columns and the per-key
+    count both aggregate map-side, so a key repeated across a third of the table
+    reaches its reducer as one row per task.
+    """
+    keys = list(keys)
+    unique = df.distinct()
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    conflicts = (
+        unique.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("variants"))
+        .where((F.col("variants") > 1) | null_key)
+        .select(*keys)
+    )
+    aside = df.join(conflicts, _null_safe_on(df, conflicts, keys), "left_semi")
+    kept = unique
+    for k in keys:
+        kept = kept.where(F.col(k).isNotNull())
+    return kept.join(conflicts, keys, "left_anti"), aside
