@@ -38,7 +38,7 @@ class JobContext:
         tables = TableSet(spark, folder)
         warehouse = Warehouse.for_job(spark, job)
         paths = {s.name: tables.replica_path(s) for s in ALL_TABLES if s.name in REPLICAS}
-        warehouse.control.bootstrap(tables.control(), paths)
+        warehouse.control.bootstrap(tables.control(), paths, persist=False)
         loader = Loader(warehouse, pipeline=pipeline or job)
         if now is not None:
             loader.now = now

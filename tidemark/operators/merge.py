@@ -83,6 +83,36 @@ def require_unique_keys(df: DataFrame, keys: Sequence[str], what: str = "batch")
         raise KeyViolation(f"{what} has NULL or repeated keys {list(keys)}: {shown}")
 
 
+def upsert_guard(
+    target: DataFrame,
+    staged: DataFrame,
+    keys: Sequence[str],
+    staged_rows: int | None = None,
+    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> dict[str, int]:
+    """Key check and outcome counts of an upsert batch in one aggregate.
+
+    ``bad`` counts NULL or repeated staged keys (the batch must be refused when it is
+    not 0); ``inserted`` and ``updated`` count staged keys absent from and present in
+    the target.  Only key columns are read, and the target's keys meet the batch's
+    keys through a semi join.
+    """
+    keys = list(keys)
+    null_key = F.lit(False)
+    for k in keys:
+        null_key = null_key | F.col(k).isNull()
+    per_key = staged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    present = _present_keys(target, bounded_broadcast(staged.select(*keys), staged_rows, broadcast_max_rows), keys)
+    flagged = per_key.join(present.withColumn("_present", F.lit(True)), keys, "left")
+    here = F.coalesce(F.col("_present"), F.lit(False))
+    row = flagged.agg(
+        F.count_if((F.col("n") > 1) | null_key).alias("bad"),
+        F.count_if(~here).alias("inserted"),
+        F.count_if(here).alias("updated"),
+    ).first()
+    return {"bad": int(row["bad"]), "inserted": int(row["inserted"]), "updated": int(row["updated"])}
+
+
 def merge_upsert(
     target: DataFrame,
     staged: DataFrame,

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from tidemark.functions.lsn import format_lsn, parse_lsn
 from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_UPDATE_BEFORE, distinct_changes, lsn_window, net_changes
-from tidemark.operators.merge import CONVERGE, DEFAULT_BROADCAST_ROWS, STRICT, merge_outcomes, require_unique_keys
+from tidemark.operators.merge import (
+    CONVERGE,
+    DEFAULT_BROADCAST_ROWS,
+    STRICT,
+    merge_outcomes,
+    require_unique_keys,
+    upsert_guard,
+)
 from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.deltas import UPSERT, Delta, replay
@@ -121,9 +128,14 @@ class Loader:
         hi = high_watermark_value(source, spec.modified_col)
         batch = to_staging(watermark_window(source, spec.modified_col, lo, hi), spec)
         staged = self.warehouse.stage(batch, spec.name)
-        require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
         result = LoadResult(spec.name, "applied", watermark=hi, rows_read=staged.rows, rows_staged=staged.rows)
-        self._count_outcomes(result, spec, staged, UPSERT)
+        if self.metrics and staged.rows:
+            guard = upsert_guard(self.control.target(spec), staged.frame, keys, staged.rows, self.broadcast_max_rows)
+            if guard["bad"]:
+                require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
+            result.inserted, result.updated = guard["inserted"], guard["updated"]
+        else:
+            require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
         target_path, deltas = self._publish(spec, staged, UPSERT)
         result.target_path = target_path
         if commit:

@@ -172,6 +172,7 @@ class ControlTable:
     def __post_init__(self) -> None:
         self._latest = _UNKNOWN
         self._rows = None
+        self._seed: DataFrame | None = None
 
     def known_empty(self) -> None:
         """Mark a checkpoint table known to have no snapshot yet (a new folder)."""
@@ -196,6 +197,8 @@ class ControlTable:
     def stored(self, run: int | None = None) -> DataFrame:
         """A snapshot with its target folders (the latest unless ``run`` is given)."""
         run = self.latest_run() if run is None else run
+        if run is None and self._seed is not None:
+            return self._seed
         if run is None:
             raise RuntimeError(f"checkpoint table {self.path} has no snapshot")
         return self.spark.read.schema(STORED_SCHEMA).parquet(self._snapshot_path(run))
@@ -231,20 +234,32 @@ class ControlTable:
         self._rows = None
         return run
 
-    def bootstrap(self, control: DataFrame, target_paths: Mapping[str, str] | None = None) -> int:
-        """Start from an existing checkpoint table, pointing each table at its current target."""
+    def bootstrap(
+        self, control: DataFrame, target_paths: Mapping[str, str] | None = None, persist: bool = True
+    ) -> int | None:
+        """Start from an existing checkpoint table, pointing each table at its current target.
+
+        With ``persist=False`` the starting rows are only held as the state before the
+        first commit, which then writes run 0; nothing is written for a run that never
+        commits, whose state is the existing checkpoint table anyway.
+        """
         paths = dict(target_paths or {})
         path_col = F.lit(None).cast("string")
         for name, p in paths.items():
             path_col = F.when(F.col("TableName") == name, F.lit(p)).otherwise(path_col)
-        return self.commit(
-            control.select(
-                *CONTROL_COLUMNS,
-                path_col.alias("TargetPath"),
-                F.lit(None).cast("string").alias("StatePath"),
-                F.array().cast(T.ArrayType(DELTA_TYPE)).alias("Deltas"),
-            )
+        seed = control.select(
+            *CONTROL_COLUMNS,
+            path_col.alias("TargetPath"),
+            F.lit(None).cast("string").alias("StatePath"),
+            F.array().cast(T.ArrayType(DELTA_TYPE)).alias("Deltas"),
         )
+        if persist:
+            return self.commit(seed)
+        if self.latest_run() is not None:
+            raise RuntimeError(f"checkpoint table {self.path} already has snapshots")
+        self._seed = seed
+        self._rows = None
+        return None
 
     def update(
         self,
