@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+import uuid
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -287,13 +289,15 @@ class Loader:
         specs: Sequence[TableSpec],
         target_root: str,
         overwrite: bool = False,
+        parallel: int = 4,
     ) -> list[dict]:
         """Copy every row of each source to ``{target_root}/{table}``, without staging.
 
         A table whose key is NULL or held by several rows (exact repeats included) is
         not written.  Each copy is one scan-and-write job with no shuffle; the key check
         before it is a grouped count over the key column only.  An existing target is
-        an error unless ``overwrite`` is set.  Returns one summary row per table.
+        an error unless ``overwrite`` is set.  Up to ``parallel`` tables are copied at
+        once as concurrent Spark jobs.  Returns one summary row per table.
         """
         inside_new_warehouse = self.warehouse.fresh and target_root.startswith(self.warehouse.root + "/")
         if not overwrite and not inside_new_warehouse:
@@ -301,40 +305,32 @@ class Loader:
                 path = f"{target_root}/{spec.name}"
                 if path_exists(self.spark, path):
                     raise FileExistsError(f"target {path} exists; pass overwrite=True to replace it")
-        out = []
-        for spec in specs:
-            source = sources[spec.name]
-            keys = list(spec.keys)
-            null_key = F.lit(False)
-            for k in keys:
-                null_key = null_key | F.col(k).isNull()
-            stats = (
-                source.groupBy(*keys)
-                .agg(F.count(F.lit(1)).alias("n"))
-                .agg(
-                    F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-                    F.count_if((F.col("n") > 1) | null_key).alias("bad"),
-                )
-                .first()
-            )
-            rows_read, bad = int(stats["rows"]), int(stats["bad"])
-            if bad:
-                out.append({"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED"})
-                continue
-            written = Observation(f"full_load_{spec.name}")
-            copy = source.select(*[F.col(c).cast(spec.type_of(c)) for c in spec.columns]).observe(
-                written, F.count(F.lit(1)).alias("rows")
-            )
-            copy.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{target_root}/{spec.name}")
-            out.append(
-                {
-                    "TableName": spec.name,
-                    "RowsRead": rows_read,
-                    "RowsWritten": int(written.get["rows"]),
-                    "Status": "SUCCESS",
-                }
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+            return list(pool.map(lambda spec: self._copy_table(sources[spec.name], spec, target_root, overwrite), specs))
+
+    def _copy_table(self, source: DataFrame, spec: TableSpec, target_root: str, overwrite: bool) -> dict:
+        keys = list(spec.keys)
+        null_key = F.lit(False)
+        for k in keys:
+            null_key = null_key | F.col(k).isNull()
+        stats = (
+            source.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("n"))
+            .agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                F.count_if((F.col("n") > 1) | null_key).alias("bad"),
             )
-        return out
+            .first()
+        )
+        rows_read, bad = int(stats["rows"]), int(stats["bad"])
+        if bad:
+            return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED"}
+        written = Observation(f"full_load_{spec.name}_{uuid.uuid4().hex[:8]}")
+        copy = source.select(*[F.col(c).cast(spec.type_of(c)) for c in spec.columns]).observe(
+            written, F.count(F.lit(1)).alias("rows")
+        )
+        copy.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{target_root}/{spec.name}")
+        return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": int(written.get["rows"]), "Status": "SUCCESS"}
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
