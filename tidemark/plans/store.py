@@ -79,8 +79,17 @@ class UnknownTable(KeyError):
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names in ``spark.checkpoint.dir``."""
+    """The shared folder the session names in ``spark.checkpoint.dir``.
+
+    A checkpoint folder set on the SparkContext (``setCheckpointDir``) is used when the
+    setting is absent.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a SparkContext (Spark Connect) have no such folder
+            root = None
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; loads keep their state under it")
     return root.rstrip("/")
