@@ -158,3 +158,16 @@ def test_bulk_load_reads_files_with_spark(spark, tmp_path):
     assert sorted(r["reason"] for r in parsed.rejected.collect()) == ["bad_value", "missing_value"]
     assert os.path.basename(parsed.rows.first()["file_name"]) == "customers_0001.csv"
     assert {s.csv_kind for s in ALL_TABLES} == set(BY_CSV_KIND)
+
+
+def test_header_only_file_reports_zero_rows(spark):
+    from tidemark.sources.landing import load_summary
+
+    # Made-up drop: one header-only file and one file with a single good line.
+    rows = [
+        ("customers_0009.csv", 1, "CustomerID,CustomerName,Email,City,State,ModifiedDate"),
+        ("customers_0010.csv", 1, "CustomerID,CustomerName,Email,City,State,ModifiedDate"),
+        ("customers_0010.csv", 2, "5,Name,,,,2024-06-01 00:00:00.000"),
+    ]
+    got = {r["file_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in load_summary(lines_df(spark, rows)).collect()}
+    assert got == {"customers_0009.csv": (0, 0), "customers_0010.csv": (1, 0)}

@@ -18,20 +18,27 @@ def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     file, line number and reason); the summary is counted from what was written.
     """
     ctx = JobContext.writing(spark, folder, "csv_bulk_load")
-    parsed = parse_landing(ctx.tables.landing_lines(), ALL_TABLES)
+    lines = ctx.tables.landing_lines()
+    parsed = parse_landing(lines, ALL_TABLES)
     written = []
     for name, kind in parsed.items():
         path = f"{ctx.warehouse.root}/landing/{name}"
         out = kind.rows.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
         out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-        written.append(spark.read.parquet(path).select("file_name", "outcome"))
+        written.append(spark.read.schema("file_name string, outcome string").parquet(path))
     everything = written[0]
     for w in written[1:]:
         everything = everything.unionByName(w)
-    return everything.groupBy("file_name").agg(
+    counts = everything.groupBy("file_name").agg(
         F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
         F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"),
     )
+    files = lines.select("file_name").distinct()
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
+    )
 
 
 def csv_reject_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -188,7 +188,8 @@ class Loader:
             raise PositionOutOfRange(f"{spec.name} position {stored} is beyond the log's end {format_lsn(hi)}")
         position = format_lsn(hi) if hi is not None else stored
         if hi is None or lo == hi or log is None:
-            result = LoadResult(spec.name, "skipped", position=position)
+            # Nothing to apply: at the end already, or no log for this table.
+            result = LoadResult(spec.name, "skipped" if (hi is None or lo == hi) else "applied", position=position)
             if commit:
                 result.run = self.control.update(spec.name, self.now, lsn=position)
             return self._record(result, started)

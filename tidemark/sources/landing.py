@@ -167,7 +167,10 @@ def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -
 
 
 def load_summary(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
-    """Per file: ``rows_loaded`` and ``rows_rejected`` (empty lines and the header not counted)."""
+    """Per file: ``rows_loaded`` and ``rows_rejected`` (empty lines and the header not counted).
+
+    Every file appears, a header-only file with two zeros.
+    """
     prepared = prepared_lines(lines)
     known = [s.csv_kind for s in specs]
     flags = [parse_kind(prepared, s).rows.select("file_name", F.col("reason").isNull().alias("ok")) for s in specs]
@@ -175,9 +178,15 @@ def load_summary(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) ->
     out = flags[0]
     for f in flags[1:]:
         out = out.unionByName(f)
-    return out.groupBy("file_name").agg(
+    counts = out.groupBy("file_name").agg(
         F.count_if(F.col("ok")).alias("rows_loaded"), F.count_if(~F.col("ok")).alias("rows_rejected")
     )
+    files = lines.select("file_name").distinct()
+    return files.join(counts, "file_name", "left").select(
+        "file_name",
+        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
+    )
 
 
 def csv_bulk_load(spark, path: str, spec: TableSpec) -> ParsedKind:
