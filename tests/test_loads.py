@@ -275,3 +275,13 @@ def test_strict_deltas_respect_presence_left_by_earlier_deltas(spark):
     got = replay(spark, base, [Delta(d1, "strict", 2), Delta(d2, "strict", 2), Delta(d3, "strict", 2)], ["OrderID"], ORDERS.schema)
     # 1: deleted, then U ignored (absent), then I re-inserts; 2: inserted, second I ignored; 3: D on absent ignored.
     assert as_dict(got) == {1: ("back", Decimal("1.70")), 2: ("ins", Decimal("2.00"))}
+
+
+def test_large_deltas_compact_at_once(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.broadcast_max_rows = 3  # the first window stages 4 net rows
+    loader.cdc_load(ORDERS, log, pos(199))
+    assert wh.control.deltas(ORDERS) == []
+    assert wh.control.row("Orders")["TargetPath"].startswith(wh.root)
+    loader.cdc_load(ORDERS, log, pos(299))
+    assert as_dict(wh.control.target(ORDERS)) == FINAL

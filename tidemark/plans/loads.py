@@ -355,15 +355,18 @@ def publish(
 ) -> tuple[str | None, list[Delta] | None]:
     """Add a staged batch to the target's deltas, compacting when there would be too many.
 
-    Returns the new base folder (None when the base is unchanged) and the delta list to
-    commit (None when nothing changes).  Nothing is committed here: the caller commits
-    the result together with its checkpoint.
+    The target is compacted when it would carry more than ``max_deltas`` batches, or
+    more delta rows than ``broadcast_max_rows``, so that reading it always replays
+    through a broadcast of the touched keys and never shuffles the base.  Returns the
+    new base folder (None when the base is unchanged) and the delta list to commit
+    (None when nothing changes).  Nothing is committed here: the caller commits the
+    result together with its checkpoint.
     """
     if staged.rows == 0:
         return None, None
     control = warehouse.control
     deltas = control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
-    if len(deltas) <= max_deltas:
+    if len(deltas) <= max_deltas and sum(d.rows for d in deltas) <= broadcast_max_rows:
         return None, deltas
     rebuilt = replay(warehouse.spark, control.base(spec), deltas, spec.keys, spec.schema, broadcast_max_rows)
     path = warehouse.new_target_path(spec.name)
