@@ -263,23 +263,40 @@ class Loader:
     def cdc_catch_up(self, spec: TableSpec, log: DataFrame, hi: bytes, mode: str = STRICT) -> list[LoadResult]:
         """Apply pending changes one calendar day of commits at a time.
 
-        The days and each day's greatest position come from one small aggregate over the
-        pending window; each day is then netted, merged and committed before the next,
-        so a stopped catch-up resumes after its last finished day.
+        Stamps never go back as positions rise, so a commit day is a contiguous stretch
+        of the log.  Every day's net changes come from one aggregate on (key, day) over
+        the pending window, written once and split by day; then each day's part is
+        applied with ``mode`` and committed with that day's greatest position before the
+        next, so a stopped catch-up resumes after its last committed day and the log is
+        read once however many days are pending.
         """
-        lo = parse_lsn(self.control.row(spec.name)["LastProcessedLSN"])
-        if lo is None:
+        started = time.monotonic()
+        row = self.control.row(spec.name)
+        if row["LastProcessedLSN"] is None:
             raise NullPosition(f"{spec.name} has no stored log position")
-        days = (
-            lsn_window(log, lo, hi)
-            .groupBy(F.to_date("commit_ts").alias("day"))
-            .agg(F.max("lsn").alias("day_end"))
-            .orderBy("day")
-            .collect()
-        )
+        lo = parse_lsn(row["LastProcessedLSN"])
+        keys = list(spec.keys)
+        window = lsn_window(log, lo, hi).withColumn("_day", F.to_date("commit_ts"))
+        days = window.groupBy("_day").agg(F.max("lsn").alias("day_end")).orderBy("_day").collect()
+        if not days:
+            return [self.cdc_load(spec, log, hi, mode=mode)]
+        keep_cancelled = mode == CONVERGE
+        net = net_changes(window, keys + ["_day"], keep_cancelled=keep_cancelled)
+        staged = to_staging(project_columns(net, row["ColumnList"], spec, keep=["_day"]), spec, keep=["_day"])
+        path = self.warehouse.new_staging_path(f"{spec.name}_by_day")
+        staged.write.partitionBy("_day").parquet(path)
+        sizes = {
+            r["_day"]: r["count"]
+            for r in self.spark.read.parquet(path).groupBy("_day").count().collect()
+        }
         results = []
         for d in days:
-            results.append(self.cdc_load(spec, log, bytes(d["day_end"]), mode=mode))
+            part = Staged(None, int(sizes.get(d["_day"], 0)), f"{path}/_day={d['_day'].isoformat()}")
+            position = format_lsn(bytes(d["day_end"]))
+            target_path, deltas = self._publish(spec, part, mode)
+            result = LoadResult(spec.name, "applied", position=position, rows_staged=part.rows, target_path=target_path)
+            result.run = self.control.update(spec.name, self.now, lsn=position, target_path=target_path, deltas=deltas)
+            results.append(self._record(result, started))
         return results
 
     # -- full load --------------------------------------------------------------------------------
