@@ -1,4 +1,4 @@
-"""Loads against a warehouse: checkpoints, crash safety, guards and the reference's scenarios."""
+"""Loads against a warehouse: checkpoints, crash safety, guards and the insert, update and delete scenarios."""
 
 from __future__ import annotations
 
@@ -177,7 +177,7 @@ def test_full_load_refuses_bad_keys_and_existing_targets(spark):
         Loader(Warehouse(spark, wh.root)).full_load({"Orders": good}, [ORDERS], root)
 
 
-def test_reference_scenarios_on_customers(spark):
+def test_insert_update_delete_scenarios_on_customers(spark):
     """Update key 1's city; insert key 900001; delete it; all in one window the net is one U."""
     from tidemark.operators import dml
     from tidemark.operators.changes import net_changes
