@@ -285,3 +285,18 @@ def test_large_deltas_compact_at_once(spark, log):
     assert wh.control.row("Orders")["TargetPath"].startswith(wh.root)
     loader.cdc_load(ORDERS, log, pos(299))
     assert as_dict(wh.control.target(ORDERS)) == FINAL
+
+
+def test_compact_folds_deltas_and_keeps_checkpoints(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.cdc_load(ORDERS, log, pos(199))
+    loader.cdc_load(ORDERS, log, pos(299))
+    before = wh.control.row("Orders")
+    assert len(wh.control.deltas(ORDERS)) == 2
+    path = loader.compact(ORDERS)
+    after = wh.control.row("Orders")
+    assert after["TargetPath"] == path and wh.control.deltas(ORDERS) == []
+    assert after["LastProcessedLSN"] == before["LastProcessedLSN"] and after["LastRunStatus"] == before["LastRunStatus"]
+    assert after["LastRunTime"] == before["LastRunTime"]
+    assert as_dict(wh.control.base(ORDERS)) == FINAL
+    assert loader.compact(ORDERS) is None

@@ -152,6 +152,22 @@ class Loader:
         )
         result.inserted, result.updated, result.deleted = counts["inserted"], counts["updated"], counts["deleted"]
 
+    def compact(self, spec: TableSpec) -> str | None:
+        """Write ``spec``'s target with its pending deltas applied as a new base and commit it.
+
+        The checkpoints are unchanged.  Returns the new base folder, or None when there
+        was nothing to fold in.
+        """
+        deltas = self.control.deltas(spec)
+        if not deltas:
+            return None
+        rebuilt = replay(self.spark, self.control.base(spec), deltas, spec.keys, spec.schema, self.broadcast_max_rows)
+        path = self.warehouse.new_target_path(spec.name)
+        self.warehouse.write(rebuilt, path)
+        row = self.control.row(spec.name)
+        self.control.update(spec.name, row["LastRunTime"], status=row["LastRunStatus"], target_path=path, deltas=[])
+        return path
+
     def _publish(self, spec: TableSpec, staged: Staged, mode: str) -> tuple[str | None, list[Delta] | None]:
         return publish(self.warehouse, spec, staged, mode, self.max_deltas, self.broadcast_max_rows)
 
