@@ -20,6 +20,7 @@ Layout under a warehouse root::
 from __future__ import annotations
 
 import datetime as dt
+import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -165,6 +166,7 @@ class Warehouse:
 
 
 _UNKNOWN = object()
+_RUN_IN_PATH = re.compile(r"/RunNumber=(\d+)/")
 
 
 @dataclass
@@ -194,13 +196,14 @@ class ControlTable:
         if self._latest is not _UNKNOWN:
             return self._latest
         try:
-            all_runs = self.spark.read.parquet(self.path)
+            files = self.spark.read.schema(STORED_SCHEMA).parquet(self.path).inputFiles()
         except Exception as exc:  # an empty or missing folder has no snapshot yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
-        value = all_runs.agg(F.max("RunNumber")).first()[0]
-        self._latest = int(value) if value is not None else None
+        # The listing alone names every snapshot; no file is opened.
+        runs = [int(m.group(1)) for m in (_RUN_IN_PATH.search(f) for f in files) if m]
+        self._latest = max(runs) if runs else None
         return self._latest
 
     def stored(self, run: int | None = None) -> DataFrame:
