@@ -8,6 +8,7 @@ from tidemark.functions.stamps import (
     parse_watermark,
     seconds_between,
     stamp_lit,
+    truncate_to_millis,
     utc_now,
     watermark_text,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "same_values",
     "seconds_between",
     "stamp_lit",
+    "truncate_to_millis",
     "union_all",
     "utc_now",
     "watermark_text",

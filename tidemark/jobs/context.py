@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.operators.metrics import max_lsn_value
 from tidemark.plans.loads import Loader
@@ -49,13 +50,13 @@ class JobContext:
         return max_lsn_value(self.tables.change_logs())
 
     def stored_position(self, table: str) -> str | None:
-        rows = self.tables.control().where(f"TableName = '{table}'").select("LastProcessedLSN").collect()
+        rows = self.tables.control().where(F.col("TableName") == F.lit(table)).select("LastProcessedLSN").collect()
         if not rows:
             raise KeyError(f"no checkpoint row for table {table!r}")
         return rows[0][0]
 
     def stored_watermark(self, table: str) -> dt.datetime | None:
-        rows = self.tables.control().where(f"TableName = '{table}'").select("LastWatermark").collect()
+        rows = self.tables.control().where(F.col("TableName") == F.lit(table)).select("LastWatermark").collect()
         if not rows:
             raise KeyError(f"no checkpoint row for table {table!r}")
         return rows[0][0]

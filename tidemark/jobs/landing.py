@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,17 @@ def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     ctx = JobContext.writing(spark, folder, "csv_bulk_load")
     lines = ctx.tables.landing_lines()
     parsed = parse_landing(lines, ALL_TABLES)
-    written = []
-    for name, kind in parsed.items():
+
+    def write(item) -> DataFrame:
+        name, kind = item
         path = f"{ctx.warehouse.root}/landing/{name}"
         out = kind.rows.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
         out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-        written.append(spark.read.schema("file_name string, outcome string").parquet(path))
+        return spark.read.schema("file_name string, outcome string").parquet(path)
+
+    # The kinds are independent tables: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(parsed)) as pool:
+        written = list(pool.map(write, parsed.items()))
     everything = written[0]
     for w in written[1:]:
         everything = everything.unionByName(w)
