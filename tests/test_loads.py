@@ -300,3 +300,16 @@ def test_compact_folds_deltas_and_keeps_checkpoints(spark, log):
     assert after["LastRunTime"] == before["LastRunTime"]
     assert as_dict(wh.control.base(ORDERS)) == FINAL
     assert loader.compact(ORDERS) is None
+
+
+def test_full_load_overwrite_writes_beside_the_old_copy(spark):
+    wh = fresh_warehouse(spark)
+    loader = Loader(wh, now=NOW)
+    root = f"{wh.root}/full"
+    first = spark.createDataFrame(SNAPSHOT, ORDERS.schema)
+    loader.full_load({"Orders": first}, [ORDERS], root)
+    second = spark.createDataFrame([order(5, "new", "5.00")], ORDERS.schema)
+    rows = Loader(Warehouse(spark, wh.root)).full_load({"Orders": second}, [ORDERS], root, overwrite=True)
+    assert rows[0]["TargetPath"] != f"{root}/Orders"
+    assert as_dict(spark.read.parquet(f"{root}/Orders")) == as_dict(first)
+    assert as_dict(spark.read.parquet(rows[0]["TargetPath"])) == {5: ("new", Decimal("5.00"))}

@@ -330,7 +330,8 @@ class Loader:
         A table whose key is NULL or held by several rows (exact repeats included) is
         not written.  Each copy is one scan-and-write job with no shuffle; the key check
         before it is a grouped count over the key column only.  An existing target is
-        an error unless ``overwrite`` is set.  Up to ``parallel`` tables are copied at
+        an error unless ``overwrite`` is set, in which case the new copy is written to a
+        new folder beside it (nothing is deleted) and its path is reported.  Up to ``parallel`` tables are copied at
         once as concurrent Spark jobs.  Returns one summary row per table.
         """
         inside_new_warehouse = self.warehouse.fresh and target_root.startswith(self.warehouse.root + "/")
@@ -358,13 +359,23 @@ class Loader:
         )
         rows_read, bad = int(stats["rows"]), int(stats["bad"])
         if bad:
-            return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED"}
+            return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED", "TargetPath": None}
         written = Observation(f"full_load_{spec.name}_{uuid.uuid4().hex[:8]}")
         copy = source.select(*[F.col(c).cast(spec.type_of(c)) for c in spec.columns]).observe(
             written, F.count(F.lit(1)).alias("rows")
         )
-        copy.write.mode("overwrite" if overwrite else "errorifexists").parquet(f"{target_root}/{spec.name}")
-        return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": int(written.get["rows"]), "Status": "SUCCESS"}
+        path = f"{target_root}/{spec.name}"
+        if overwrite and path_exists(self.spark, path):
+            # Replacing: the new copy goes to a folder of its own; the old one is left in place.
+            path = f"{target_root}/{spec.name}-{uuid.uuid4().hex[:10]}"
+        copy.write.mode("errorifexists").parquet(path)
+        return {
+            "TableName": spec.name,
+            "RowsRead": rows_read,
+            "RowsWritten": int(written.get["rows"]),
+            "Status": "SUCCESS",
+            "TargetPath": path,
+        }
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -53,6 +53,7 @@ STORED_SCHEMA = T.StructType(
     + [
         T.StructField("TargetPath", T.StringType(), True),
         T.StructField("StatePath", T.StringType(), True),
+        T.StructField("StateOrigin", T.StringType(), True),
         T.StructField("Deltas", T.ArrayType(DELTA_TYPE, True), True),
     ]
 )
@@ -263,6 +264,7 @@ class ControlTable:
             *CONTROL_COLUMNS,
             path_col.alias("TargetPath"),
             F.lit(None).cast("string").alias("StatePath"),
+            F.lit(None).cast("string").alias("StateOrigin"),
             F.array().cast(T.ArrayType(DELTA_TYPE)).alias("Deltas"),
         )
         if persist:
@@ -283,6 +285,7 @@ class ControlTable:
         target_path: str | None = None,
         state_path: str | None = None,
         deltas: list[Delta] | None = None,
+        state_origin: str | None = None,
     ) -> int:
         """Record a finished load of ``table``.
 
@@ -294,7 +297,7 @@ class ControlTable:
             raise UnknownTable(f"no checkpoint row for table {table!r}")
         current = self.stored()
         return self.commit(
-            advance_rows(current, [table], now, watermark, lsn, status, target_path, state_path, deltas)
+            advance_rows(current, [table], now, watermark, lsn, status, target_path, state_path, deltas, state_origin)
         )
 
     def base(self, spec: TableSpec) -> DataFrame:
@@ -322,6 +325,7 @@ def advance_rows(
     target_path: str | None = None,
     state_path: str | None = None,
     deltas: list[Delta] | None = None,
+    state_origin: str | None = None,
 ) -> DataFrame:
     """Checkpoint rows with ``tables`` advanced: ``coalesce(new, old)`` per checkpoint."""
     hit = F.col("TableName").isin(*tables)
@@ -344,6 +348,8 @@ def advance_rows(
         cols["TargetPath"] = setting("TargetPath", target_path, "string")
     if "StatePath" in current.columns:
         cols["StatePath"] = setting("StatePath", state_path, "string")
+    if "StateOrigin" in current.columns:
+        cols["StateOrigin"] = setting("StateOrigin", state_origin, "string")
     if "Deltas" in current.columns:
         if deltas is None and target_path is not None:
             deltas = []

@@ -115,26 +115,21 @@ class CdcStream:
             return self.spark.createDataFrame([], key_positions_schema(self.spec))
         return self.spark.read.schema(key_positions_schema(self.spec)).parquet(path)
 
-    def _origin_path(self) -> str:
-        return f"{self.warehouse.root}/_stream/{self.spec.name}/origin"
-
     def _origin(self) -> str:
         """The position the stream started after, fixed at its first start.
 
         Later changes are judged per key, so a change arriving late but still after the
         origin is applied if it is the key's latest; only changes at or before the
-        origin, already in the starting target, are ignored.  The origin is written
-        beside the key positions at the first start and read back on every restart.
+        origin, already in the starting target, are ignored.  The origin is committed in
+        the checkpoint row with the first batch; until then it is the stored position,
+        which only a batch moves.
         """
         row = self.warehouse.control.row(self.spec.name)
-        path = self._origin_path()
-        if row["StatePath"] is not None:
-            return self.spark.read.parquet(path).first()["origin"]
-        start = row["LastProcessedLSN"]
-        if start is None:
+        if row["StateOrigin"] is not None:
+            return row["StateOrigin"]
+        if row["LastProcessedLSN"] is None:
             raise ValueError(f"{self.spec.name} has no stored log position to stream from")
-        self.spark.createDataFrame([(start,)], "origin string").coalesce(1).write.mode("overwrite").parquet(path)
-        return start
+        return row["LastProcessedLSN"]
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         control = self.warehouse.control
@@ -158,7 +153,13 @@ class CdcStream:
             position = stored
         target_path, deltas = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas)
         control.update(
-            self.spec.name, self.now(), lsn=position, target_path=target_path, state_path=positions_path, deltas=deltas
+            self.spec.name,
+            self.now(),
+            lsn=position,
+            target_path=target_path,
+            state_path=positions_path,
+            deltas=deltas,
+            state_origin=self._start_position,
         )
 
     def run(self, available_now: bool = True, timeout: float | None = None):

@@ -10,6 +10,8 @@ the RocksDB state store provider, which keeps that state on disk.
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -46,7 +48,9 @@ class ChangeCounts:
         return out
 
     def _write(self, snapshot: DataFrame, batch_id: int) -> None:
-        snapshot.coalesce(1).write.mode("overwrite").parquet(f"{self.output}/batch={batch_id}")
+        # A batch replayed after a restart writes a second, identical snapshot beside the first.
+        name = f"{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        snapshot.coalesce(1).write.parquet(f"{self.output}/snapshot={name}")
 
     def run(self, timeout: float | None = None):
         """Process every file that has arrived, then stop (``availableNow``)."""
@@ -68,13 +72,18 @@ class ChangeCounts:
 
     def current(self) -> DataFrame:
         """The newest complete result, with positions as checkpoint text."""
+        empty = self.spark.createDataFrame([], "TableName string, op int, change_rows bigint, max_lsn string")
         try:
-            written = self.spark.read.parquet(self.output)
+            written = self.spark.read.schema(COUNTS_SCHEMA + ", snapshot string").parquet(self.output)
+            files = written.inputFiles()
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], "TableName string, op int, change_rows bigint, max_lsn string")
+                return empty
             raise
-        newest = written.agg(F.max("batch")).first()[0]
-        return written.where(F.col("batch") == newest).select(
+        names = [m.group(1) for m in (re.search(r"/snapshot=([^/]+)/", f) for f in files) if m]
+        if not names:
+            return empty
+        newest = max(names)
+        return written.where(F.col("snapshot") == newest).select(
             "TableName", "op", "change_rows", lsn_text("max_lsn").alias("max_lsn")
         )
