@@ -30,14 +30,21 @@ LANDING_LINES = "landing_lines"
 
 def table_scan(
     spark: SparkSession,
-    path: str,
+    path: str | None = None,
     columns: list[str] | None = None,
     where: Column | str | None = None,
     fmt: str = "parquet",
     **options: str,
 ) -> DataFrame:
-    """Read a table, optionally a column subset and a filter; both reach the scan."""
-    df = spark.read.format(fmt).options(**options).load(path)
+    """Read a table, optionally a column subset and a filter; both reach the scan.
+
+    ``fmt`` and ``options`` go to Spark's reader unchanged, so a database table is read
+    with ``fmt="jdbc"`` and ``url``, ``dbtable`` and, for a parallel read,
+    ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions`` (no
+    ``path``).
+    """
+    reader = spark.read.format(fmt).options(**options)
+    df = reader.load(path) if path is not None else reader.load()
     if where is not None:
         df = df.where(F.expr(where) if isinstance(where, str) else where)
     if columns is not None:
