@@ -53,7 +53,13 @@ def table_scan(
 
 
 def table_sink(df: DataFrame, path: str, spec: TableSpec | None = None, mode: str = "errorifexists") -> str:
-    """Write ``df`` (columns matched by name to ``spec``, in table order) as parquet at ``path``."""
+    """Write ``df`` (columns matched by name to ``spec``, in table order) as parquet at ``path``.
+
+    ``mode`` is ``errorifexists`` (a new table) or ``append``; a table is never replaced
+    in place — a new version goes to a new path.
+    """
+    if mode not in ("errorifexists", "append"):
+        raise ValueError(f"mode must be 'errorifexists' or 'append', not {mode!r}")
     out = df.select(*[F.col(f.name).cast(f.dataType) for f in spec.schema.fields]) if spec else df
     out.write.mode(mode).parquet(path)
     return path
