@@ -129,3 +129,12 @@ def test_hot_key_with_a_third_of_the_log(spark):
     assert counts == {"log": n + n // 3}
     copies = duplicate_change_rows(doubled)
     assert copies.count() == n // 3 and copies.where("identical").count() == n // 3
+
+
+def test_split_conflicts_keeps_unique_and_collapsed_rows(spark):
+    rows = [(1, "a"), (2, "b"), (2, "b"), (3, "c"), (3, "d"), (3, "c"), (None, "x"), (None, "x")]
+    df = spark.createDataFrame(rows, "k bigint, v string")
+    kept, aside = ck.split_conflicts(df, ["k"])
+    assert sorted(tuple(r) for r in kept.collect()) == [(1, "a"), (2, "b")]
+    got_aside = sorted((r["k"] is None, r["k"] or 0, r["v"]) for r in aside.collect())
+    assert got_aside == [(False, 3, "c"), (False, 3, "c"), (False, 3, "d"), (True, 0, "x"), (True, 0, "x")]

@@ -110,23 +110,28 @@ def split_conflicts(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
 
     Returns ``(kept, set_aside)``: ``kept`` has one row per key; ``set_aside`` holds every
     original row (copies included) of keys with two or more different rows, and of a
-    NULL key, which cannot be loaded.  The distinct over all columns and the per-key
-    count both aggregate map-side, so a key repeated across a third of the table
-    reaches its reducer as one row per task.
+    NULL key, which cannot be loaded.
+
+    Only keys held by several rows need a full-row comparison, so those keys are found
+    first by a count over the key columns alone (combined map-side).  Rows of every
+    other key pass straight through an anti join with that set, which is small when
+    repeats are rare and then broadcast; only the repeated keys' rows are de-duplicated
+    over all columns, so the full table is never shuffled by row.
     """
     keys = list(keys)
-    unique = df.distinct()
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | null_key).select(*keys)
+    single = df.join(repeated, _null_safe_on(df, repeated, keys), "left_anti")
+    several = df.join(repeated, _null_safe_on(df, repeated, keys), "left_semi")
+    unique = several.distinct()
     conflicts = (
         unique.groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("variants"))
         .where((F.col("variants") > 1) | null_key)
         .select(*keys)
     )
-    aside = df.join(conflicts, _null_safe_on(df, conflicts, keys), "left_semi")
-    kept = unique
-    for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return kept.join(conflicts, keys, "left_anti"), aside
+    aside = several.join(conflicts, _null_safe_on(several, conflicts, keys), "left_semi")
+    collapsed = unique.join(conflicts, _null_safe_on(unique, conflicts, keys), "left_anti")
+    return single.unionByName(collapsed), aside
