@@ -6,10 +6,11 @@ position of the change that last decided it (deletes included, as tombstones).
 change is applied only when it is later in log order than what its key already
 holds, so the result does not depend on how rows are split into batches, on their
 arrival order, on copies, or on a batch being replayed after a restart.  Each batch
-writes its winning changes as a converging delta of the target (see
-:mod:`tidemark.plans.deltas`) and the new key positions to fresh folders, then commits
-both with the new position as one checkpoint snapshot; a batch costs in proportion to
-its changes and the keys touched so far, not to the target.  Spark's own checkpoint
+writes its winning changes, with their positions, as a converging delta of the target
+(see :mod:`tidemark.plans.deltas`) and commits it with the new position as one
+checkpoint snapshot.  A key's stored position is the greatest over the committed
+deltas and a position base written when the target is compacted, read only for the
+batch's keys, so a batch costs in proportion to its changes.  Spark's own checkpoint
 records which files were consumed.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 from tidemark.functions.lsn import format_lsn, parse_lsn
 from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, image_columns
+from tidemark.operators.merge import bounded_broadcast
 from tidemark.operators.staging import to_staging
 from tidemark.plans.deltas import CONVERGE
 from tidemark.plans.loads import publish
@@ -33,6 +35,13 @@ from tidemark.plans.store import Warehouse
 from tidemark.spec import TAG, TableSpec
 
 POSITION_COLUMNS = ("_lsn", "_seq", "_op")
+_POSITION_TYPE = T.StructType(
+    [
+        T.StructField("_lsn", T.BinaryType(), True),
+        T.StructField("_seq", T.LongType(), True),
+        T.StructField("_op", T.IntegerType(), True),
+    ]
+)
 
 
 def key_positions_schema(spec: TableSpec) -> T.StructType:
@@ -69,23 +78,45 @@ def latest_per_key(changes: DataFrame, spec: TableSpec, after: bytes | None) ->
     )
 
 
-def winning_changes(positions: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
+def held_positions(sources: list[DataFrame], keys_wanted: DataFrame, spec: TableSpec, wanted_rows: int | None) -> DataFrame:
+    """The stored position of each wanted key: the greatest over the position base and
+    the committed deltas that carry positions.
+
+    Only the wanted keys' rows are read past a semi join with them (broadcast within the
+    bound), so the cost follows the batch, not the number of keys ever touched.
+    """
+    keys = list(spec.keys)
+    wanted = bounded_broadcast(keys_wanted.select(*keys), wanted_rows)
+    stored = None
+    for src in sources:
+        part = src.where(F.col("_lsn").isNotNull()).join(wanted, keys, "left_semi")
+        stored = part if stored is None else stored.unionByName(part)
+    if stored is None:
+        return keys_wanted.select(*keys, F.lit(None).cast(_POSITION_TYPE).alias("_held")).limit(0)
+    return stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_held"))
+
+
+def winning_changes(held: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
     """The batch's latest changes that are later than what their keys already hold.
 
     A change wins when its key has no stored position or a lower one.  Winners carry a
     converging tag: ``D`` for a delete, ``U`` for an insert or update.
     """
     keys = list(spec.keys)
-    stored = positions.select(*keys, F.struct("_lsn", "_seq", "_op").alias("_held"))
-    candidate = latest.join(stored, keys, "left")
+    candidate = latest.join(held, keys, "left")
     wins = candidate.where(F.col("_held").isNull() | (F.struct("_lsn", "_seq", "_op") > F.col("_held")))
     return wins.drop("_held").withColumn(TAG, F.when(F.col("_op") == OP_DELETE, "D").otherwise("U"))
 
 
-def advance_positions(positions: DataFrame, wins: DataFrame, spec: TableSpec) -> DataFrame:
-    """Key positions after the winners: their keys take the winners' positions."""
+def latest_positions(sources: list[DataFrame], spec: TableSpec) -> DataFrame:
+    """One position per key over all sources: the position base after a compaction."""
     keys = list(spec.keys)
-    return positions.join(wins.select(*keys), keys, "left_anti").unionByName(wins.select(*keys, *POSITION_COLUMNS))
+    stored = None
+    for src in sources:
+        part = src.where(F.col("_lsn").isNotNull())
+        stored = part if stored is None else stored.unionByName(part)
+    best = stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_p"))
+    return best.select(*keys, "_p._lsn", "_p._seq", "_p._op")
 
 
 @dataclass
@@ -106,14 +137,10 @@ class CdcStream:
     #: Batches kept as deltas on the target before one is compacted into a new base.
     max_deltas: int = 8
 
-    def _positions_path(self) -> str:
-        return f"{self.warehouse.root}/_stream/{self.spec.name}/positions"
-
-    def _current_positions(self, run_state: dict) -> DataFrame:
-        path = run_state.get("positions")
-        if path is None:
-            return self.spark.createDataFrame([], key_positions_schema(self.spec))
-        return self.spark.read.schema(key_positions_schema(self.spec)).parquet(path)
+    def _position_sources(self, state_path: str | None, deltas) -> list[DataFrame]:
+        schema = key_positions_schema(self.spec)
+        paths = ([state_path] if state_path else []) + [d.path for d in deltas if d.mode == CONVERGE]
+        return [self.spark.read.schema(schema).parquet(p) for p in paths]
 
     def _origin(self) -> str:
         """The position the stream started after, fixed at its first start.
@@ -135,30 +162,35 @@ class CdcStream:
         control = self.warehouse.control
         row = control.row(self.spec.name)
         start = parse_lsn(self._start_position)
-        latest_path = self.warehouse.new_staging_path(f"{self.spec.name}_stream_{batch_id}")
-        latest = self.warehouse.write(latest_per_key(batch, self.spec, start), latest_path)
-        if latest.limit(1).count() == 0:
-            return
-        positions = self._current_positions({"positions": row["StatePath"]})
-        wins = self.warehouse.write(
-            winning_changes(positions, latest, self.spec), self.warehouse.new_staging_path(f"{self.spec.name}_wins")
+        latest = self.warehouse.stage(
+            latest_per_key(batch, self.spec, start), f"{self.spec.name}_stream_{batch_id}"
         )
-        delta = self.warehouse.stage(to_staging(wins, self.spec), self.spec.name)
-        positions_path = f"{self._positions_path()}/{latest_path.rsplit('/', 1)[-1]}"
-        written = self.warehouse.write(advance_positions(positions, wins, self.spec), positions_path)
-        greatest = written.agg(F.max("_lsn")).first()[0]
-        position = format_lsn(bytes(greatest)) if greatest is not None else row["LastProcessedLSN"]
-        stored = row["LastProcessedLSN"]
-        if stored is not None and position is not None and parse_lsn(position) < parse_lsn(stored):
-            position = stored
-        target_path, deltas = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas)
+        if latest.rows == 0:
+            return
+        deltas = control.deltas(self.spec)
+        sources = self._position_sources(row["StatePath"], deltas)
+        held = held_positions(sources, latest.frame, self.spec, latest.rows)
+        wins = winning_changes(held, latest.frame, self.spec)
+        delta = self.warehouse.stage(to_staging(wins, self.spec, keep=list(POSITION_COLUMNS)), self.spec.name)
+        position = row["LastProcessedLSN"]
+        if delta.rows:
+            greatest = bytes(delta.frame.agg(F.max("_lsn")).first()[0])
+            if position is None or greatest > parse_lsn(position):
+                position = format_lsn(greatest)
+        target_path, new_deltas = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas)
+        state_path = row["StatePath"]
+        if target_path is not None:
+            # The deltas were folded into a new base: keep their positions in a new position base.
+            folded = sources + [self.spark.read.schema(key_positions_schema(self.spec)).parquet(delta.path)]
+            state_path = f"{self.warehouse.root}/_stream/{self.spec.name}/positions/{target_path.rsplit('/', 1)[-1]}"
+            self.warehouse.write(latest_positions(folded, self.spec), state_path)
         control.update(
             self.spec.name,
             self.now(),
             lsn=position,
             target_path=target_path,
-            state_path=positions_path,
-            deltas=deltas,
+            state_path=state_path,
+            deltas=new_deltas,
             state_origin=self._start_position,
         )
 
