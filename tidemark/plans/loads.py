@@ -62,7 +62,6 @@ class LoadResult:
     target_path: str | None = None
     run: int | None = None
     error: str | None = None
-    metrics: dict = field(default_factory=dict)
 
 
 @dataclass
@@ -190,7 +189,8 @@ class Loader:
         the position already equals ``hi``, or the window nets to nothing, no data is
         written and only the checkpoint moves.  ``mode='converge'`` nets with cancelled
         keys kept by default, so every changed key ends as its last change says.
-        ``commit=False`` writes the new target but leaves the checkpoint as it was.
+        ``commit=False`` writes the staged batch (and a new base when compacting) but
+        leaves the checkpoint, and so the published target, as they were.
         """
         started = time.monotonic()
         row = self.control.row(spec.name)
