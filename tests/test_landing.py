@@ -171,3 +171,31 @@ def test_header_only_file_reports_zero_rows(spark):
     ]
     got = {r["file_name"]: (r["rows_loaded"], r["rows_rejected"]) for r in load_summary(lines_df(spark, rows)).collect()}
     assert got == {"customers_0009.csv": (0, 0), "customers_0010.csv": (1, 0)}
+
+
+def test_split_fields_round_trips_python_csv(spark):
+    """Random field lists written by Python's csv module split back into the same fields."""
+    import io
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.landing import split_fields
+
+    text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé明;')), min_size=1, max_size=8)
+    rows_strategy = st.lists(st.lists(text, min_size=1, max_size=6), min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows_strategy)
+    def check(rows):
+        lines = []
+        for fields in rows:
+            buffer = io.StringIO()
+            csv.writer(buffer, lineterminator="").writerow(fields)
+            lines.append((buffer.getvalue(),))
+        df = spark.createDataFrame(lines, "line string").select(split_fields(F.col("line")).alias("f"))
+        got = [list(r["f"]) for r in df.collect()]
+        assert got == [[f if f != "" else None for f in fields] for fields in rows]
+
+    check()
