@@ -95,3 +95,30 @@ def test_catch_up_day_by_day(spark, sf0001):
     expected = python_catch_up(sf0001)
     got = {r["OrderID"]: tuple(r) for r in loads.cdc_catch_up(spark, sf0001).collect()}
     assert got == expected
+
+
+def test_catch_up_resumes_after_the_last_finished_day(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from tidemark.jobs.context import JobContext
+    from tidemark.spec import ORDERS
+
+    ctx = JobContext.writing(spark, sf0001, "test_catch_up_resume")
+    ctx.loader.metrics = False
+    log = ctx.tables.change_log(ORDERS)
+    lo = ctx.warehouse.control.row("Orders")["LastProcessedLSN"]
+    day_ends = (
+        log.where(F.col("lsn") > F.unhex(F.lit(lo[2:])))
+        .groupBy(F.to_date("commit_ts").alias("d"))
+        .agg(F.max("lsn").alias("e"))
+        .orderBy("d")
+        .collect()
+    )
+    stop = bytes(day_ends[2]["e"])  # a run that stopped after its third day
+    first = ctx.loader.cdc_catch_up(ORDERS, log, stop)
+    assert len(first) == 3
+    assert ctx.warehouse.control.row("Orders")["LastProcessedLSN"] == format_lsn(stop)
+    rest = ctx.loader.cdc_catch_up(ORDERS, log, ctx.log_end())
+    assert len(first) + len(rest) == len(day_ends)
+    got = {r["OrderID"]: tuple(r) for r in ctx.target(ORDERS).collect()}
+    assert got == python_catch_up(sf0001)
