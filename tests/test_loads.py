@@ -182,12 +182,13 @@ def test_insert_update_delete_scenarios_on_customers(spark):
     from tidemark.operators import dml
     from tidemark.operators.changes import net_changes
 
+    # Made-up customers for the test.
     base = spark.createDataFrame(
         [(1, "Ann", "a@example.com", "Pune", "MH", D0), (2, "Bo", None, "Delhi", "DL", D0)], CUSTOMERS.schema
     )
     t1, t2, t3 = (D0 + dt.timedelta(days=d) for d in (1, 2, 3))
     updated = dml.update_rows(base, F.col("CustomerID") == 1, {"City": "Hyderabad"}, CUSTOMERS, t1)
-    new = spark.createDataFrame([(900001, "Test Insert Customer", "test.insert@example.com", "Chennai", "Tamil Nadu")],
+    new = spark.createDataFrame([(900001, "Test Insert Customer", "test.insert@example.com", "Chennai", "Tamil Nadu")],  # made up
                                 "CustomerID bigint, CustomerName string, Email string, City string, State string")
     inserted = dml.insert_rows(updated, new, CUSTOMERS, t2)
     deleted = dml.delete_rows(inserted, F.col("CustomerID") == 900001)

@@ -18,6 +18,7 @@ T0 = dt.datetime(2024, 1, 1)
 
 
 def test_column_rules(spark):
+    # Made-up customer rows for the test.
     rows = [
         (1, "x" * 100, None, None, None, T0),  # a 100-character name and NULL email pass
         (2, "y" * 101, "e@example.com", "C", "S", T0),  # a 101-character name fails
