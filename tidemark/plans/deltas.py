@@ -23,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,8 +52,8 @@ class Delta:
     mode: str
     rows: int
 
-    def as_row(self) -> tuple:
-        return (self.path, self.mode, self.rows)
+    def as_row(self) -> Row:
+        return Row(path=self.path, mode=self.mode, rows=self.rows)
 
 
 def _fold_step(acc: Column, e: Column) -> Column:

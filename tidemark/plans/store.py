@@ -293,12 +293,33 @@ class ControlTable:
         time, and moves the table to ``target_path`` and ``deltas`` if given (a new
         target folder without deltas starts with none).  An unknown table is an error.
         """
-        if table not in self.rows():
+        rows = self.rows()
+        if table not in rows:
             raise UnknownTable(f"no checkpoint row for table {table!r}")
-        current = self.stored()
-        return self.commit(
-            advance_rows(current, [table], now, watermark, lsn, status, target_path, state_path, deltas, state_origin)
-        )
+        # The table is one row per replicated table: the next snapshot is built from the
+        # rows in hand, written, and kept as the rows in force.
+        changed = rows[table].asDict()
+        for column, value in (
+            ("LastWatermark", watermark),
+            ("LastProcessedLSN", lsn),
+            ("LastRunStatus", status),
+            ("LastRunTime", now),
+            ("TargetPath", target_path),
+            ("StatePath", state_path),
+            ("StateOrigin", state_origin),
+        ):
+            if value is not None:
+                changed[column] = value
+        if deltas is None and target_path is not None:
+            deltas = []
+        if deltas is not None:
+            changed["Deltas"] = [d.as_row() for d in deltas]
+        snapshot = [changed if name == table else r.asDict() for name, r in rows.items()]
+        names = [f.name for f in STORED_SCHEMA.fields]
+        frame = self.spark.createDataFrame([tuple(r[n] for n in names) for r in snapshot], STORED_SCHEMA)
+        run = self.commit(frame)
+        self._rows = {r["TableName"]: Row(**{n: r[n] for n in names}) for r in snapshot}
+        return run
 
     def base(self, spec: TableSpec) -> DataFrame:
         """The table's base folder, or an empty table when it has never been written."""
