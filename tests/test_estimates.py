@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import bisect
 
+import pytest
+
 from tests.oracle import duck_rows
 from tidemark.jobs import changes, reconcile
 
@@ -14,7 +16,12 @@ SELECT 'Orders', CAST(commit_ts AS DATE), count(DISTINCT OrderID) FROM order_cha
 """
 
 
-def test_changed_keys_per_day_within_five_percent(spark, sf001):
+FOLDERS = pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+
+
+@FOLDERS
+def test_changed_keys_per_day_within_five_percent(spark, request, folder_name):
+    sf001 = request.getfixturevalue(folder_name)
     _, exact = duck_rows(sf001, EXACT_KEYS_PER_DAY)
     want = {(t, d): n for t, d, n in exact}
     got = {(r["TableName"], r["commit_day"]): r["est_keys"] for r in changes.approx_changed_keys_per_day(spark, sf001).collect()}
@@ -22,7 +29,9 @@ def test_changed_keys_per_day_within_five_percent(spark, sf001):
     assert all(abs(got[k] - want[k]) <= 0.05 * want[k] for k in want)
 
 
-def test_sampled_reconcile_within_tolerance(spark, sf001):
+@FOLDERS
+def test_sampled_reconcile_within_tolerance(spark, request, folder_name):
+    sf001 = request.getfixturevalue(folder_name)
     exact_sql = open(__import__("os").path.join(__import__("os").path.dirname(reconcile.__file__), "reconcile_orders.sql")).read()
     _, rows = duck_rows(sf001, exact_sql)
     exact = {lab: 0 for lab in ("equal", "different", "missing", "extra")}
@@ -45,7 +54,9 @@ SELECT TableName, lag FROM (
 """
 
 
-def test_capture_lag_quantiles_rank_error(spark, sf001):
+@FOLDERS
+def test_capture_lag_quantiles_rank_error(spark, request, folder_name):
+    sf001 = request.getfixturevalue(folder_name)
     _, rows = duck_rows(sf001, EXACT_LAGS)
     lags = {}
     for table, lag in rows:
