@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import os
 
 import pytest
 
@@ -21,23 +22,24 @@ FOLDERS = pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 
 @FOLDERS
 def test_changed_keys_per_day_within_five_percent(spark, request, folder_name):
-    sf001 = request.getfixturevalue(folder_name)
-    _, exact = duck_rows(sf001, EXACT_KEYS_PER_DAY)
+    folder = request.getfixturevalue(folder_name)
+    _, exact = duck_rows(folder, EXACT_KEYS_PER_DAY)
     want = {(t, d): n for t, d, n in exact}
-    got = {(r["TableName"], r["commit_day"]): r["est_keys"] for r in changes.approx_changed_keys_per_day(spark, sf001).collect()}
+    got = {(r["TableName"], r["commit_day"]): r["est_keys"] for r in changes.approx_changed_keys_per_day(spark, folder).collect()}
     assert set(got) == set(want)
     assert all(abs(got[k] - want[k]) <= 0.05 * want[k] for k in want)
 
 
 @FOLDERS
 def test_sampled_reconcile_within_tolerance(spark, request, folder_name):
-    sf001 = request.getfixturevalue(folder_name)
-    exact_sql = open(__import__("os").path.join(__import__("os").path.dirname(reconcile.__file__), "reconcile_orders.sql")).read()
-    _, rows = duck_rows(sf001, exact_sql)
+    folder = request.getfixturevalue(folder_name)
+    with open(os.path.join(os.path.dirname(reconcile.__file__), "reconcile_orders.sql"), encoding="utf-8") as f:
+        exact_sql = f.read()
+    _, rows = duck_rows(folder, exact_sql)
     exact = {lab: 0 for lab in ("equal", "different", "missing", "extra")}
     for _, label, _, _ in rows:
         exact[label] += 1
-    got = {r["label"]: r["est_keys"] for r in reconcile.sampled_reconcile(spark, sf001).collect()}
+    got = {r["label"]: r["est_keys"] for r in reconcile.sampled_reconcile(spark, folder).collect()}
     assert set(got) == set(exact)
     for label, n in exact.items():
         assert abs(got[label] - n) <= max(0.2 * n, 500), (label, got[label], n)
@@ -56,12 +58,12 @@ SELECT TableName, lag FROM (
 
 @FOLDERS
 def test_capture_lag_quantiles_rank_error(spark, request, folder_name):
-    sf001 = request.getfixturevalue(folder_name)
-    _, rows = duck_rows(sf001, EXACT_LAGS)
+    folder = request.getfixturevalue(folder_name)
+    _, rows = duck_rows(folder, EXACT_LAGS)
     lags = {}
     for table, lag in rows:
         lags.setdefault(table, []).append(lag)
-    for r in changes.capture_lag_quantiles(spark, sf001).collect():
+    for r in changes.capture_lag_quantiles(spark, folder).collect():
         values = sorted(lags[r["TableName"]])
         n = len(values)
         assert abs(r["max_lag"] - values[-1]) < 1e-6
