@@ -27,3 +27,13 @@ def test_sink_matches_columns_by_name_and_never_replaces(spark, sf001):
     assert spark.read.parquet(path).count() == src.count() + 3
     with pytest.raises(ValueError):
         table_sink(shuffled, path, ORDERS, mode="overwrite")
+
+
+def test_table_definitions():
+    from tidemark.spec import ORDER_ITEMS, spec_for
+
+    assert spec_for("OrderItems") is ORDER_ITEMS
+    assert ORDER_ITEMS.payload_columns == ["OrderID", "ProductID", "Quantity", "UnitPrice", "ModifiedDate"]
+    assert ORDER_ITEMS.staging_schema.fieldNames()[-1] == "CDC_Operation"
+    with pytest.raises(KeyError):
+        spec_for("Nope")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.lsn import lsn_from_text, parse_lsn
 from tidemark.operators.changes import distinct_changes, lsn_window
 from tidemark.functions.rows import union_all
-from tidemark.plans.store import CONTROL_COLUMNS, UnknownTable, advance_rows
+from tidemark.plans.store import UnknownTable, advance_rows
 from tidemark.spec import TableSpec
 
 BASELINE_STATUS = "CDC_BASELINE"
@@ -102,8 +102,3 @@ def pending_changes(control: DataFrame, logs: Mapping[str, DataFrame], max_lsn:
         F.when(stored.isNotNull(), lsn_from_text(stored) != lsn_from_text(F.lit(max_lsn))).alias("has_changes"),
         F.coalesce(F.col("pending_rows"), F.lit(0)).cast("bigint").alias("pending_rows"),
     )
-
-
-def control_view(control: DataFrame) -> DataFrame:
-    """The checkpoint table's own columns, in order."""
-    return control.select(*CONTROL_COLUMNS)

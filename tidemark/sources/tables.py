@@ -81,18 +81,12 @@ class TableSet:
     def extract(self, spec: TableSpec) -> DataFrame:
         return self.table(EXTRACTS[spec.name])
 
-    def has_replica(self, spec: TableSpec) -> bool:
-        return spec.name in REPLICAS
-
     def replica_path(self, spec: TableSpec) -> str | None:
         return self.path(REPLICAS[spec.name]) if spec.name in REPLICAS else None
 
     def replica(self, spec: TableSpec) -> DataFrame:
         return self.table(REPLICAS[spec.name])
 
-    def has_log(self, spec: TableSpec) -> bool:
-        return spec.name in CHANGE_LOGS
-
     def change_log(self, spec: TableSpec) -> DataFrame:
         return self.table(CHANGE_LOGS[spec.name])
 
