@@ -243,8 +243,11 @@ class Loader:
         result = LoadResult(spec.name, "applied", position=position, rows_staged=staged.rows)
         if self.metrics:
             window = lsn_window(log, lo, hi).where(F.col("op") != OP_UPDATE_BEFORE)
-            result.rows_read = distinct_changes(window).count()
-        self._count_outcomes(result, spec, staged, mode)
+            # Two independent counts: run them as concurrent Spark jobs.
+            with ThreadPoolExecutor(max_workers=2) as pool:
+                read = pool.submit(lambda: distinct_changes(window).count())
+                pool.submit(self._count_outcomes, result, spec, staged, mode).result()
+                result.rows_read = read.result()
         target_path, deltas = self._publish(spec, staged, mode)
         result.target_path = target_path
         if commit:
