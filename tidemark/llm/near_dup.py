@@ -9,23 +9,23 @@ of 0.75 or more; linked documents form groups.  The steps:
 2. **Band.**  Sketches are cut into 32 bands of 4 registers.  Two sets that are linked
    share a band in all but 5 of a million cases.  Only bands that several sets hold go on.
 3. **Estimate.**  Within a band the likelihood of the registers, given both sets' sizes,
-   tells which pairs could reach the similarity.
-4. **Verify.**  The full sets of what is left are read again and compared exactly.
+   tells which pairs could reach the similarity.  Such pairs connect sets to candidate groups.
+4. **Verify.**  The full sets of each candidate group are read again and compared exactly.
 5. **Group.**  Verified links join into connected components.
 
-A band held by many sets is compared in blocks of bounded size, which many tasks share.
-Each block returns a few links per document at most, not its pairs, and no pair is left out.
+A band or group of many sets is compared in blocks of bounded size, which many tasks share.
+Each block returns one link per document at most, not its pairs, and no pair is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
@@ -39,8 +39,8 @@ REGISTERS, BAND = 128, 4
 BASE, RATE, HIGHEST = 1.001, 20.0, 2**16 - 1
 #: Pairs are verified if their most likely similarity is at least this, four standard errors below the limit.
 PLAUSIBLE = 0.6
-#: Sets of a band, and shingles in them, that one half of a block holds on average.
-BLOCK_SETS, BLOCK_SHINGLES = 256, 1_000_000
+#: Sets, and shingles in them, that one half of a block holds on average.
+BLOCK_SETS, BLOCK_SHINGLES = 512, 1_000_000
 #: Rows of sketches, and shingles, that one Python group handles on average.
 GROUP_ROWS, GROUP_SHINGLES = 4_000, 2_000_000
 #: Up to this many ids (8 bytes each) are sent to all executors instead of shuffling texts to them.
@@ -140,42 +140,35 @@ def _lowest_linked(linked: np.ndarray) -> np.ndarray:
     return label
 
 
-def _blocks(group: pd.DataFrame, by: str) -> Iterator[pd.DataFrame]:
-    """The parts of a group that share ``by``, in order of ``doc_id``."""
-    group = group.sort_values([by, "doc_id"], ignore_index=True)
-    keys = group[by].to_numpy()
+def _blocks(group: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """The blocks of a group, each in order of ``doc_id``."""
+    group = group.sort_values(["block", "doc_id"], ignore_index=True)
+    keys = group["block"].to_numpy()
     ends = np.flatnonzero(np.r_[keys[1:] != keys[:-1], True]) + 1
     for start, end in zip(np.r_[0, ends[:-1]], ends):
         yield group.iloc[start:end]
 
 
-def _plausible_clusters(group: pd.DataFrame) -> pd.DataFrame:
-    """Per block of a band, the sets that plausible pairs connect.  Equal clusters of other bands get the same name."""
-    names, ids, sizes = [], [], []
-    for block in _blocks(group, "block"):
-        registers = np.stack(block["registers"].to_numpy()).view(np.uint16)
-        n, doc_ids = block["n_shingles"].to_numpy(np.float64), block["doc_id"].to_numpy()
-        label = _lowest_linked(plausible(registers, n))
-        for first in np.flatnonzero(np.bincount(label) > 1):
-            members = np.flatnonzero(label == first)
-            names.append(np.full(len(members), xxhash.xxh3_64_intdigest(doc_ids[members].tobytes()), np.uint64))
-            ids.append(doc_ids[members])
-            sizes.append(n[members])
-    flat = [np.concatenate(x) if x else np.zeros(0) for x in (names, ids, sizes)]
-    return pd.DataFrame({"cluster": flat[0].astype(np.uint64).view(np.int64), "doc_id": flat[1].astype(np.int64), "n_shingles": flat[2].astype(np.int64)})
-
-
-def _links(group: pd.DataFrame) -> pd.DataFrame:
-    """Link each set of a cluster to the smallest id that exact comparison connects it to."""
-    a, b = [], []
-    for block in _blocks(group, "cluster"):
-        ids = block["doc_id"].to_numpy()
-        label = _lowest_linked(similar([np.frombuffer(s, np.uint64) for s in block["shingles"]]))
+def _links(group: pd.DataFrame, linked: Callable[[pd.DataFrame], np.ndarray]) -> pd.DataFrame:
+    """Link each set of a block to the smallest id that it is connected to there."""
+    a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for block in _blocks(group):
+        ids, label = block["doc_id"].to_numpy(), _lowest_linked(linked(block))
         moved = label != np.arange(len(ids))
         a.append(ids[moved])
         b.append(ids[label[moved]])
-    flat = [np.concatenate(x) if x else np.zeros(0, np.int64) for x in (a, b)]
-    return pd.DataFrame({"a": flat[0], "b": flat[1]})
+    return pd.DataFrame({"a": np.concatenate(a), "b": np.concatenate(b)})
+
+
+def _plausible_links(group: pd.DataFrame) -> pd.DataFrame:
+    def linked(block: pd.DataFrame) -> np.ndarray:
+        return plausible(np.stack(block["registers"].to_numpy()).view(np.uint16), block["n_shingles"].to_numpy(np.float64))
+
+    return _links(group, linked)
+
+
+def _verified_links(group: pd.DataFrame) -> pd.DataFrame:
+    return _links(group, lambda block: similar([np.frombuffer(s, np.uint64) for s in block["shingles"]]))
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,8 +189,28 @@ def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
-def _candidate_clusters(sets: DataFrame) -> DataFrame:
-    """Clusters of sets worth comparing: ``cluster``, ``doc_id``, ``n_shingles``."""
+def _parts() -> Column:
+    """Into how many parts to cut what ``sets`` sets with ``shingles`` shingles share."""
+    return F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("parts")
+
+
+def _dealt(members: DataFrame, *key: str) -> DataFrame:
+    """Deal the sets that share ``key`` into blocks: ``doc_id`` and ``block``.
+
+    Each pair of the key's ``parts`` is a block, which also compares the sets within each part.
+    """
+    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
+    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
+        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part"))
+    )
+    blocks = members.withColumn("part", part).select("*", F.explode(others).alias("other"))
+    return blocks.select(
+        "doc_id", F.xxhash64(*key, F.least("part", "other"), F.greatest("part", "other")).alias("block")
+    )
+
+
+def _candidate_groups(sets: DataFrame) -> DataFrame:
+    """Sets that plausible pairs connect: ``doc_id`` and ``component``."""
     bands = sets.select("doc_id", "n_shingles", F.posexplode("registers").alias("band", "value"))
     held = (
         bands.groupBy("band", "value")
@@ -210,33 +223,16 @@ def _candidate_clusters(sets: DataFrame) -> DataFrame:
         .where("sets > 1")
     )
     # Bands that hold the same sets need one comparison.
-    once = settle(
-        held.groupBy("sets", "shingles", "lowest", "members").agg(F.min(F.struct("band", "value")).alias("key")).select(
-            "key.band",
-            "key.value",
-            F.ceil(F.greatest(F.col("sets") / BLOCK_SETS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("parts"),
-        ),
-        "bands",
-    )
-    part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
-    members = bands.join(once, ["band", "value"]).select("doc_id", "band", "value", "parts", part.alias("part"))
-    # Each pair of parts is a block; it also compares the sets within each part.
-    others = F.when(F.col("parts") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda i: i != F.col("part"))
-    )
-    blocks = settle(
-        members.select("*", F.explode(others).alias("other")).select(
-            "doc_id", F.xxhash64("band", "value", F.least("part", "other"), F.greatest("part", "other")).alias("block")
-        ),
-        "blocks",
-    )
+    once = held.groupBy("sets", "shingles", "lowest", "members").agg(F.min(F.struct("band", "value")).alias("key"))
+    once = settle(once.select("key.band", "key.value", _parts()), "bands")
+    blocks = settle(_dealt(bands.join(once, ["band", "value"]), "band", "value"), "blocks")
     groups = blocks.count() // GROUP_ROWS + 1
-    return (
+    links = (
         blocks.join(sets, "doc_id")
         .groupBy(F.pmod("block", F.lit(groups)).alias("group"))
-        .applyInPandas(_plausible_clusters, "cluster long, doc_id long, n_shingles long")
-        .distinct()
+        .applyInPandas(_plausible_links, "a long, b long")
     )
+    return components(links).withColumnRenamed("node", "doc_id")
 
 
 def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -257,15 +253,20 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
     named = sketched.where("set_name is not null and doc_id is not null")
     copies = settle(named.groupBy("set_name").agg(first).select("set_name", "first.*"), "sets")
 
-    clusters = settle(_candidate_clusters(copies.drop("set_name")), "clusters")
-    compared = settle(clusters.select("doc_id").distinct(), "compared")
-    wanted = F.broadcast(compared) if compared.count() <= BROADCAST_IDS else compared
+    candidates = settle(
+        _candidate_groups(copies.drop("set_name")).join(copies.select("doc_id", "n_shingles"), "doc_id"), "candidates"
+    )
+    wanted = candidates.select("doc_id")
+    if candidates.count() <= BROADCAST_IDS:
+        wanted = F.broadcast(wanted)
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
-    groups = (clusters.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES + 1
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
+    groups = (candidates.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES + 1
     links = (
-        clusters.join(sets, "doc_id")
-        .groupBy(F.pmod("cluster", F.lit(groups)).alias("group"))
-        .applyInPandas(_links, "a long, b long")
+        _dealt(candidates.join(sizes.select("component", _parts()), "component"), "component")
+        .join(sets, "doc_id")
+        .groupBy(F.pmod("block", F.lit(groups)).alias("group"))
+        .applyInPandas(_verified_links, "a long, b long")
     )
     labels = settle(components(links), "components")
     grouped = copies.join(labels, F.col("doc_id") == F.col("node"), "left").select(
