@@ -15,7 +15,6 @@ word of every document.
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -37,7 +36,9 @@ STRETCH = 64
 MIN_DOCS = 4
 #: How far a feature's log odds must lie above even, after two standard errors, to label a word.
 TELLING = 1.0
-STEPS, RATE, SHRINK = 150, 0.1, 1e-4
+STEPS, BATCH, RATE, SHRINK = 150, 2_048, 0.1, 1e-4
+#: Most features a word has.
+FEATURES = 7
 #: Words whose weights a worker remembers.
 REMEMBERED = 300_000
 _WORD = re.compile(r"\S+")
@@ -56,28 +57,25 @@ def marginals(weights: np.ndarray, bias: float, stay: np.ndarray) -> tuple[np.nd
 
     ``weights`` has a chain per row.  ``stay`` is the 2 by 2 matrix of transition scores.
     """
-    n, length = weights.shape
-    odds, move = np.exp(np.clip(weights + bias, -30, 30)), np.exp(stay)
-    ahead, behind = np.empty((length, n, 2)), np.empty((length, n, 2))
-    seen = np.ones((n, 2))
-    for t in range(length):
-        seen = np.stack([seen[:, 0], seen[:, 1] * odds[:, t]], axis=1)
-        seen /= seen.sum(axis=1, keepdims=True)
-        ahead[t] = seen
-        seen = seen @ move
-    rest = np.ones((n, 2))
-    for t in range(length - 1, -1, -1):
-        behind[t] = rest
-        rest = np.stack([rest[:, 0], rest[:, 1] * odds[:, t]], axis=1) @ move.T
-        rest /= rest.sum(axis=1, keepdims=True)
+    odds = np.ascontiguousarray(np.exp(np.clip(weights + bias, -30, 30)).T)
+    (cc, ct), (tc, tt) = np.exp(stay)  # c: clean, t: toxic
+    ahead, behind = np.empty((2, *odds.shape)), np.ones((2, *odds.shape))
+    clean, toxic = np.ones(len(weights)), np.ones(len(weights))
+    for i, here in enumerate(odds):
+        toxic = toxic * here
+        total = clean + toxic
+        clean, toxic = ahead[0, i], ahead[1, i] = clean / total, toxic / total
+        clean, toxic = clean * cc + toxic * tc, clean * ct + toxic * tt
+    for i in range(len(odds) - 1, 0, -1):
+        clean, toxic = behind[0, i], behind[1, i] * odds[i]
+        total = clean + toxic
+        clean, toxic = clean / total, toxic / total
+        behind[0, i - 1], behind[1, i - 1] = clean * cc + toxic * ct, clean * tc + toxic * tt
     both = ahead * behind
-    toxic = both[:, :, 1] / both.sum(axis=2)
-    changes = np.zeros((2, 2))
-    for t in range(length - 1):
-        after = np.stack([behind[t + 1, :, 0], behind[t + 1, :, 1] * odds[:, t + 1]], axis=1)
-        joint = ahead[t][:, :, None] * move * after[:, None, :]
-        changes += (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-    return toxic.T, changes
+    after = behind[0, 1:], behind[1, 1:] * odds[1:]
+    pairs = [ahead[a, :-1] * after[b] * m for a, b, m in ((0, 0, cc), (0, 1, ct), (1, 0, tc), (1, 1, tt))]
+    total = sum(pairs)
+    return (both[1] / (both[0] + both[1])).T, np.array([(p / total).sum() for p in pairs]).reshape(2, 2)
 
 
 @dataclass
@@ -138,59 +136,51 @@ def _spans(text: str, toxic: np.ndarray) -> list[dict[str, int]]:
     return spans
 
 
-def _label_words(docs: list[tuple[int, list[list[str]]]]) -> tuple[dict[str, int], set[str]]:
-    """Number the features that get weights, and find those that mark a word as toxic."""
-    held = (Counter(), Counter())
-    totals = [0, 0]
-    for toxic, stretches in docs:
-        totals[toxic] += 1
-        held[toxic].update({f for words in stretches for w in words for f in features(w)})
-    number = {"": 0}
-    telling = set()
-    for f in held[0].keys() | held[1].keys():
-        clean, toxic = held[0][f], held[1][f]
-        if f and clean + toxic >= MIN_DOCS:
-            number[f] = len(number)
-            odds = np.log((toxic + 0.5) / (totals[1] + 1)) - np.log((clean + 0.5) / (totals[0] + 1))
-            if odds - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)) > TELLING:
-                telling.add(f)
-    return number, telling
-
-
-def _fit_tagger(docs: list[tuple[int, list[list[str]]]]) -> Model:
-    """Maximise the likelihood of the labelled words by gradient steps (Adam) on all chains at once."""
-    number, telling = _label_words(docs)
-    chains = [(toxic, words) for toxic, stretches in docs for words in stretches]
-    width = 7
-    seen = np.zeros((len(chains), STRETCH, width), np.int32)
-    tags = np.zeros((len(chains), STRETCH))
-    real = np.zeros((len(chains), STRETCH), bool)
-    for i, (toxic, words) in enumerate(chains):
-        for t, word in enumerate(words):
-            found = features(word)
-            real[i, t] = True
-            seen[i, t, : len(found)] = [number.get(f, 0) for f in found]
-            tags[i, t] = toxic and not telling.isdisjoint(found)
-    w, bias, stay = np.zeros(len(number)), -4.0, np.zeros((2, 2))
-    state = [np.zeros(len(number) + 5), np.zeros(len(number) + 5)]
-    now = tags.astype(int)
-    both = real[:, 1:] & real[:, :-1]
-    changes = np.array([[((now[:, :-1] == a) & (now[:, 1:] == b) & both).sum() for b in (0, 1)] for a in (0, 1)])
-    padded = ((~real)[:, 1:]).sum()  # a chain's unused end holds clean words
+def _telling(toxic: np.ndarray, clean: np.ndarray, totals: tuple[int, int]) -> np.ndarray:
+    """Which features mark a word as toxic, by the toxic and clean documents that hold them."""
+    odds = np.log((toxic + 0.5) / (totals[1] + 1)) - np.log((clean + 0.5) / (totals[0] + 1))
+    return odds - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)) > TELLING
+
+
+def _fit_tagger(toxic: np.ndarray, doc: np.ndarray, chains: np.ndarray, words: list[str]) -> Model:
+    """Maximise the likelihood of the labelled words by gradient steps (Adam) on a batch of chains each.
+
+    ``chains`` holds numbers of ``words``, or -1 after a chain's end; ``doc`` tells each
+    chain's document, and ``toxic`` each document's label.
+    """
+    names: dict[str, int] = {}
+    of_word = np.full((len(words) + 1, FEATURES), -1, np.int32)  # the last row stands for no word
+    for i, word in enumerate(words):
+        found = features(word)
+        of_word[i, : len(found)] = [names.setdefault(f, len(names)) for f in found]
+    held = np.zeros((2, len(names)), np.int32)
+    for rows in np.split(np.arange(len(chains)), np.flatnonzero(np.diff(doc)) + 1):
+        here = np.unique(of_word[np.unique(chains[rows])])
+        held[toxic[doc[rows[0]]], here[here >= 0]] += 1
+    common = held.sum(axis=0) >= MIN_DOCS
+    telling = common & _telling(held[1], held[0], tuple(np.bincount(toxic, minlength=2)))
+    marked = telling[of_word] & (of_word >= 0)
+    number = np.where(common, np.cumsum(common), 0)  # 0 has no weight
+    of_word, marked = np.where(of_word >= 0, number[of_word], 0), marked.any(axis=1)
+
+    size = int(common.sum()) + 1
+    w, bias, stay = np.zeros(size), -4.0, np.zeros((2, 2))
+    slow, fast = np.zeros(size + 5), np.zeros(size + 5)
+    rng = np.random.default_rng(1)
     for step in range(1, STEPS + 1):
-        weights = np.where(real, w[seen].sum(axis=2), -30.0)
-        toxic, expected = marginals(weights, bias, stay)
-        expected[0, 0] -= padded
-        missing = np.where(real, tags - toxic, 0.0)
-        slope = np.bincount(seen.reshape(-1), np.repeat(missing.reshape(-1), width), len(number)) - SHRINK * len(chains) * w
-        slope = np.r_[slope, missing.sum(), (changes - expected).reshape(-1) - SHRINK * len(chains) * stay.reshape(-1)]
-        state[0] = 0.9 * state[0] + 0.1 * slope
-        state[1] = 0.99 * state[1] + 0.01 * slope**2
-        move = RATE * (state[0] / (1 - 0.9**step)) / (np.sqrt(state[1] / (1 - 0.99**step)) + 1e-8)
+        batch = rng.choice(len(chains), min(BATCH, len(chains)), replace=False)
+        real, seen = chains[batch] >= 0, of_word[chains[batch]]
+        tags = (marked[chains[batch]] & (toxic[doc[batch]] == 1)[:, None] & real).astype(np.int64)
+        changes = np.bincount((2 * tags[:, :-1] + tags[:, 1:]).reshape(-1), minlength=4)  # a chain's unused end is clean
+        found, expected = marginals(np.where(real, w[seen].sum(axis=2), -30.0), bias, stay)
+        missing = np.where(real, tags - found, 0.0)
+        slope = np.bincount(seen.reshape(-1), np.repeat(missing.reshape(-1), FEATURES), size) - SHRINK * len(batch) * w
+        slope = np.r_[slope, missing.sum(), changes - expected.reshape(-1) - SHRINK * len(batch) * stay.reshape(-1)]
+        slow, fast = 0.9 * slow + 0.1 * slope, 0.99 * fast + 0.01 * slope**2
+        move = RATE * (slow / (1 - 0.9**step)) / (np.sqrt(fast / (1 - 0.99**step)) + 1e-8)
         w, bias, stay = w + move[:-5], bias + move[-5], stay + move[-4:].reshape(2, 2)
         w[0] = 0.0
-    kept = {f: float(w[i]) for f, i in number.items() if abs(w[i]) > 1e-3}
-    return Model(kept, float(bias), stay)
+    return Model({f: float(w[number[i]]) for f, i in names.items() if abs(w[number[i]]) > 1e-2}, float(bias), stay)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, share: float) -> np.ndarray:
@@ -222,20 +212,27 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Model:
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            for text in batch.column("text").to_pylist():
+            ids, out = [], []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = text.split()
                 starts = range(0, len(words), STRETCH)
                 picked = starts[:: -(-len(starts) // MAX_STRETCHES) or 1]
-                out.append([words[i : i + STRETCH] for i in picked])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("toxic"), pa.array(out, pa.list_(pa.list_(pa.string())))], ["toxic", "stretches"]
-            )
+                ids += [doc_id] * len(picked)
+                out += [words[i : i + STRETCH] for i in picked]
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.list_(pa.string()))], ["doc_id", "words"])
 
-    rows = sample.mapInArrow(stretches, "toxic int, stretches array<array<string>>").toArrow().to_pylist()
-    if len({r["toxic"] for r in rows}) < 2:
+    rows = sample.mapInArrow(stretches, "doc_id long, words array<string>").join(F.broadcast(chosen), "doc_id").toArrow()
+    rows = rows.sort_by("doc_id").combine_chunks()
+    if len(rows["toxic"].unique()) < 2:
         return Model()
-    model = _fit_tagger([(r["toxic"], r["stretches"]) for r in rows])
+    _, first, doc = np.unique(rows["doc_id"].to_numpy(), return_index=True, return_inverse=True)
+    written = rows["words"].combine_chunks()
+    coded = written.flatten().dictionary_encode()
+    lengths = written.value_lengths().to_numpy()
+    chains = np.full((len(rows), STRETCH), -1, np.int32)
+    chains[np.arange(STRETCH) < lengths[:, None]] = coded.indices.to_numpy()
+    toxic = rows["toxic"].to_numpy()[first]
+    model = _fit_tagger(toxic, doc, chains, coded.dictionary.to_pylist())
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Weights(model)
