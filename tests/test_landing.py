@@ -183,7 +183,7 @@ def test_split_fields_round_trips_python_csv(spark):
 
     from tidemark.sources.landing import split_fields
 
-    text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé明;')), min_size=1, max_size=8)
+    text = st.text(alphabet=st.sampled_from(list('ab ,"\'xé明;')), max_size=8)
     rows_strategy = st.lists(st.lists(text, min_size=1, max_size=6), min_size=1, max_size=40)
 
     @settings(max_examples=15, deadline=None)
@@ -199,3 +199,25 @@ def test_split_fields_round_trips_python_csv(spark):
         assert got == [[f if f != "" else None for f in fields] for fields in rows]
 
     check()
+
+
+def test_split_fields_keeps_empty_and_very_long_fields(spark):
+    """Made-up lines: an empty first, middle and last field, and a quoted field of 100,000 characters."""
+    from pyspark.sql import functions as F
+
+    from tidemark.sources.landing import split_fields
+
+    long = 'x""y,' * 20_000
+    lines = [(1, ",b,"), (2, "a,,c"), (3, f'"{long}",z')]
+    df = spark.createDataFrame(lines, "n int, line string").select("n", split_fields(F.col("line")).alias("f"))
+    got = {r["n"]: list(r["f"]) for r in df.collect()}
+    assert got == {1: [None, "b", None], 2: ["a", None, "c"], 3: [long.replace('""', '"'), "z"]}
+
+
+def test_quarantine_keeps_the_text_of_unknown_files(spark):
+    """A made-up file of a kind that no table has."""
+    from tidemark.sources.landing import rejected_lines
+
+    rows = [("notes_0001.csv", 1, "a,b"), ("notes_0001.csv", 2, "1,2")]
+    got = [tuple(r) for r in rejected_lines(lines_df(spark, rows)).collect()]
+    assert got == [("notes_0001.csv", 2, "1,2", "unknown_kind")]

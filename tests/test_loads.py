@@ -278,16 +278,50 @@ def test_strict_deltas_respect_presence_left_by_earlier_deltas(spark):
     assert as_dict(got) == {1: ("back", Decimal("1.70")), 2: ("ins", Decimal("2.00"))}
 
 
-def test_large_deltas_compact_at_once(spark, log):
+def test_a_batch_is_appended_whatever_its_size(spark, log):
     wh, loader = setup(spark, SNAPSHOT)
     loader.broadcast_max_rows = 3  # the first window stages 4 net rows
     loader.cdc_load(ORDERS, log, pos(199))
-    assert wh.control.deltas(ORDERS) == []
-    assert wh.control.row("Orders")["TargetPath"].startswith(wh.root)
+    assert len(wh.control.deltas(ORDERS)) == 1
     loader.cdc_load(ORDERS, log, pos(299))
     assert as_dict(wh.control.target(ORDERS)) == FINAL
 
 
+def test_a_stopped_commit_does_not_block_the_next(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.cdc_load(ORDERS, log, pos(199))
+    run = wh.control.latest_run()
+    # A folder as a stopped write leaves it: made, but without a finished file.
+    stopped = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{wh.root}/_control/RunNumber={run + 1}/_temporary/0")
+    stopped.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(stopped)
+    again = Warehouse(spark, wh.root)
+    Loader(again, now=NOW).cdc_load(ORDERS, log, pos(299))
+    assert as_dict(Warehouse(spark, wh.root).control.target(ORDERS)) == FINAL
+
+
+def test_published_data_without_its_position_is_recovered(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.cdc_load(ORDERS, log, pos(199), mode="converge", save_position=False)
+    assert wh.control.row("Orders")["LastProcessedLSN"] == format_lsn(pos(0))
+    assert len(wh.control.deltas(ORDERS)) == 1
+    loader.cdc_load(ORDERS, log, pos(299), mode="converge")
+    assert as_dict(wh.control.target(ORDERS)) == FINAL
+
+
+def test_catch_up_ends_at_the_shared_end(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    loader.cdc_catch_up(ORDERS, log, pos(999))  # another table's log reaches further
+    assert wh.control.row("Orders")["LastProcessedLSN"] == format_lsn(pos(999))
+
+
+def test_any_failure_is_recorded_and_the_run_goes_on(spark, log):
+    wh, loader = setup(spark, SNAPSHOT)
+    results = loader.cdc_load_all([ORDERS], {"Orders": log.drop("Status")}, pos(299))
+    assert [r.outcome for r in results] == ["failed"]
+    assert wh.control.row("Orders")["LastProcessedLSN"] == format_lsn(pos(0))
+    assert [(r["status"], bool(r["error"])) for r in wh.metrics().collect()] == [("FAILED", True)]
+
+
 def test_compact_folds_deltas_and_keeps_checkpoints(spark, log):
     wh, loader = setup(spark, SNAPSHOT)
     loader.cdc_load(ORDERS, log, pos(199))

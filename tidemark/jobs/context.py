@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +30,22 @@ class JobContext:
 
     @classmethod
     def writing(
-        cls, spark: SparkSession, folder: str, job: str, now: dt.datetime | None = None, pipeline: str | None = None
+        cls,
+        spark: SparkSession,
+        folder: str,
+        job: str,
+        now: dt.datetime | None = None,
+        pipeline: str | None = None,
+        targets: Mapping[str, str] | None = None,
     ) -> JobContext:
         """A job with its own warehouse, whose checkpoint table starts as the data set's.
 
         Tables with a replica start from it as their current target; the replicas are
-        only read, never rewritten.
+        only read, never rewritten.  ``targets`` names the current targets of further tables.
         """
         tables = TableSet(spark, folder)
         warehouse = Warehouse.for_job(spark, job)
-        paths = {s.name: tables.replica_path(s) for s in ALL_TABLES if s.name in REPLICAS}
+        paths = {s.name: tables.replica_path(s) for s in ALL_TABLES if s.name in REPLICAS} | dict(targets or {})
         warehouse.control.bootstrap(tables.control(), paths, persist=False)
         loader = Loader(warehouse, pipeline=pipeline or job)
         if now is not None:

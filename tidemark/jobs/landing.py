@@ -5,47 +5,28 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidemark.jobs.context import JobContext
-from tidemark.sources.landing import parse_landing, reject_report
+from tidemark.sources.landing import load_summary, parse_landing, reject_report, rejected_lines
 from tidemark.spec import ALL_TABLES
 
 
 def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     """Parse every dropped file by kind; write typed rows and quarantine rejects; one summary row per file.
 
-    Each kind's lines are parsed once and written once, split by outcome
-    (``outcome=loaded`` is the typed table, ``outcome=rejected`` the quarantine with
-    file, line number and reason); the summary is counted from what was written.
+    Each kind becomes a table with that table's columns.  All rejected lines, those of files
+    of an unknown kind included, go to one quarantine table with file, line number, text and
+    reason, from which they can be repaired and dropped again.
     """
     ctx = JobContext.writing(spark, folder, "csv_bulk_load")
     lines = ctx.tables.landing_lines()
-    parsed = parse_landing(lines, ALL_TABLES)
-
-    def write(item) -> DataFrame:
-        name, kind = item
-        path = f"{ctx.warehouse.root}/landing/{name}"
-        out = kind.rows.withColumn("outcome", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-        out.write.mode("errorifexists").partitionBy("outcome").parquet(path)
-        return spark.read.schema("file_name string, outcome string").parquet(path)
-
-    # The kinds are independent tables: write them as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=len(parsed)) as pool:
-        written = list(pool.map(write, parsed.items()))
-    everything = written[0]
-    for w in written[1:]:
-        everything = everything.unionByName(w)
-    counts = everything.groupBy("file_name").agg(
-        F.count_if(F.col("outcome") == "loaded").alias("rows_loaded"),
-        F.count_if(F.col("outcome") == "rejected").alias("rows_rejected"),
-    )
-    files = lines.select("file_name").distinct()
-    return files.join(counts, "file_name", "left").select(
-        "file_name",
-        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
-    )
+    root = f"{ctx.warehouse.root}/landing"
+    tables = {name: kind.loaded for name, kind in parse_landing(lines, ALL_TABLES).items()}
+    tables["_quarantine"] = rejected_lines(lines, ALL_TABLES)
+    # The tables are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: ctx.warehouse.write(item[1], f"{root}/{item[0]}"), tables.items()))
+    return load_summary(lines, ALL_TABLES)
 
 
 def csv_reject_report(spark: SparkSession, folder: str) -> DataFrame:

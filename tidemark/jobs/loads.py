@@ -79,17 +79,17 @@ def cdc_replay_after_crash(
 ) -> DataFrame:
     """Recover from a run that merged its window but stopped before saving its position.
 
-    Run one applies ``(L, M]`` (M: the last position committed before ``crash_before``)
-    and stops before its checkpoint; its data folder is never published.  Run two
-    starts again from L, reads a later end H and applies ``(L, H]``.  Both runs use the
-    converging merge with cancelled keys kept, so the end state is right whether run
-    two starts from the published target or from run one's output.
+    Run one applies ``(L, M]`` (M: the last position committed before ``crash_before``) and
+    stops before its checkpoint: its data is in the target, its position is not.  Run two
+    starts again from L, reads a later end H and applies ``(L, H]`` to run one's result.
+    Both use the converging merge with cancelled keys kept, so each changed key ends as its
+    last change says, however often its changes are applied.
     """
     ctx = JobContext.writing(spark, folder, "cdc_replay_after_crash")
     logs = ctx.tables.change_logs()
     early = max_lsn_value([log.where(F.col("commit_ts") < stamp_lit(crash_before)) for log in logs.values()])
     log = ctx.tables.change_log(ORDERS)
-    ctx.loader.cdc_load(ORDERS, log, early, mode=CONVERGE, commit=False)
+    ctx.loader.cdc_load(ORDERS, log, early, mode=CONVERGE, save_position=False)
     ctx.loader.cdc_load(ORDERS, log, ctx.log_end(), mode=CONVERGE)
     return ctx.target(ORDERS)
 
@@ -114,6 +114,27 @@ def cdc_load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(report, schema)
 
 
+def watermark_load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """One watermark run over every checkpointed table; one report row per table.
+
+    A table whose batch repeats a key fails: its target and checkpoint stay as they were.
+    """
+    lines = {ORDER_ITEMS.name: f"{folder}/order_lines_replica.parquet"}
+    ctx = JobContext.writing(spark, folder, "watermark_load_all_tables", targets=lines)
+    order = [s for s in ALL_TABLES if s.name in ctx.warehouse.control.rows()]
+    results = ctx.loader.incremental_load_all(order, {s.name: ctx.tables.extract(s) for s in order})
+    rows = ctx.warehouse.control.rows()
+    report = [
+        (r.table, r.outcome, r.rows_staged, r.inserted, r.updated, ctx.target(s).count(), rows[r.table]["LastWatermark"])
+        for s, r in zip(order, results)
+    ]
+    schema = (
+        "TableName string, outcome string, staged_rows bigint, inserted_rows bigint, updated_rows bigint, "
+        "target_rows bigint, new_watermark timestamp_ntz"
+    )
+    return spark.createDataFrame(report, schema)
+
+
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, staged and applied by one strict run over Customers then Orders, from the metrics it recorded."""
     ctx = JobContext.writing(spark, folder, "run_metrics", pipeline="cdc_customers_orders")
@@ -262,6 +283,7 @@ __all__ = [
     "replica_orders_by_status",
     "run_metrics",
     "staged_batch_guard",
+    "watermark_load_all_tables",
     "watermark_load_customers",
     "watermark_load_orders",
     "watermark_load_products",

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.plans.store import settled
 from tidemark.spec import ForeignKey, TableSpec
 
 VALUE_TYPE = T.DecimalType(14, 2)
@@ -32,16 +33,16 @@ def check_primary_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``distinct_rows`` (how many different rows they are, NULLs equal).
 
     First a grouped count over the key columns alone (a narrow shuffle, combined
-    map-side); only the rows of offending keys are then fetched, by a null-safe semi
-    join, and de-duplicated, so the full rows of a healthy table are never shuffled.
+    map-side), whose few offenders are written out; only their rows are then fetched, by a
+    null-safe semi join, and de-duplicated, so the full rows of a healthy table are never
+    shuffled.
     """
     keys = list(keys)
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    offenders = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count")).where(
-        (F.col("row_count") > 1) | null_key
-    )
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"))
+    offenders = settled(counts.where((F.col("row_count") > 1) | null_key), "repeated-keys")
     rows = df.join(offenders, _null_safe_on(df, offenders, keys), "left_semi")
     distinct_rows = rows.distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_rows"))
     return offenders.join(distinct_rows, _null_safe_on(offenders, distinct_rows, keys), "inner").select(
@@ -93,12 +94,12 @@ def check_foreign_key(child: DataFrame, child_key: str, parent: DataFrame, fk: F
     A NULL child value is no violation.  The distinct referenced values are found first
     (aggregated map-side, so a parent referenced by a third of all children costs one
     row per task), anti-joined with the parent keys, and only then joined back to the
-    children; the back join is small whenever orphans are few and adaptive execution
-    broadcasts it.  Repeated child rows give one row.
+    children.  The missing parents are written out first, so that Spark knows how few they
+    are and does not shuffle the children.  Repeated child rows give one row.
     """
     refs = child.where(F.col(fk.column).isNotNull()).select(F.col(fk.column).alias("parent_key")).distinct()
     parents = parent.select(F.col(fk.parent_column).alias("parent_key"))
-    missing = refs.join(parents, "parent_key", "left_anti")
+    missing = settled(refs.join(parents, "parent_key", "left_anti"), "missing-parents")
     orphans = child.select(F.col(child_key).alias("child_key"), F.col(fk.column).alias("parent_key")).join(
         missing, "parent_key", "left_semi"
     )
@@ -122,7 +123,8 @@ def split_conflicts(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Data
     null_key = F.lit(False)
     for k in keys:
         null_key = null_key | F.col(k).isNull()
-    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) | null_key).select(*keys)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    repeated = settled(counts.where((F.col("n") > 1) | null_key).select(*keys), "repeated-keys")
     single = df.join(repeated, _null_safe_on(df, repeated, keys), "left_anti")
     several = df.join(repeated, _null_safe_on(df, repeated, keys), "left_semi")
     unique = several.distinct()

@@ -48,7 +48,9 @@ UPSERT = "upsert"
 
 
 class KeyViolation(ValueError):
-    """A batch or table holds NULL or repeated key values."""
+    """A batch or table holds NULL or repeated key values; ``staged_rows`` is the batch's size, if known."""
+
+    staged_rows = 0
 
 
 class KeyCollision(ValueError):

@@ -11,6 +11,7 @@ from tidemark.functions.lsn import lsn_text
 from tidemark.functions.rows import union_all
 from tidemark.functions.stamps import seconds_between
 from tidemark.operators.changes import OP_INSERT, OP_UPDATE_AFTER, OP_UPDATE_BEFORE, distinct_changes
+from tidemark.plans.store import settled
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,10 +115,12 @@ def duplicate_change_rows(log: DataFrame) -> DataFrame:
     """Changes delivered more than once: ``lsn_text, seq, op, copies, identical``.
 
     ``identical`` is true when all copies agree in every column, NULLs equal.  A count
-    per change id finds the repeats; only their rows are then compared.
+    per change id finds the repeats, which are written out; only their rows are then compared,
+    without shuffling the log.
     """
     ids = ["lsn", "seq", "op"]
-    repeats = log.groupBy(*ids).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    counts = log.groupBy(*ids).agg(F.count(F.lit(1)).alias("copies"))
+    repeats = settled(counts.where(F.col("copies") > 1), "repeated-changes")
     variants = (
         log.join(repeats.select(*ids), ids, "left_semi")
         .distinct()

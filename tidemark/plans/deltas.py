@@ -6,15 +6,15 @@ is appended to the target's delta list and committed with the checkpoint, so a l
 costs in proportion to its changes.  Reading the target replays the deltas over the
 base:
 
-- base rows whose key no delta touches pass through an anti join with the deltas'
-  keys (broadcast when their counted size is small);
-- for touched keys, the base row (if any) and each delta's row are ordered by delta
-  number and folded with the rule of the load that wrote the delta: ``upsert`` sets
-  the row, ``strict`` applies I only to an absent key and U or D only to a present
-  one, ``converge`` sets the row for I or U and removes it for D.
-
-A key appears at most once per delta, so a fold handles at most one entry per delta
-plus the base row, however hot the key.  After a set number of deltas the loads
+- each touched key's delta rows are folded in order, with the rule of the load that wrote
+  each (``upsert`` sets the row, ``strict`` applies I only to an absent key and U or D only
+  to a present one, ``converge`` sets the row for I or U and removes it for D), once for a
+  key that the base holds and once for a key that it lacks;
+- the base is read once and joined with the first outcome; the second one adds rows whose
+  keys the base lacks, for which only its key columns are read.
+
+A key appears at most once per delta, so a fold handles at most one entry per delta,
+however hot the key.  After a set number of deltas the loads
 compact: the replayed target is written as the new base and the list is emptied.
 """
 
@@ -27,13 +27,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.operators.merge import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from tidemark.spec import TAG
 
 UPSERT = "upsert"
 STRICT = "strict"
 CONVERGE = "converge"
-_BASE = "base"
 
 DELTA_TYPE = T.StructType(
     [
@@ -57,27 +55,23 @@ class Delta:
 
 
 def _fold_step(acc: Column, e: Column) -> Column:
-    present, image = acc["present"], acc["img"]
+    present = acc["present"]
     mode, tag = e["mode"], e["tag"]
     sets = (
-        mode.isin(_BASE, UPSERT)
+        (mode == UPSERT)
         | ((mode == STRICT) & (((tag == "I") & ~present) | ((tag == "U") & present)))
         | ((mode == CONVERGE) & tag.isin("I", "U"))
     )
     removes = ((mode == STRICT) & (tag == "D") & present) | ((mode == CONVERGE) & (tag == "D"))
     return F.struct(
         F.when(sets, F.lit(True)).when(removes, F.lit(False)).otherwise(present).alias("present"),
-        F.when(sets, e["img"]).otherwise(image).alias("img"),
+        F.when(sets | removes, F.lit(False)).otherwise(acc["as_it_was"]).alias("as_it_was"),
+        F.when(sets, e["img"]).otherwise(acc["img"]).alias("img"),
     )
 
 
 def replay(
-    spark: SparkSession,
-    base: DataFrame,
-    deltas: Sequence[Delta],
-    keys: Sequence[str],
-    schema: T.StructType,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
+    spark: SparkSession, base: DataFrame, deltas: Sequence[Delta], keys: Sequence[str], schema: T.StructType
 ) -> DataFrame:
     """The target that results from applying ``deltas`` in order to ``base``."""
     keys = list(keys)
@@ -85,40 +79,58 @@ def replay(
     if not deltas:
         return base.select(*cols)
     payload = [c for c in cols if c not in keys]
-    frames = [
-        spark.read.schema(T.StructType(list(schema.fields) + [T.StructField(TAG, T.StringType(), True)])).parquet(d.path)
-        for d in deltas
-    ]
-    touched = frames[0].select(*keys)
-    for f in frames[1:]:
-        touched = touched.unionByName(f.select(*keys))
-    touched = bounded_broadcast(touched.distinct(), sum(d.rows for d in deltas), broadcast_max_rows)
-
-    def entries(df: DataFrame, seq: int, mode: str, tag: Column) -> DataFrame:
-        return df.select(
-            *keys,
-            F.struct(
-                F.lit(seq).alias("seq"),
-                F.lit(mode).alias("mode"),
-                tag.alias("tag"),
-                F.struct(*[F.col(c) for c in payload]).alias("img"),
-            ).alias("e"),
+    staged = T.StructType([*schema.fields, T.StructField(TAG, T.StringType(), True)])
+    entries = None
+    for seq, d in enumerate(deltas):
+        image = F.struct(*[F.col(c) for c in payload])
+        entry = F.struct(F.lit(seq).alias("seq"), F.lit(d.mode).alias("mode"), F.col(TAG).alias("tag"), image.alias("img"))
+        part = spark.read.schema(staged).parquet(d.path).select(*keys, entry.alias("e"))
+        entries = part if entries is None else entries.unionByName(part)
+
+    def outcome(present: bool) -> Column:
+        image_type = T.StructType([schema[c] for c in payload])
+        start = F.struct(
+            F.lit(present).alias("present"), F.lit(present).alias("as_it_was"), F.lit(None).cast(image_type).alias("img")
         )
+        return F.aggregate("_entries", start, _fold_step)
 
-    parts = [entries(base.join(touched, keys, "left_semi"), 0, _BASE, F.lit(None).cast("string"))]
-    for i, (d, f) in enumerate(zip(deltas, frames), start=1):
-        parts.append(entries(f, i, d.mode, F.col(TAG)))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    image_type = T.StructType([schema[c] for c in payload])
-    start = F.struct(F.lit(False).alias("present"), F.lit(None).cast(image_type).alias("img"))
-    folded = stacked.groupBy(*keys).agg(
-        F.aggregate(F.array_sort(F.collect_list("e")), start, _fold_step).alias("s")
+    folded = (
+        entries.groupBy(*keys)
+        .agg(F.array_sort(F.collect_list("e")).alias("_entries"))
+        .select(*keys, outcome(True).alias("_held"), outcome(False).alias("_new"))
+    )
+    same = F.col("_held").isNull() | F.col("_held.as_it_was")
+    kept = (
+        base.select(*cols)
+        .join(folded.select(*keys, "_held"), keys, "left")
+        .where(F.col("_held").isNull() | F.col("_held.present"))
+        .select(*keys, *[F.when(same, F.col(c)).otherwise(F.col(f"_held.img.{c}")).alias(c) for c in payload])
     )
-    rebuilt = folded.where(F.col("s.present")).select(*keys, *[F.col(f"s.img.{c}").alias(c) for c in payload])
-    untouched = base.join(touched, keys, "left_anti")
-    return untouched.select(*cols).unionByName(rebuilt.select(*cols))
+    added = (
+        folded.where("_new.present")
+        .join(base.select(*keys), keys, "left_anti")
+        .select(*keys, *[F.col(f"_new.img.{c}").alias(c) for c in payload])
+    )
+    return kept.select(*cols).unionByName(added.select(*cols))
+
+
+def positions_schema(schema: T.StructType, keys: Sequence[str]) -> T.StructType:
+    """Per key: the log position (lsn, seq, op) of the change that last decided it."""
+    position = T.StructType().add("_lsn", "binary").add("_seq", "long").add("_op", "integer")
+    return T.StructType([*[schema[k] for k in keys], *position.fields])
+
+
+def latest_positions(
+    spark: SparkSession, state_path: str | None, deltas: Sequence[Delta], keys: Sequence[str], schema: T.StructType
+) -> DataFrame:
+    """The greatest position per key over a stored position table and the deltas that carry positions."""
+    paths = ([state_path] if state_path else []) + [d.path for d in deltas if d.mode == CONVERGE]
+    read = spark.read.schema(positions_schema(schema, keys))
+    stored = spark.createDataFrame([], positions_schema(schema, keys))
+    for path in paths:
+        stored = stored.unionByName(read.parquet(path).where(F.col("_lsn").isNotNull()))
+    best = stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_p"))
+    return best.select(*keys, "_p._lsn", "_p._seq", "_p._op")
 
 
 def deltas_from_row(value) -> list[Delta]:

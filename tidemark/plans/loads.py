@@ -11,10 +11,11 @@ checkpoint rows pass through the driver.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,13 +28,14 @@ from tidemark.operators.merge import (
     CONVERGE,
     DEFAULT_BROADCAST_ROWS,
     STRICT,
+    KeyViolation,
     merge_outcomes,
     require_unique_keys,
     upsert_guard,
 )
 from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
-from tidemark.plans.deltas import UPSERT, Delta, replay
+from tidemark.plans.deltas import UPSERT, Delta, latest_positions, replay
 from tidemark.plans.store import Staged, Warehouse
 from tidemark.spec import TableSpec
 
@@ -64,6 +66,23 @@ class LoadResult:
     error: str | None = None
 
 
+def _records_failure(load: Callable[..., LoadResult]) -> Callable[..., LoadResult]:
+    """Make a load that raises leave a metrics row with its error."""
+
+    @functools.wraps(load)
+    def recorded(self: Loader, spec: TableSpec, *args: object, **kwargs: object) -> LoadResult:
+        started = time.monotonic()
+        try:
+            return load(self, spec, *args, **kwargs)
+        except Exception as exc:
+            staged = getattr(exc, "staged_rows", 0)
+            error = f"{type(exc).__name__}: {exc}"[:2000]
+            self._record(LoadResult(spec.name, "failed", rows_staged=staged, error=error), started)
+            raise
+
+    return recorded
+
+
 @dataclass
 class Loader:
     """Runs loads against one warehouse with a fixed run time.
@@ -115,6 +134,7 @@ class Loader:
 
     # -- watermark load -------------------------------------------------------------
 
+    @_records_failure
     def incremental_load(self, spec: TableSpec, source: DataFrame, commit: bool = True) -> LoadResult:
         """Upsert rows stamped in ``(stored watermark, newest stamp]``, then advance the watermark only.
 
@@ -133,16 +153,23 @@ class Loader:
         if self.metrics and staged.rows:
             guard = upsert_guard(self.control.target(spec), staged.frame, keys, staged.rows, self.broadcast_max_rows)
             if guard["bad"]:
-                require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
+                self._require_unique(staged, spec)
             result.inserted, result.updated = guard["inserted"], guard["updated"]
         else:
-            require_unique_keys(staged.frame, keys, f"staged {spec.name} batch")
-        target_path, deltas = self._publish(spec, staged, UPSERT)
-        result.target_path = target_path
+            self._require_unique(staged, spec)
+        published = publish(self.warehouse, spec, staged, UPSERT, self.max_deltas)
+        result.target_path = published.get("target_path")
         if commit:
-            result.run = self.control.update(spec.name, self.now, watermark=hi, target_path=target_path, deltas=deltas)
+            result.run = self.control.update(spec.name, self.now, watermark=hi, **published)
         return self._record(result, started)
 
+    def _require_unique(self, staged: Staged, spec: TableSpec) -> None:
+        try:
+            require_unique_keys(staged.frame, spec.keys, f"staged {spec.name} batch")
+        except KeyViolation as exc:
+            exc.staged_rows = staged.rows
+            raise
+
     def _count_outcomes(self, result: LoadResult, spec: TableSpec, staged: Staged, mode: str) -> None:
         if not self.metrics or staged.rows == 0:
             return
@@ -160,18 +187,14 @@ class Loader:
         deltas = self.control.deltas(spec)
         if not deltas:
             return None
-        rebuilt = replay(self.spark, self.control.base(spec), deltas, spec.keys, spec.schema, self.broadcast_max_rows)
-        path = self.warehouse.new_target_path(spec.name)
-        self.warehouse.write(rebuilt, path)
         row = self.control.row(spec.name)
-        self.control.update(spec.name, row["LastRunTime"], status=row["LastRunStatus"], target_path=path, deltas=[])
-        return path
-
-    def _publish(self, spec: TableSpec, staged: Staged, mode: str) -> tuple[str | None, list[Delta] | None]:
-        return publish(self.warehouse, spec, staged, mode, self.max_deltas, self.broadcast_max_rows)
+        published = compacted(self.warehouse, spec, deltas)
+        self.control.update(spec.name, row["LastRunTime"], status=row["LastRunStatus"], **published)
+        return published["target_path"]
 
     # -- change-capture load --------------------------------------------------------------
 
+    @_records_failure
     def cdc_load(
         self,
         spec: TableSpec,
@@ -181,6 +204,7 @@ class Loader:
         keep_cancelled: bool | None = None,
         retention_floor: bytes | None = None,
         commit: bool = True,
+        save_position: bool = True,
     ) -> LoadResult:
         """Apply the net changes in ``(stored position, hi]``, then advance the position only.
 
@@ -191,6 +215,8 @@ class Loader:
         keys kept by default, so every changed key ends as its last change says.
         ``commit=False`` writes the staged batch (and a new base when compacting) but
         leaves the checkpoint, and so the published target, as they were.
+        ``save_position=False`` publishes the data but keeps the old position, which is what
+        a system leaves behind that stops between the two.
         """
         started = time.monotonic()
         row = self.control.row(spec.name)
@@ -210,8 +236,9 @@ class Loader:
                 result.run = self.control.update(spec.name, self.now, lsn=position)
             return self._record(result, started)
 
-        return self._apply_window(spec, log, lo, hi, mode, keep_cancelled, commit, row, started)
+        return self._apply_window(spec, log, lo, hi, mode, keep_cancelled, commit, row, started, save_position)
 
+    @_records_failure
     def replay_window(
         self,
         spec: TableSpec,
@@ -233,7 +260,9 @@ class Loader:
         row = self.control.row(spec.name)
         return self._apply_window(spec, log, lo_b, hi_b, mode, None, commit, row, started)
 
-    def _apply_window(self, spec, log, lo, hi, mode, keep_cancelled, commit, row, started) -> LoadResult:
+    def _apply_window(
+        self, spec, log, lo, hi, mode, keep_cancelled, commit, row, started, save_position=True
+    ) -> LoadResult:
         keys = list(spec.keys)
         position = format_lsn(hi)
         if keep_cancelled is None:
@@ -248,12 +277,12 @@ class Loader:
                 read = pool.submit(lambda: distinct_changes(window).count())
                 pool.submit(self._count_outcomes, result, spec, staged, mode).result()
                 result.rows_read = read.result()
-        target_path, deltas = self._publish(spec, staged, mode)
-        result.target_path = target_path
+        published = publish(self.warehouse, spec, staged, mode, self.max_deltas)
+        result.target_path = published.get("target_path")
         if commit:
-            result.run = self.control.update(
-                spec.name, self.now, lsn=position, target_path=target_path, deltas=deltas
-            )
+            # The whole log up to the new position is applied: a stream has nothing to add before it.
+            covered = {"lsn": position, "state_origin": position if row["StateOrigin"] else None} if save_position else {}
+            result.run = self.control.update(spec.name, self.now, **covered, **published)
         return self._record(result, started)
 
     def cdc_load_all(
@@ -265,19 +294,23 @@ class Loader:
     ) -> list[LoadResult]:
         """One change-capture run over several tables sharing one upper bound.
 
-        Tables run in order.  A table whose load fails (a NULL position, say) is recorded
-        as failed with its checkpoint unchanged, and the run goes on.
+        Tables run in order.  A table whose load fails, for whatever reason, is recorded as
+        failed with its checkpoint unchanged, and the run goes on.
         """
-        results = []
-        for spec in specs:
-            started = time.monotonic()
-            try:
-                results.append(self.cdc_load(spec, logs.get(spec.name), hi, mode=mode))
-            except (NullPosition, PositionOutOfRange) as exc:
-                failed = LoadResult(spec.name, "failed", error=str(exc))
-                failed.position = self.control.row(spec.name)["LastProcessedLSN"]
-                results.append(self._record(failed, started))
-        return results
+        return [self._or_failed(spec, lambda s=spec: self.cdc_load(s, logs.get(s.name), hi, mode=mode)) for spec in specs]
+
+    def incremental_load_all(self, specs: Sequence[TableSpec], sources: Mapping[str, DataFrame]) -> list[LoadResult]:
+        """One watermark run over several tables; a failed table is recorded and the run goes on."""
+        return [self._or_failed(spec, lambda s=spec: self.incremental_load(s, sources[s.name])) for spec in specs]
+
+    def _or_failed(self, spec: TableSpec, load: Callable[[], LoadResult]) -> LoadResult:
+        try:
+            return load()
+        except Exception as exc:  # the load has recorded it
+            row = self.control.rows().get(spec.name)
+            staged = getattr(exc, "staged_rows", 0)
+            position = row["LastProcessedLSN"] if row else None
+            return LoadResult(spec.name, "failed", position=position, rows_staged=staged, error=str(exc))
 
     def cdc_catch_up(self, spec: TableSpec, log: DataFrame, hi: bytes, mode: str = STRICT) -> list[LoadResult]:
         """Apply pending changes one calendar day of commits at a time.
@@ -311,10 +344,14 @@ class Loader:
         results = []
         for d in days:
             part = Staged(None, int(sizes.get(d["_day"], 0)), f"{path}/_day={d['_day'].isoformat()}")
-            position = format_lsn(bytes(d["day_end"]))
-            target_path, deltas = self._publish(spec, part, mode)
-            result = LoadResult(spec.name, "applied", position=position, rows_staged=part.rows, target_path=target_path)
-            result.run = self.control.update(spec.name, self.now, lsn=position, target_path=target_path, deltas=deltas)
+            # Other tables' logs may reach further than this one's last day: the last part ends at ``hi``.
+            position = format_lsn(hi if d is days[-1] else bytes(d["day_end"]))
+            published = publish(self.warehouse, spec, part, mode, self.max_deltas)
+            result = LoadResult(
+                spec.name, "applied", position=position, rows_staged=part.rows, target_path=published.get("target_path")
+            )
+            origin = position if row["StateOrigin"] else None
+            result.run = self.control.update(spec.name, self.now, lsn=position, state_origin=origin, **published)
             results.append(self._record(result, started))
         return results
 
@@ -393,29 +430,34 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def publish(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    staged: Staged,
-    mode: str,
-    max_deltas: int,
-    broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS,
-) -> tuple[str | None, list[Delta] | None]:
-    """Add a staged batch to the target's deltas, compacting when there would be too many.
-
-    The target is compacted when it would carry more than ``max_deltas`` batches, or
-    more delta rows than ``broadcast_max_rows``, so that reading it always replays
-    through a broadcast of the touched keys and never shuffles the base.  Returns the
-    new base folder (None when the base is unchanged) and the delta list to commit
-    (None when nothing changes).  Nothing is committed here: the caller commits the
-    result together with its checkpoint.
+    warehouse: Warehouse, spec: TableSpec, staged: Staged, mode: str, max_deltas: int, streamed: bool = False
+) -> dict[str, object]:
+    """Add a staged batch to the target's deltas, compacting once there are more than ``max_deltas``.
+
+    Returns what the caller commits together with its checkpoint, as arguments of
+    ``ControlTable.update``; it is empty when nothing changes.  ``streamed`` tells that the
+    batch comes from a stream and carries key positions.
     """
     if staged.rows == 0:
-        return None, None
-    control = warehouse.control
-    deltas = control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
-    if len(deltas) <= max_deltas and sum(d.rows for d in deltas) <= broadcast_max_rows:
-        return None, deltas
-    rebuilt = replay(warehouse.spark, control.base(spec), deltas, spec.keys, spec.schema, broadcast_max_rows)
+        return {}
+    deltas = warehouse.control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
+    if len(deltas) <= max_deltas:
+        return {"deltas": deltas}
+    return compacted(warehouse, spec, deltas, streamed)
+
+
+def compacted(warehouse: Warehouse, spec: TableSpec, deltas: list[Delta], streamed: bool = False) -> dict[str, object]:
+    """Write the target with ``deltas`` applied as a new base; returns what to commit, as :func:`publish` does.
+
+    A streamed table's key positions are kept beside the new base, so that a change which
+    arrives late still loses against a newer one that was folded in.
+    """
+    control, spark = warehouse.control, warehouse.spark
     path = warehouse.new_target_path(spec.name)
-    warehouse.write(rebuilt, path)
-    return path, []
+    warehouse.write(replay(spark, control.base(spec), deltas, spec.keys, spec.schema), path)
+    found: dict[str, object] = {"target_path": path, "deltas": []}
+    row = control.row(spec.name)
+    if streamed or row["StateOrigin"] is not None:
+        found["state_path"] = f"{warehouse.root}/_stream/{spec.name}/positions/{path.rsplit('/', 1)[-1]}"
+        warehouse.write(latest_positions(spark, row["StatePath"], deltas, spec.keys, spec.schema), found["state_path"])
+    return found

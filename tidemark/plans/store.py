@@ -11,7 +11,7 @@ assumed.
 
 Layout under a warehouse root::
 
-    _control/RunNumber=N/   checkpoint snapshots
+    _control/RunNumber=N/   checkpoint snapshots, each in a folder of its own
     _metrics/               one file of run metrics per load
     _staging/<Table>/<id>/  staged batches, one folder per load
     <Table>/<id>/           target versions
@@ -167,7 +167,17 @@ class Warehouse:
 
 
 _UNKNOWN = object()
-_RUN_IN_PATH = re.compile(r"/RunNumber=(\d+)/")
+_SNAPSHOT_FILE = re.compile(r"(.*/RunNumber=(\d+)(?:/Commit=[^/]+)?)/[^/]+$")
+
+
+def settled(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the session's checkpoint folder and return the written table.
+
+    Spark then knows its true size, and need not shuffle a large table to join it with a few rows.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/tidemark/_settled/{label}-{_new_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @dataclass
@@ -183,6 +193,7 @@ class ControlTable:
 
     def __post_init__(self) -> None:
         self._latest = _UNKNOWN
+        self._folder: str | None = None
         self._rows = None
         self._seed: DataFrame | None = None
 
@@ -190,10 +201,12 @@ class ControlTable:
         """Mark a checkpoint table known to have no snapshot yet (a new folder)."""
         self._latest = None
 
-    def _snapshot_path(self, run: int) -> str:
-        return f"{self.path}/RunNumber={run}"
-
     def latest_run(self) -> int | None:
+        """The newest finished snapshot's number.
+
+        A snapshot's file appears once its commit has finished, so a folder that a stopped
+        commit left behind holds none and does not count.
+        """
         if self._latest is not _UNKNOWN:
             return self._latest
         try:
@@ -203,18 +216,18 @@ class ControlTable:
                 return None
             raise
         # The listing alone names every snapshot; no file is opened.
-        runs = [int(m.group(1)) for m in (_RUN_IN_PATH.search(f) for f in files) if m]
-        self._latest = max(runs) if runs else None
+        runs = [(int(m.group(2)), m.group(1)) for m in map(_SNAPSHOT_FILE.match, files) if m]
+        self._latest, self._folder = max(runs) if runs else (None, None)
         return self._latest
 
-    def stored(self, run: int | None = None) -> DataFrame:
-        """A snapshot with its target folders (the latest unless ``run`` is given)."""
-        run = self.latest_run() if run is None else run
+    def stored(self) -> DataFrame:
+        """The latest snapshot with its target folders."""
+        run = self.latest_run()
         if run is None and self._seed is not None:
             return self._seed
         if run is None:
             raise RuntimeError(f"checkpoint table {self.path} has no snapshot")
-        return self.spark.read.schema(STORED_SCHEMA).parquet(self._snapshot_path(run))
+        return self.spark.read.schema(STORED_SCHEMA).parquet(self._folder)
 
     def current(self) -> DataFrame:
         """The checkpoint rows in force, in the checkpoint table's columns."""
@@ -242,8 +255,10 @@ class ControlTable:
                 for f in STORED_SCHEMA.fields
             ]
         )
-        out.coalesce(1).write.mode("errorifexists").parquet(self._snapshot_path(run))
-        self._latest = run
+        # A name of its own: the same number may lie there from a commit that was stopped.
+        folder = f"{self.path}/RunNumber={run}/Commit={uuid.uuid4().hex}"
+        out.coalesce(1).write.mode("errorifexists").parquet(folder)
+        self._latest, self._folder = run, folder
         self._rows = None
         return run
 
@@ -279,7 +294,7 @@ class ControlTable:
         self,
         table: str,
         now: dt.datetime,
-        watermark: dt.datetime | None = None,
+        watermark: dt.datetime | str | None = None,
         lsn: str | None = None,
         status: str = "SUCCESS",
         target_path: str | None = None,
@@ -287,7 +302,7 @@ class ControlTable:
         deltas: list[Delta] | None = None,
         state_origin: str | None = None,
     ) -> int:
-        """Record a finished load of ``table``.
+        """Record a finished load of ``table``.  A watermark may come as text, such as ``2024-06-30 12:00:00.123``.
 
         Sets each supplied checkpoint and keeps the other, writes the status and run
         time, and moves the table to ``target_path`` and ``deltas`` if given (a new
@@ -299,6 +314,8 @@ class ControlTable:
         # The table is one row per replicated table: the next snapshot is built from the
         # rows in hand, written, and kept as the rows in force.
         changed = rows[table].asDict()
+        if isinstance(watermark, str):
+            watermark = dt.datetime.fromisoformat(watermark)
         for column, value in (
             ("LastWatermark", watermark),
             ("LastProcessedLSN", lsn),

@@ -28,10 +28,11 @@ from pyspark.sql import types as T
 
 from tidemark.spec import ALL_TABLES, TableSpec
 
-#: One field: a quoted field followed by a separator or the end, else anything up to a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"(?=,|$)|[^,]*)'
+#: One field after its comma: a quoted field that ends at a comma or the end, else anything up to a comma.
+#: The possessive parts keep the matcher's stack flat however long a field is.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 #: A field that is entirely one quoted string.
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
 #: File name → kind.
 KIND_PATTERN = r"^(.+)_[0-9]+\.csv$"
 
@@ -45,7 +46,8 @@ REASONS = ("field_count", "bad_value", "missing_value")
 
 def split_fields(text: Column) -> Column:
     """A CSV line → array of field values: quotes removed, ``""`` → ``"``, empty → NULL."""
-    tokens = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    # With a comma before the line every field has one, an empty first field too.
+    tokens = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def unquote(tok: Column) -> Column:
         inner = F.regexp_replace(F.substring(tok, 2, F.length(tok) - 2), '""', '"')
@@ -88,7 +90,7 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
     from line 1 of the same file: one small row per file, joined on the file name.
     """
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    clean = lines.select("file_name", "line_no", text.alias("text")).where(F.col("text") != "")
+    clean = lines.select("file_name", "line_no", "line", text.alias("text")).where(F.col("text") != "")
     headers = clean.where(F.col("line_no") == 1).select(
         "file_name", F.size(split_fields(F.col("text"))).alias("header_fields")
     )
@@ -96,6 +98,7 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
     return body.join(headers, "file_name", "left").select(
         "file_name",
         "line_no",
+        "line",
         file_kind("file_name").alias("kind"),
         split_fields(F.col("text")).alias("fields"),
         "header_fields",
@@ -104,7 +107,7 @@ def prepared_lines(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class ParsedKind:
-    """Typed rows of one file kind: the table's columns plus ``file_name``, ``line_no`` and ``reason``."""
+    """Typed rows of one file kind: the table's columns plus ``file_name``, ``line_no``, ``line`` and ``reason``."""
 
     spec: TableSpec
     rows: DataFrame
@@ -115,7 +118,8 @@ class ParsedKind:
 
     @property
     def rejected(self) -> DataFrame:
-        return self.rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason")
+        """Rejected lines with their text, so that they can be repaired."""
+        return self.rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
 def parse_kind(prepared: DataFrame, spec: TableSpec) -> ParsedKind:
@@ -136,6 +140,7 @@ def parse_kind(prepared: DataFrame, spec: TableSpec) -> ParsedKind:
     rows = mine.select(
         "file_name",
         "line_no",
+        "line",
         *[typed[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields],
         reason.alias("reason"),
     )
@@ -148,8 +153,8 @@ def parse_landing(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -
     return {spec.name: parse_kind(prepared, spec) for spec in specs}
 
 
-def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
-    """One row per rejected line: ``file_name, line_no, reason``.
+def rejected_lines(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
+    """One row per rejected line: ``file_name, line_no, line, reason``.
 
     Files of an unknown kind have no column list, so each of their lines is rejected
     as ``unknown_kind``.
@@ -158,7 +163,7 @@ def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -
     parts = [parse_kind(prepared, s).rejected for s in specs]
     known = [s.csv_kind for s in specs]
     unknown = prepared.where(~F.col("kind").isin(*known)).select(
-        "file_name", "line_no", F.lit("unknown_kind").alias("reason")
+        "file_name", "line_no", "line", F.lit("unknown_kind").alias("reason")
     )
     out = unknown
     for p in parts:
@@ -166,6 +171,11 @@ def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -
     return out
 
 
+def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
+    """:func:`rejected_lines` without the text."""
+    return rejected_lines(lines, specs).select("file_name", "line_no", "reason")
+
+
 def load_summary(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
     """Per file: ``rows_loaded`` and ``rows_rejected`` (empty lines and the header not counted).
 
@@ -216,6 +226,7 @@ def csv_bulk_load(spark, path: str, spec: TableSpec) -> ParsedKind:
     rows = df.select(
         F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
         F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_corrupt_record").alias("line"),
         *spec.columns,
         reason.alias("reason"),
     )

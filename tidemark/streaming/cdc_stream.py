@@ -29,7 +29,7 @@ from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, image_columns
 from tidemark.operators.merge import bounded_broadcast
 from tidemark.operators.staging import to_staging
-from tidemark.plans.deltas import CONVERGE
+from tidemark.plans.deltas import CONVERGE, positions_schema
 from tidemark.plans.loads import publish
 from tidemark.plans.store import Warehouse
 from tidemark.spec import TAG, TableSpec
@@ -44,18 +44,6 @@ _POSITION_TYPE = T.StructType(
 )
 
 
-def key_positions_schema(spec: TableSpec) -> T.StructType:
-    """Per key: the position (lsn, seq, op) of the change that last decided it."""
-    return T.StructType(
-        [spec.schema[k] for k in spec.keys]
-        + [
-            T.StructField("_lsn", T.BinaryType(), True),
-            T.StructField("_seq", T.LongType(), True),
-            T.StructField("_op", T.IntegerType(), True),
-        ]
-    )
-
-
 def latest_per_key(changes: DataFrame, spec: TableSpec, after: bytes | None) -> DataFrame:
     """Each key's latest applicable change after ``after``: position columns plus image.
 
@@ -108,17 +96,6 @@ def winning_changes(held: DataFrame, latest: DataFrame, spec: TableSpec) -> Data
     return wins.drop("_held").withColumn(TAG, F.when(F.col("_op") == OP_DELETE, "D").otherwise("U"))
 
 
-def latest_positions(sources: list[DataFrame], spec: TableSpec) -> DataFrame:
-    """One position per key over all sources: the position base after a compaction."""
-    keys = list(spec.keys)
-    stored = None
-    for src in sources:
-        part = src.where(F.col("_lsn").isNotNull())
-        stored = part if stored is None else stored.unionByName(part)
-    best = stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_p"))
-    return best.select(*keys, "_p._lsn", "_p._seq", "_p._op")
-
-
 @dataclass
 class CdcStream:
     """Keeps ``spec``'s target in step with change files arriving under ``source``.
@@ -138,7 +115,7 @@ class CdcStream:
     max_deltas: int = 8
 
     def _position_sources(self, state_path: str | None, deltas) -> list[DataFrame]:
-        schema = key_positions_schema(self.spec)
+        schema = positions_schema(self.spec.schema, self.spec.keys)
         paths = ([state_path] if state_path else []) + [d.path for d in deltas if d.mode == CONVERGE]
         return [self.spark.read.schema(schema).parquet(p) for p in paths]
 
@@ -177,22 +154,8 @@ class CdcStream:
             greatest = bytes(delta.frame.agg(F.max("_lsn")).first()[0])
             if position is None or greatest > parse_lsn(position):
                 position = format_lsn(greatest)
-        target_path, new_deltas = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas)
-        state_path = row["StatePath"]
-        if target_path is not None:
-            # The deltas were folded into a new base: keep their positions in a new position base.
-            folded = sources + [self.spark.read.schema(key_positions_schema(self.spec)).parquet(delta.path)]
-            state_path = f"{self.warehouse.root}/_stream/{self.spec.name}/positions/{target_path.rsplit('/', 1)[-1]}"
-            self.warehouse.write(latest_positions(folded, self.spec), state_path)
-        control.update(
-            self.spec.name,
-            self.now(),
-            lsn=position,
-            target_path=target_path,
-            state_path=state_path,
-            deltas=new_deltas,
-            state_origin=self._start_position,
-        )
+        published = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas, streamed=True)
+        control.update(self.spec.name, self.now(), lsn=position, state_origin=self._start_position, **published)
 
     def run(self, available_now: bool = True, timeout: float | None = None):
         """Start the stream; with ``available_now`` process what has arrived and stop."""

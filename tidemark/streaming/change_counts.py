@@ -60,6 +60,10 @@ class ChangeCounts:
             .groupBy("TableName", "op")
             .agg(F.count(F.lit(1)).alias("change_rows"), F.max("lsn").alias("max_lsn"))
         )
+        # The changes seen so far are kept on disk: they grow with the logs.
+        provider = "spark.sql.streaming.stateStore.providerClass"
+        before = self.spark.conf.get(provider)
+        self.spark.conf.set(provider, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         query = (
             counts.writeStream.outputMode("complete")
             .foreachBatch(self._write)
@@ -67,6 +71,7 @@ class ChangeCounts:
             .trigger(availableNow=True)
             .start()
         )
+        self.spark.conf.set(provider, before)
         query.awaitTermination(timeout)
         return query
 
