@@ -261,9 +261,12 @@ def near_duplicates(docs: DataFrame, text: str = "text") -> DataFrame:
         wanted = F.broadcast(wanted)
     sets = texts.join(wanted, "doc_id", "left_semi").mapInArrow(_shingle_sets, "doc_id long, shingles binary")
     sizes = candidates.groupBy("component").agg(F.count("*").alias("sets"), F.sum("n_shingles").alias("shingles"))
-    groups = (candidates.agg(F.sum("n_shingles")).first()[0] or 0) // GROUP_SHINGLES + 1
+    sizes = settle(sizes.select("*", _parts()), "sizes")
+    repeats = F.greatest(F.col("parts") - 1, F.lit(1))  # a set takes part in a block with each other part
+    rows, held = sizes.agg(F.sum(F.col("sets") * repeats), F.sum(F.col("shingles") * repeats)).first()
+    groups = max((rows or 0) // GROUP_ROWS, (held or 0) // GROUP_SHINGLES) + 1
     links = (
-        _dealt(candidates.join(sizes.select("component", _parts()), "component"), "component")
+        _dealt(candidates.join(sizes.select("component", "parts"), "component"), "component")
         .join(sets, "doc_id")
         .groupBy(F.pmod("block", F.lit(groups)).alias("group"))
         .applyInPandas(_verified_links, "a long, b long")
