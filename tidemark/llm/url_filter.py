@@ -69,18 +69,18 @@ _PARTS = {"suffix": "substring_index(host, '.', -1)", "opening": "split_part(pat
 
 
 def _with_rates(ruled: DataFrame) -> DataFrame:
-    """Add ``rates``: for each part in ``_PARTS`` how common it is, and how often rules block it.
+    """Add ``rates``: for each part in ``_PARTS`` how often rules block it.
 
     Four made-up labels, half of them blocked, keep the rate of a part without labels even.
+    How common a part is says nothing about it and grows with the table, so it is no feature.
     """
     out = ruled.withColumn("rates", F.array().cast("array<double>"))
     for name, part in _PARTS.items():
         counts = ruled.groupBy(F.expr(part).alias(name)).agg(
-            F.log1p(F.count("*")).alias("seen"),
-            ((F.count_if(F.col("said") == "block") + 2) / (F.count("said") + 4)).alias("rate"),
+            ((F.count_if(F.col("said") == "block") + 2) / (F.count("said") + 4)).alias("rate")
         )
         out = out.join(settle(counts, name), F.expr(part) == F.col(name)).select(
-            *ruled.columns, F.concat("rates", F.array("seen", "rate")).alias("rates")
+            *ruled.columns, F.concat("rates", F.array("rate")).alias("rates")
         )
     return out
 
