@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import json
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -58,69 +59,62 @@ class Vocabulary:
         for sign, b in signs.items():
             self.first[b] = ids[sign]
         pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.ranks = {(ids[a], ids[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.ranks: list[dict[int, int]] = [{} for _ in self.bytes_of]  # by first part, then by second
+        for rank, (a, b) in enumerate(pairs):
+            self.ranks[ids[a]][ids[b]] = rank
         self.joined = [ids[a + b] for a, b in pairs]
         self._pieces = regex.compile(PATTERN)
         longest_first = sorted(self.added, key=len, reverse=True)
         self._added = regex.compile("|".join(map(regex.escape, longest_first))) if self.added else None
-        self._known: dict[str, list[int]] = {}
+        self._known = _Pieces(self)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
-        parts, ranks_of, joined = [self.first[b] for b in piece], self.ranks.get, self.joined
+        parts, ranks_of = [self.first[b] for b in piece], self.ranks
         if len(parts) > LONG_PIECE:
             return self._merge_long(parts)
-        ranks = [ranks_of(pair, _NONE) for pair in zip(parts, parts[1:])]
+        ranks = [ranks_of[a].get(b, _NONE) for a, b in zip(parts, parts[1:])]
         while ranks and (low := min(ranks)) != _NONE:
             i = ranks.index(low)
-            parts[i] = joined[low]
+            parts[i] = made = self.joined[low]
             del parts[i + 1], ranks[i]
             if i:
-                ranks[i - 1] = ranks_of((parts[i - 1], parts[i]), _NONE)
+                ranks[i - 1] = ranks_of[parts[i - 1]].get(made, _NONE)
             if i < len(ranks):
-                ranks[i] = ranks_of((parts[i], parts[i + 1]), _NONE)
+                ranks[i] = ranks_of[made].get(parts[i + 1], _NONE)
         return parts
 
     def _merge_long(self, parts: list[int]) -> list[int]:
         """As :meth:`merge`, in time that grows little faster than the piece."""
         n = len(parts)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        heap = [(rank, i) for i, pair in enumerate(zip(parts, parts[1:])) if (rank := self.ranks.get(pair)) is not None]
+        heap = [(rank, i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if (rank := self.ranks[a].get(b)) is not None]
         heapq.heapify(heap)
         while heap:
             rank, i = heapq.heappop(heap)
             j = after[i]
-            if parts[i] < 0 or j >= n or self.ranks.get((parts[i], parts[j])) != rank:
+            if parts[i] < 0 or j >= n or self.ranks[parts[i]].get(parts[j]) != rank:
                 continue  # one of the two has been joined to another part since
             parts[i], parts[j], after[i] = self.joined[rank], -1, after[j]
             if after[i] < n:
                 before[after[i]] = i
             for left, right in ((before[i], i), (i, after[i])):
-                if left >= 0 and right < n and (found := self.ranks.get((parts[left], parts[right]))) is not None:
+                if left >= 0 and right < n and (found := self.ranks[parts[left]].get(parts[right])) is not None:
                     heapq.heappush(heap, (found, left))
         return [p for p in parts if p >= 0]
 
-    def _plain(self, text: str, ids: list[int]) -> None:
-        known = self._known
-        for piece in self._pieces.findall(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.merge(piece.encode())
-                if len(piece) <= LONG_PIECE:
-                    if len(known) >= REMEMBERED:
-                        known.clear()
-                    known[piece] = found
-            ids += found
+    def _plain(self, text: str) -> Iterator[int]:
+        return chain.from_iterable(map(self._known.__getitem__, self._pieces.findall(text)))
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a whole text.  Added tokens written in the text get their own ids."""
         ids: list[int] = []
         at = 0
         for m in self._added.finditer(text) if self._added else ():
-            self._plain(text[at : m.start()], ids)
+            ids += self._plain(text[at : m.start()])
             ids.append(self.added[m.group()])
             at = m.end()
-        self._plain(text[at:] if at else text, ids)
+        ids += self._plain(text[at:])
         return ids
 
     def decode(self, ids: list[int]) -> str:
@@ -128,6 +122,21 @@ class Vocabulary:
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+class _Pieces(dict):
+    """Token ids of pieces, worked out when first met."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._merge = vocabulary.merge
+
+    def __missing__(self, piece: str) -> list[int]:
+        found = self._merge(piece.encode())
+        if len(piece) <= LONG_PIECE:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[piece] = found
+        return found
+
+
 _loaded: dict[int, Vocabulary] = {}
 
 
@@ -157,7 +166,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(shared.value)
         for batch in batches:
-            ids = [np.array(vocab.encode(t or ""), np.int32) for t in batch.column(1).to_pylist()]
+            ids = [np.array(vocab.encode(t.as_py() or ""), np.int32) for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))
             yield pa.RecordBatch.from_arrays(
@@ -176,7 +185,8 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(shared.value)
         for batch in batches:
-            texts = [vocab.decode(ids or []) for ids in batch.column("token_ids").to_pylist()]
+            # Row by row: as Python numbers, the ids of a whole batch would take ten times their size.
+            texts = [vocab.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, "text"])
 
     schema = encoded.select(*kept).schema.add("text", "string")
