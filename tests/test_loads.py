@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.lsn import format_lsn
 from tidemark.operators.merge import KeyViolation
 from tidemark.operators.reconcile import reconcile_counts
+from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import Loader, NullPosition
 from tidemark.plans.store import CONTROL_SCHEMA, UnknownTable, Warehouse, checkpoint_root
 from tidemark.spec import CUSTOMERS, ORDERS
+from tidemark.streaming.cdc_stream import CdcStream
 
 NOW = dt.datetime(2024, 7, 1, 12, 0, 0)
 D0 = dt.datetime(2024, 1, 1)
@@ -337,14 +339,56 @@ def test_compact_folds_deltas_and_keeps_checkpoints(spark, log):
     assert loader.compact(ORDERS) is None
 
 
-def test_full_load_overwrite_writes_beside_the_old_copy(spark):
-    wh = fresh_warehouse(spark)
-    loader = Loader(wh, now=NOW)
+def test_an_overwritten_target_reads_as_the_new_copy(spark):
+    wh, loader = setup(spark, [order(1, "old", "1.00")])
     root = f"{wh.root}/full"
     first = spark.createDataFrame(SNAPSHOT, ORDERS.schema)
     loader.full_load({"Orders": first}, [ORDERS], root)
     second = spark.createDataFrame([order(5, "new", "5.00")], ORDERS.schema)
-    rows = Loader(Warehouse(spark, wh.root)).full_load({"Orders": second}, [ORDERS], root, overwrite=True)
+    rows = loader.full_load({"Orders": second}, [ORDERS], root, overwrite=True)
     assert rows[0]["TargetPath"] != f"{root}/Orders"
+    found = Warehouse(spark, wh.root).control
+    assert as_dict(found.target(ORDERS)) == {5: ("new", Decimal("5.00"))}
+    assert found.row("Orders")["LastWatermark"] == D0 and found.row("Orders")["LastProcessedLSN"] == format_lsn(pos(0))
     assert as_dict(spark.read.parquet(f"{root}/Orders")) == as_dict(first)
     assert as_dict(spark.read.parquet(rows[0]["TargetPath"])) == {5: ("new", Decimal("5.00"))}
+
+
+@pytest.mark.parametrize("between, status", [("compaction", "new"), ("watermark load", "new"), ("change load", "newest")])
+def test_an_older_change_that_arrives_late_never_wins(spark, between, status):
+    wh, loader = setup(spark, [order(1, "old", "1.00")], orders_wm=D0)
+    loader.max_deltas = 0  # every load compacts
+
+    def arrive(row):
+        spark.createDataFrame([row], ORDERS.changelog_schema).write.mode("append").parquet(f"{wh.root}/arrivals")
+        CdcStream(spark, wh, ORDERS, source=f"{wh.root}/arrivals", checkpoint_location=f"{wh.root}/arrived").run()
+
+    arrive(change(20, 4, 1, "new", "2.00"))
+    if between == "compaction":
+        assert loader.compact(ORDERS)
+    elif between == "watermark load":
+        rows = [order(2, "other", "3.00", D0 + dt.timedelta(days=1))]
+        loader.incremental_load(ORDERS, spark.createDataFrame(rows, ORDERS.schema))
+    else:
+        log = spark.createDataFrame([change(30, 4, 1, "newest", "4.00")], ORDERS.changelog_schema)
+        loader.cdc_load(ORDERS, log, pos(30))
+    arrive(change(10, 4, 1, "late", "9.00"))
+    assert as_dict(wh.control.target(ORDERS))[1][0] == status
+
+
+def test_life_cycle_ends_equal_to_the_source(spark):
+    wh, loader = setup(spark, [])
+    later = D0 + dt.timedelta(days=1)
+    copied = spark.createDataFrame([order(1, "a", "1.00"), order(2, "b", "1.00"), order(3, "c", "1.00")], ORDERS.schema)
+    # Order 1 moved on, 2 was deleted, 3 changed without a new stamp, 4 is new.
+    now = [order(1, "a2", "1.00", later), order(3, "c2", "1.00"), order(4, "d", "1.00", later)]
+    changes = [change(6, 4, 1, "a2", "1.00"), change(7, 1, 2, "b", "1.00"), change(8, 4, 3, "c2", "1.00"), change(9, 2, 4, "d", "1.00")]
+    changes[0] = (*changes[0][:-1], later)
+    log = spark.createDataFrame(changes, ORDERS.changelog_schema)
+    found = run_life_cycle(loader, ORDERS, copied, format_lsn(pos(5)), spark.createDataFrame(now, ORDERS.schema), log, pos(9))
+    counts = {(r["stage"], r["label"]): r["keys"] for r in found.collect()}
+    assert {label: n for (stage, label), n in counts.items() if stage == "full_load" and n} == {"different": 2, "extra": 1, "missing": 1}
+    assert {label: n for (stage, label), n in counts.items() if stage == "watermark_load" and n} == {"equal": 2, "different": 1, "extra": 1}
+    assert {label: n for (stage, label), n in counts.items() if stage == "cdc_load" and n} == {"equal": 3}
+    row = wh.control.row("Orders")
+    assert row["LastWatermark"] == later and row["LastProcessedLSN"] == format_lsn(pos(9))

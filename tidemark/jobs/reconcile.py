@@ -10,7 +10,7 @@ from tidemark.jobs.context import JobContext
 from tidemark.operators import reconcile as rc
 from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
 from tidemark.functions.stamps import stamp_lit
-from tidemark.spec import CUSTOMERS, ORDERS
+from tidemark.spec import CUSTOMERS, ORDERS, PRODUCTS
 
 #: Share of keys drawn by the sampled comparison.
 SAMPLE_FRACTION = 0.05
@@ -28,6 +28,13 @@ def reconcile_customers(spark: SparkSession, folder: str) -> DataFrame:
     return rc.reconcile(t.extract(CUSTOMERS), t.replica(CUSTOMERS), CUSTOMERS.keys)
 
 
+def reconcile_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the products watermark load, then label every ProductID of the extract or the target it wrote."""
+    ctx = JobContext.writing(spark, folder, "reconcile_products")
+    ctx.loader.incremental_load(PRODUCTS, ctx.tables.extract(PRODUCTS))
+    return rc.reconcile(ctx.tables.extract(PRODUCTS), ctx.target(PRODUCTS), PRODUCTS.keys)
+
+
 def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Keys per label for each extract against its replica, zero counts included."""
     t = JobContext.reading(spark, folder).tables

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.context import JobContext
 from tidemark.sources.tables import CHANGE_LOGS
-from tidemark.spec import CUSTOMERS, ORDERS
+from tidemark.spec import CUSTOMERS, ORDERS, TableSpec
 from tidemark.streaming.cdc_stream import CdcStream
 from tidemark.streaming.change_counts import ChangeCounts
 
@@ -16,17 +16,26 @@ def _arrivals(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.*"
 
 
-def cdc_load_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep an orders target in step with the order change log read as a stream; returns the target."""
-    ctx = JobContext.writing(spark, folder, "cdc_load_stream")
+def _streamed(spark: SparkSession, folder: str, job: str, spec: TableSpec) -> DataFrame:
+    ctx = JobContext.writing(spark, folder, job)
     CdcStream(
         spark,
         ctx.warehouse,
-        ORDERS,
-        source=_arrivals(folder, CHANGE_LOGS[ORDERS.name]),
-        checkpoint_location=f"{ctx.warehouse.root}/_stream/{ORDERS.name}/checkpoint",
+        spec,
+        source=_arrivals(folder, CHANGE_LOGS[spec.name]),
+        checkpoint_location=f"{ctx.warehouse.root}/_stream/{spec.name}/checkpoint",
     ).run()
-    return ctx.target(ORDERS)
+    return ctx.target(spec)
+
+
+def cdc_load_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep an orders target in step with the order change log read as a stream; returns the target."""
+    return _streamed(spark, folder, "cdc_load_stream", ORDERS)
+
+
+def cdc_load_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a customers target in step with the customer change log read as a stream; returns the target."""
+    return _streamed(spark, folder, "cdc_load_customers_stream", CUSTOMERS)
 
 
 def change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -370,9 +370,10 @@ class Loader:
         A table whose key is NULL or held by several rows (exact repeats included) is
         not written.  Each copy is one scan-and-write job with no shuffle; the key check
         before it is a grouped count over the key column only.  An existing target is
-        an error unless ``overwrite`` is set, in which case the new copy is written to a
-        new folder beside it (nothing is deleted) and its path is reported.  Up to ``parallel`` tables are copied at
-        once as concurrent Spark jobs.  Returns one summary row per table.
+        an error unless ``overwrite`` is set.  The new copy is then written to a new folder
+        beside it (nothing is deleted) and becomes the table's target, as :meth:`adopt` does.
+        Up to ``parallel`` tables are copied at once as concurrent Spark jobs.  Returns one
+        summary row per table.
         """
         inside_new_warehouse = self.warehouse.fresh and target_root.startswith(self.warehouse.root + "/")
         if not overwrite and not inside_new_warehouse:
@@ -381,7 +382,23 @@ class Loader:
                 if path_exists(self.spark, path):
                     raise FileExistsError(f"target {path} exists; pass overwrite=True to replace it")
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
-            return list(pool.map(lambda spec: self._copy_table(sources[spec.name], spec, target_root, overwrite), specs))
+            rows = list(pool.map(lambda spec: self._copy_table(sources[spec.name], spec, target_root, overwrite), specs))
+        for spec, row in zip(specs, rows):
+            if overwrite and row["TargetPath"]:
+                self.adopt(spec, row["TargetPath"])
+        return rows
+
+    def adopt(self, spec: TableSpec, path: str, position: str | None = None) -> int:
+        """Make a full copy the table's target, and seed its watermark with the copy's newest stamp.
+
+        ``position`` is the log position up to which the copy holds every change; without it
+        the stored one stays.  Batches pending on the old target are not applied to the copy.
+        """
+        watermark = high_watermark_value(self.spark.read.parquet(path), spec.modified_col)
+        origin = position if self.control.row(spec.name)["StateOrigin"] else None
+        return self.control.update(
+            spec.name, self.now, watermark=watermark, lsn=position, target_path=path, state_origin=origin
+        )
 
     def _copy_table(self, source: DataFrame, spec: TableSpec, target_root: str, overwrite: bool) -> dict:
         keys = list(spec.keys)
