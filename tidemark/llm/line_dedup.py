@@ -2,7 +2,8 @@
 
 Menus, notices and footers stand on a large share of a site's pages; sentences do not.
 Each line's share is the number of the site's pages that hold it over the number of all
-its pages.  Lines above ``max_share`` are removed wherever the site has them.
+its pages.  Lines above ``max_share`` are removed wherever the site has them.  Copies of a
+page count as one page, or else the lines of a page that was copied often would all go.
 
 Only hashes of lines are counted.  A site has few lines above the share: at most the mean
 number of lines on its pages over ``max_share``.  So the list that returns to the pages is
@@ -14,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.copies import copy_weights
 from tidemark.llm.shared import settle
 
 #: A line on a larger share of a site's pages than this is boilerplate.
@@ -36,14 +38,27 @@ def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int =
     ``pages`` has ``site`` and ``text``.  A line repeated within one page counts once, and
     blanks around a line do not matter.  Blank lines never count.
     """
-    written = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
+    named = pages.select("site", F.xxhash64("site", "text").alias("page"), "text")
+    weights = settle(copy_weights(named.select(F.col("site").alias("part"), F.col("page").alias("name"), "text")), "copies")
+    weights = weights.withColumnRenamed("name", "page")
+    weight = F.sum(F.coalesce("weight", F.lit(1.0)))
     lines = (
-        pages.select("site", F.explode(F.array_distinct(F.transform(written, _line_hash))).alias("line"))
+        named.select("site", "page", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), F.trim))).alias("line"))
+        .where("line != ''")
+        .select("site", "page", _line_hash(F.col("line")).alias("line"))
+        .distinct()
+        .join(weights, "page", "left")
         .groupBy("site", "line")
-        .agg(F.count("*").alias("holding"))
+        .agg(weight.alias("holding"))
         .where(F.col("holding") >= min_pages)
     )
-    totals = pages.groupBy(F.col("site").alias("whole_site")).agg(F.count("*").alias("pages"))
+    totals = (
+        named.select(F.col("site").alias("whole_site"), "page")
+        .distinct()
+        .join(weights, "page", "left")
+        .groupBy("whole_site")
+        .agg(weight.alias("pages"))
+    )
     return (
         lines.join(totals, F.col("site").eqNullSafe(F.col("whole_site")))
         .where(F.col("holding") > F.col("pages") * max_share)
@@ -61,8 +76,7 @@ def drop_boilerplate(
     ``text`` (what is left), ``n_lines`` and ``n_dropped``.
 
     Every row stays.  A NULL text stays NULL with no lines; a text made of boilerplate
-    alone becomes empty.  Rows with a NULL site form one site.  Equal rows count as pages
-    of their own.
+    alone becomes empty.  Rows with a NULL site form one site.
     """
     rows = docs.select(F.struct("*").alias("doc"))
     pages = rows.select(F.col(f"doc.{site}").alias("site"), F.col("doc.text").alias("text"))
