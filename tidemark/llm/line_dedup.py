@@ -1,13 +1,13 @@
 """Drop the lines that a site repeats on many of its pages.
 
-Menus, notices and footers stand on a large share of a site's pages; sentences do not.
-Each line's share is the number of the site's pages that hold it over the number of all
-its pages.  Lines above ``max_share`` are removed wherever the site has them.  Copies of a
-page count as one page, or else the lines of a page that was copied often would all go.
-
-Only hashes of lines are counted.  A site has few lines above the share: at most the mean
-number of lines on its pages over ``max_share``.  So the list that returns to the pages is
-one short array per site.
+Menus, notices and footers stand on many of a site's pages; sentences do not.  Each line's
+share is the number of the site's pages that hold it over the number of all its pages.
+Different pages may share a short line by chance, but hardly a long one, so the share that
+a line may have is ``max_share`` for the shortest lines and falls with length.  Lines above
+it are removed wherever the site has them.  Copies of a page count as one page, or else the
+lines of a page that was copied often would all go.
+
+Only hashes of lines are counted.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.copies import copy_weights
 from tidemark.llm.shared import settle
 
-#: A line on a larger share of a site's pages than this is boilerplate.
-MAX_SHARE = 0.05
+#: A line on a larger share of a site's pages is boilerplate.  This is the bound for the shortest lines.
+MAX_SHARE = 0.02
+#: The bound halves with every so many characters, as different pages hardly share long lines by chance.
+HALVING = 5
 #: A line on fewer pages than this stays: on a small site a few copies of a page are no boilerplate.
 MIN_PAGES = 5
 
@@ -45,10 +47,10 @@ def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int =
     lines = (
         named.select("site", "page", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), F.trim))).alias("line"))
         .where("line != ''")
-        .select("site", "page", _line_hash(F.col("line")).alias("line"))
+        .select("site", "page", _line_hash(F.col("line")).alias("line"), F.length("line").alias("length"))
         .distinct()
         .join(weights, "page", "left")
-        .groupBy("site", "line")
+        .groupBy("site", "line", "length")
         .agg(weight.alias("holding"))
         .where(F.col("holding") >= min_pages)
     )
@@ -61,7 +63,7 @@ def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int =
     )
     return (
         lines.join(totals, F.col("site").eqNullSafe(F.col("whole_site")))
-        .where(F.col("holding") > F.col("pages") * max_share)
+        .where(F.col("holding") > F.col("pages") * max_share * F.pow(F.lit(0.5), F.col("length") / HALVING))
         .groupBy("site")
         .agg(F.collect_list("line").alias("dropped"))
     )
