@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.shared import settle
 
@@ -152,14 +153,13 @@ def _disclosing(near: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(with_word, "word").join(with_entity, "entity").where(disclosure >= THRESHOLD).select("entity", "word")
 
 
-def find(docs: DataFrame) -> DataFrame:
-    """Personal data in every text: ``doc_id`` and ``spans`` (array of kind, start, end), a row per input row.
+def _row_name() -> Column:
+    return F.xxhash64("doc_id", "text")
 
-    Spans come in order of their start; those of kind ``term`` are disclosing words.  NULL and
-    empty texts have none.  Equal rows get equal spans, and rows that lack an id or share one
-    are told apart by their text.
-    """
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row"), "text")
+
+def _marked(docs: DataFrame) -> DataFrame:
+    """What :func:`find` returns, with the name of each row."""
+    rows = docs.select("doc_id", _row_name().alias("row"), "text")
     kind = docs.schema["doc_id"].dataType.simpleString()
     placed = "array<struct<start:int,place:int,end:int>>"
     near = "array<struct<entity:string,word:string,surroundings:string,start:int,end:int>>"
@@ -177,7 +177,46 @@ def find(docs: DataFrame) -> DataFrame:
     names = F.array(*map(F.lit, KINDS))
     return found.join(settle(terms, "terms"), "row", "left").select(
         "doc_id",
+        "row",
         F.transform(
             every, lambda s: F.struct(F.get(names, s["place"]).alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
         ).alias("spans"),
     )
+
+
+def find(docs: DataFrame) -> DataFrame:
+    """Personal data in every text: ``doc_id`` and ``spans`` (array of kind, start, end), a row per input row.
+
+    Spans come in order of their start; those of kind ``term`` are disclosing words.  NULL and
+    empty texts have none.  Equal rows get equal spans, and rows that lack an id or share one
+    are told apart by their text.
+    """
+    return _marked(docs).select("doc_id", "spans")
+
+
+def replaced(text: str, spans: list[dict]) -> str:
+    """The text with each span replaced by its kind in brackets; spans that overlap become one, of the first's kind."""
+    out, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            out += [text[at : span["start"]], f"[{span['kind']}]"]
+        at = max(at, span["end"])
+    return "".join([*out, text[at:]])
+
+
+def _replaced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = batch.column("doc").field("text").to_pylist()
+        texts = [t and replaced(t, spans or []) for t, spans in zip(texts, batch.column("spans").to_pylist())]
+        yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(texts, pa.string())], ["doc", "text"])
+
+
+def sanitise(docs: DataFrame) -> DataFrame:
+    """Replace all that :func:`find` marks, personal data and disclosing words, by its kind, as in ``[email]``.
+
+    Returns ``doc`` (the whole input row as a struct, so that no column name clashes) and
+    ``text`` (the whole text after replacement).  Every row stays; a NULL text stays NULL.
+    """
+    spans = settle(_marked(docs).where(F.size("spans") > 0).groupBy("row").agg(F.first("spans").alias("spans")), "spans")
+    rows = docs.select(F.struct("*").alias("doc"), _row_name().alias("row")).join(spans, "row", "left").select("doc", "spans")
+    return rows.mapInArrow(_replaced, T.StructType([rows.schema["doc"]]).add("text", "string"))
