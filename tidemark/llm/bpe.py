@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.shared import slices
+
 #: The byte-level pattern: English endings; letters, digits or other signs with one space before them; white space.
 #: White space is Unicode's property: Python's own ``\s`` also has four control characters.
 PATTERN = (
@@ -165,7 +167,7 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             ids = [np.array(vocab.encode(t.as_py() or ""), np.int32) for t in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
             values = pa.array(np.concatenate([*ids, np.zeros(0, np.int32)]))
@@ -184,7 +186,7 @@ def decode(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = _vocabulary(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             # Row by row: as Python numbers, the ids of a whole batch would take ten times their size.
             texts = [vocab.decode(ids.values.to_numpy().tolist() if ids.is_valid else []) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, "text"])

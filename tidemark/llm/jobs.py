@@ -7,7 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, disclosure, line_dedup, mixing, near_dup, repetition, sharding, toxicity, url_filter, vector_search
+from tidemark.llm import (
+    bpe,
+    disclosure,
+    filter_audit,
+    line_dedup,
+    mixing,
+    multi_index,
+    near_dup,
+    repetition,
+    resampling,
+    sharding,
+    toxicity,
+    url_filter,
+    vector_search,
+)
+from tidemark.llm.shared import settle
 
 
 #: Addresses that are always taken or left out; others are judged by what these teach.
@@ -86,10 +101,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
-    """The five highest inner products for every fiftieth vector among all others, in steps of 1/256 per component."""
-    weights = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
-    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < 2.0**12, F.lit(False)))
-    vectors = _table(spark, folder, "embeddings").where(sound).select("vec_id", weights.cast("array<int>").alias("vector"))
+    """The five highest inner products for every fiftieth vector among all others, in steps of 1/256 per component.
+
+    Components beyond a million count as a million, so that scores fit a long.
+    """
+
+    def steps(x: Column) -> Column:
+        return F.floor(256 * F.greatest(F.lit(-1e6), F.least(F.lit(1e6), x.cast("double"))))
+
+    sound = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))  # NaN is above infinity
+    vectors = _table(spark, folder, "embeddings").where(sound).select("vec_id", F.transform("embedding", steps).alias("vector"))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
 
 
@@ -120,3 +141,39 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the rules on length and repetition, with what they measure."""
     return repetition.repetition(_table(spark, folder, "documents").select("doc_id", "text")).select("doc.doc_id", *repetition.COLUMNS)
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the rank of those drawn by it."""
+    scores = resampling.importance(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return resampling.draw(scores).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def nearest_by_cosine(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest others by cosine for every fiftieth vector."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return multi_index.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), 5)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove per language, in every order of applying them.
+
+    A: short texts; B: repeated words; C: many capitals; D: signs of markup and code;
+    E: texts that a smaller id has already.
+    """
+    text = F.coalesce("text", F.lit(""))
+    words = F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), "")
+    docs = _table(spark, folder, "documents").select("doc_id", F.col("lang").alias("part"), text.alias("text"))
+    judged = docs.withColumn("words", words).select(
+        "doc_id",
+        "part",
+        (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * F.length(F.regexp_replace("text", "[^A-Z]+", "")) > 3 * F.length("text")).alias("C"),
+        F.col("text").rlike("[#$%&*|]").alias("D"),
+        F.unhex(F.sha2(F.col("text").cast("binary"), 256)).alias("digest"),
+    )
+    labels = _table(spark, folder, "labels").groupBy("doc_id")
+    labels = labels.agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    marked = filter_audit.mark_repeats(settle(judged, "filters"), "digest", "E").join(labels, "doc_id", "left")
+    return filter_audit.audit(marked, "ABCDE", {"good": "good_lost", "toxic": "toxic_lost"})

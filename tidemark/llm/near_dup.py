@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import components
-from tidemark.llm.shared import settle
+from tidemark.llm.shared import settle, slices
 
 SHINGLE_WORDS = 5
 #: Sets are linked if 100 * intersection >= SIMILAR * union.
@@ -42,7 +42,7 @@ PLAUSIBLE = 0.6
 #: Sets, and shingles in them, that one half of a block holds on average.
 BLOCK_SETS, BLOCK_SHINGLES = 512, 1_000_000
 #: Rows of sketches, and shingles, that one Python group handles on average.
-GROUP_ROWS, GROUP_SHINGLES = 4_000, 2_000_000
+GROUP_ROWS, GROUP_SHINGLES = 2_000, 1_000_000
 #: Up to this many ids (8 bytes each) are sent to all executors instead of shuffling texts to them.
 BROADCAST_IDS = 2_000_000
 
@@ -172,7 +172,7 @@ def _verified_links(group: pd.DataFrame) -> pd.DataFrame:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sizes, names, registers = [], [], []
         for text in batch.column(1).to_pylist():
             found = shingles(text)
@@ -184,7 +184,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingles(text).tobytes() for text in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 

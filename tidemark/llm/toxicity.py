@@ -24,12 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.llm.shared import settle
+from tidemark.llm.shared import settle, slices
 
 #: Labelled documents of either class that a model is fitted on.
 MAX_DOCS = 4_000
-#: Stretches of words that a document gives to the fitting of the tagger.
-MAX_STRETCHES = 8
 #: Words in a chain; longer texts are tagged in stretches of this length.
 STRETCH = 64
 #: Documents of the sample that must hold a feature before it gets a weight.
@@ -196,7 +194,7 @@ def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, share: float) -> np.ndar
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Model:
-    """Fit a model on up to ``max_docs`` documents of either class.
+    """Fit a model on the whole texts of up to ``max_docs`` documents of either class.
 
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
     The sample is chosen by a hash of the id.  Labels that are NULL or belong to no document
@@ -216,9 +214,8 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Model:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 words = text.split()
                 starts = range(0, len(words), STRETCH)
-                picked = starts[:: -(-len(starts) // MAX_STRETCHES) or 1]
-                ids += [doc_id] * len(picked)
-                out += [words[i : i + STRETCH] for i in picked]
+                ids += [doc_id] * len(starts)
+                out += [words[i : i + STRETCH] for i in starts]
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(out, pa.list_(pa.string()))], ["doc_id", "words"])
 
     rows = sample.mapInArrow(stretches, "doc_id long, words array<string>").join(F.broadcast(chosen), "doc_id").toArrow()
@@ -236,7 +233,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_DOCS) -> Model:
 
     def weighed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Weights(model)
-        for batch in batches:
+        for batch in slices(batches):
             found = [_evidence(t) for t in _tagged(batch.column("text").to_pylist(), model, words)]
             yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.array(found, pa.list_(pa.float64()))], ["toxic", "evidence"])
 
@@ -258,7 +255,7 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _Weights(shared.value)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(0).field("text").to_pylist()
             toxic = _tagged(texts, shared.value, words)
             evidence = np.array([_evidence(t) for t in toxic]).reshape(-1, 3) @ shared.value.curve

@@ -42,7 +42,7 @@ def search(queries: np.ndarray, own: np.ndarray, x: np.ndarray, ids: np.ndarray,
     found = []
     for query, me, bound in zip(queries, own, bounds):
         by_bound = np.argsort(-bound, kind="stable")
-        best_ids, best = np.zeros(0, np.int64), np.zeros(0)
+        best_ids, best = np.zeros(0, np.int64), np.zeros(0, x.dtype)
         at, step = 0, 1
         while at < len(by_bound) and (len(best) < k or bound[by_bound[at]] >= best[-1]):
             rows = np.concatenate([blocks[b] for b in by_bound[at : at + step]])
@@ -61,9 +61,8 @@ def search(queries: np.ndarray, own: np.ndarray, x: np.ndarray, ids: np.ndarray,
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank`` (from 1), ``vec_id``, ``score``.
 
-    Both tables have ``vec_id`` (long) and ``vector`` (array of int).  A query never finds its
-    own id.  Whole weights up to 2**20 in size and up to 4,096 dimensions keep every score
-    exact.  Of vectors of unequal length, the shorter counts as ending in zeros.  Rows whose
+    Both tables have ``vec_id`` (long) and ``vector`` (array of whole numbers).  A query never finds its
+    own id.  Scores are exact as long as they fit a long.  Of vectors of unequal length, the shorter counts as ending in zeros.  Rows whose
     id or vector is NULL take no part; if rows share an id, the smallest vector stands for it.
     """
 
@@ -84,10 +83,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
         if not len(shelf) or not len(pack):
             return empty
         width = max(map(len, [*shelf["vector"], *pack["vector"]]))
-        x, q = np.zeros((len(shelf), width)), np.zeros((len(pack), width))
+        x, q = np.zeros((len(shelf), width), np.int64), np.zeros((len(pack), width), np.int64)
         for to, rows in ((x, shelf["vector"]), (q, pack["vector"])):
             for i, v in enumerate(rows):
                 to[i, : len(v)] = v
+        if width * float(np.abs(x).max(initial=0)) * float(np.abs(q).max(initial=0)) < 2**53:
+            x, q = x.astype(np.float64), q.astype(np.float64)  # faster, and still exact
         own = pack["vec_id"].to_numpy()
         found = search(q, own, x, shelf["vec_id"].to_numpy(), k)
         ids, scores = (np.concatenate([f[i] for f in found]) for i in (0, 1))
