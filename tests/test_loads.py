@@ -180,21 +180,21 @@ def test_full_load_refuses_bad_keys_and_existing_targets(spark):
 
 
 def test_insert_update_delete_scenarios_on_customers(spark):
-    """Update key 1's city; insert key 900001; delete it; all in one window the net is one U."""
+    """Update a city, insert a row and delete it: in one window the net is one U."""
     from tidemark.operators import dml
     from tidemark.operators.changes import net_changes
 
     # Made-up customers for the test.
     base = spark.createDataFrame(
-        [(1, "Ann", "a@example.com", "Pune", "MH", D0), (2, "Bo", None, "Delhi", "DL", D0)], CUSTOMERS.schema
+        [(1, "Ann", "a@example.com", "Northam", "NM", D0), (2, "Bo", None, "Fenwick", "FW", D0)], CUSTOMERS.schema
     )
     t1, t2, t3 = (D0 + dt.timedelta(days=d) for d in (1, 2, 3))
-    updated = dml.update_rows(base, F.col("CustomerID") == 1, {"City": "Hyderabad"}, CUSTOMERS, t1)
-    new = spark.createDataFrame([(900001, "Test Insert Customer", "test.insert@example.com", "Chennai", "Tamil Nadu")],  # made up
+    updated = dml.update_rows(base, F.col("CustomerID") == 1, {"City": "Lakeside"}, CUSTOMERS, t1)
+    new = spark.createDataFrame([(77, "Cleo", "cleo@example.com", "Marsh End", "ME")],  # made up
                                 "CustomerID bigint, CustomerName string, Email string, City string, State string")
     inserted = dml.insert_rows(updated, new, CUSTOMERS, t2)
-    deleted = dml.delete_rows(inserted, F.col("CustomerID") == 900001)
-    assert {r["CustomerID"]: r["City"] for r in deleted.collect()} == {1: "Hyderabad", 2: "Delhi"}
+    deleted = dml.delete_rows(inserted, F.col("CustomerID") == 77)
+    assert {r["CustomerID"]: r["City"] for r in deleted.collect()} == {1: "Lakeside", 2: "Fenwick"}
     assert [r["ModifiedDate"] for r in updated.where("CustomerID = 1").collect()] == [t1]
 
     from tidemark.operators.changes import capture_changes

@@ -86,16 +86,3 @@ def test_key_guard(spark):
     for bad in ([(1,), (1,)], [(None,), (2,)]):
         with pytest.raises(KeyViolation):
             require_unique_keys(spark.createDataFrame(bad, "id bigint"), ["id"])
-
-
-@pytest.mark.parametrize("mode", [STRICT, CONVERGE])
-def test_counted_merge_matches_plain_merge_and_outcomes(frames, mode):
-    from tidemark.operators.merge import merge_cdc_counted
-
-    target, staged = frames
-    merged, outcome = merge_cdc_counted(target, staged, ["id"], mode=mode)
-    assert as_dict(merged) == as_dict(merge_cdc(target, staged, ["id"], mode=mode))
-    counts = outcome()
-    expected = merge_outcomes(target, staged, ["id"], mode)
-    assert (counts["inserted"], counts["updated"], counts["deleted"]) == (
-        expected["inserted"], expected["updated"], expected["deleted"])

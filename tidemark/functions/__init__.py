@@ -1,7 +1,7 @@
-"""Scalar helpers: log positions, stamps and row comparisons."""
+"""Scalar helpers: log positions, stamps and whole tables."""
 
 from tidemark.functions.lsn import format_lsn, lsn_from_text, lsn_lit, lsn_text, parse_lsn
-from tidemark.functions.rows import conform_schema, empty_frame, same_values, union_all
+from tidemark.functions.rows import union_all
 from tidemark.functions.stamps import (
     EMPTY_TABLE_WATERMARK,
     WATERMARK_FORMAT,
@@ -16,15 +16,12 @@ from tidemark.functions.stamps import (
 __all__ = [
     "EMPTY_TABLE_WATERMARK",
     "WATERMARK_FORMAT",
-    "conform_schema",
-    "empty_frame",
     "format_lsn",
     "lsn_from_text",
     "lsn_lit",
     "lsn_text",
     "parse_lsn",
     "parse_watermark",
-    "same_values",
     "seconds_between",
     "stamp_lit",
     "truncate_to_millis",

@@ -1,36 +1,11 @@
-"""Row-level expressions shared by the operators."""
+"""Helpers for whole DataFrames."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-
-def same_values(left: str, right: str, columns: Iterable[str]) -> Column:
-    """True when every column is equal on both sides, NULL equal to NULL.
-
-    ``left`` and ``right`` are DataFrame aliases.  Text compares exactly; decimals and
-    stamps compare by value.
-    """
-    terms = [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns]
-    return reduce(lambda a, b: a & b, terms, F.lit(True))
-
-
-def conform_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to its types.
-
-    Stamps are cut to milliseconds only when asked for by the caller; here a cast keeps
-    the stored precision, so conformed data compares equal to its source.
-    """
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def empty_frame(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
+from pyspark.sql import DataFrame
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.context import JobContext
-from tidemark.sources.landing import load_summary, parse_landing, reject_report, rejected_lines
+from tidemark.plans.admission import admit, loaded_lines
+from tidemark.sources.landing import file_summary, judged_lines, parse_kind, reject_report, rejects
 from tidemark.spec import ALL_TABLES
 
 
@@ -19,16 +20,34 @@ def csv_bulk_load(spark: SparkSession, folder: str) -> DataFrame:
     reason, from which they can be repaired and dropped again.
     """
     ctx = JobContext.writing(spark, folder, "csv_bulk_load")
-    lines = ctx.tables.landing_lines()
     root = f"{ctx.warehouse.root}/landing"
-    tables = {name: kind.loaded for name, kind in parse_landing(lines, ALL_TABLES).items()}
-    tables["_quarantine"] = rejected_lines(lines, ALL_TABLES)
+    judged = ctx.warehouse.write(judged_lines(ctx.tables.landing_lines()), f"{root}/_lines")
+    tables = {spec.name: parse_kind(judged, spec).loaded for spec in ALL_TABLES}
+    tables["_quarantine"] = rejects(judged)
     # The tables are independent: write them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(lambda item: ctx.warehouse.write(item[1], f"{root}/{item[0]}"), tables.items()))
-    return load_summary(lines, ALL_TABLES)
+    return file_summary(judged)
 
 
 def csv_reject_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per rejected CSV line with the first rule it breaks."""
     return reject_report(JobContext.reading(spark, folder).tables.landing_lines(), ALL_TABLES)
+
+
+def admit_landed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Add landed rows to the source tables where their rules allow it; returns the lines refused.
+
+    Every source table is written anew with its admitted rows.  Refused lines go to a
+    quarantine table with their text and reason.
+    """
+    ctx = JobContext.writing(spark, folder, "admit_landed_rows")
+    root = ctx.warehouse.root
+    sources = {s.name: ctx.tables.extract(s) for s in ALL_TABLES}
+    judged = ctx.warehouse.write(judged_lines(ctx.tables.landing_lines()), f"{root}/landing/_lines")
+    result = admit(loaded_lines(judged), sources, ALL_TABLES)
+    tables = {f"source/{s.name}": sources[s.name].select(*s.columns).unionByName(result.admitted[s.name]) for s in ALL_TABLES}
+    tables["_quarantine"] = result.refused
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(lambda item: ctx.warehouse.write(item[1], f"{root}/{item[0]}"), tables.items()))
+    return spark.read.parquet(f"{root}/_quarantine").select("file_name", "line_no", "reason")

@@ -89,6 +89,20 @@ def decode_operation(log: DataFrame, lo=None, hi=None) -> DataFrame:
     )
 
 
+def net_tag(first: Column, last: Column, keep_cancelled: bool = False) -> Column:
+    """The net operation of a key from the codes of its first and last change; see :func:`net_changes`."""
+    began_absent = first == OP_INSERT
+    began_present = first.isin(OP_DELETE, OP_UPDATE_AFTER)
+    ends_present = last.isin(OP_INSERT, OP_UPDATE_AFTER)
+    ends_absent = last == OP_DELETE
+    tag = (
+        F.when(began_absent & ends_present, "I")
+        .when(began_present & ends_present, "U")
+        .when(began_present & ends_absent, "D")
+    )
+    return tag.when(began_absent & ends_absent, "D") if keep_cancelled else tag
+
+
 def net_changes(
     log: DataFrame,
     keys: Sequence[str],
@@ -127,19 +141,7 @@ def net_changes(
         F.min_by("op", position).alias("_first_op"),
         F.max_by(last_image, position).alias("_last"),
     )
-    first = F.col("_first_op")
-    last = F.col("_last._last_op")
-    began_absent = first == OP_INSERT
-    began_present = first.isin(OP_DELETE, OP_UPDATE_AFTER)
-    ends_present = last.isin(OP_INSERT, OP_UPDATE_AFTER)
-    ends_absent = last == OP_DELETE
-    tag = (
-        F.when(began_absent & ends_present, "I")
-        .when(began_present & ends_present, "U")
-        .when(began_present & ends_absent, "D")
-    )
-    if keep_cancelled:
-        tag = tag.when(began_absent & ends_absent, "D")
+    tag = net_tag(F.col("_first_op"), F.col("_last._last_op"), keep_cancelled)
     return (
         netted.select(tag.alias(TAG), *keys, *[F.col(f"_last.{c}").alias(c) for c in payload])
         .where(F.col(TAG).isNotNull())

@@ -114,25 +114,6 @@ def replay(
     return kept.select(*cols).unionByName(added.select(*cols))
 
 
-def positions_schema(schema: T.StructType, keys: Sequence[str]) -> T.StructType:
-    """Per key: the log position (lsn, seq, op) of the change that last decided it."""
-    position = T.StructType().add("_lsn", "binary").add("_seq", "long").add("_op", "integer")
-    return T.StructType([*[schema[k] for k in keys], *position.fields])
-
-
-def latest_positions(
-    spark: SparkSession, state_path: str | None, deltas: Sequence[Delta], keys: Sequence[str], schema: T.StructType
-) -> DataFrame:
-    """The greatest position per key over a stored position table and the deltas that carry positions."""
-    paths = ([state_path] if state_path else []) + [d.path for d in deltas if d.mode == CONVERGE]
-    read = spark.read.schema(positions_schema(schema, keys))
-    stored = spark.createDataFrame([], positions_schema(schema, keys))
-    for path in paths:
-        stored = stored.unionByName(read.parquet(path).where(F.col("_lsn").isNotNull()))
-    best = stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_p"))
-    return best.select(*keys, "_p._lsn", "_p._seq", "_p._op")
-
-
 def deltas_from_row(value) -> list[Delta]:
     """Deltas as stored in a checkpoint row (NULL means none)."""
     return [Delta(r["path"], r["mode"], int(r["rows"])) for r in (value or [])]

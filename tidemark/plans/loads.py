@@ -35,7 +35,7 @@ from tidemark.operators.merge import (
 )
 from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
-from tidemark.plans.deltas import UPSERT, Delta, latest_positions, replay
+from tidemark.plans.deltas import UPSERT, Delta, replay
 from tidemark.plans.store import Staged, Warehouse
 from tidemark.spec import TableSpec
 
@@ -56,28 +56,47 @@ class LoadResult:
     outcome: str  # applied, skipped or failed
     position: str | None = None
     watermark: dt.datetime | None = None
-    rows_read: int = 0
+    rows_read: int | None = 0
     rows_staged: int = 0
-    inserted: int = 0
-    updated: int = 0
-    deleted: int = 0
+    #: Merge outcomes; None where they were not counted.
+    inserted: int | None = None
+    updated: int | None = None
+    deleted: int | None = None
     target_path: str | None = None
     run: int | None = None
     error: str | None = None
 
 
-def _records_failure(load: Callable[..., LoadResult]) -> Callable[..., LoadResult]:
+def metrics_row(pipeline: str, result: LoadResult, started: dt.datetime, duration_ms: int) -> dict[str, object]:
+    """A load's result as a row of the metrics table."""
+    return {
+        "PipelineName": pipeline,
+        "TableName": result.table,
+        "RunNumber": result.run,
+        "rows_read": result.rows_read,
+        "rows_staged": result.rows_staged,
+        "rows_inserted": result.inserted,
+        "rows_updated": result.updated,
+        "rows_deleted": result.deleted,
+        "status": {"failed": "FAILED", "skipped": "SKIPPED"}.get(result.outcome, "SUCCESS"),
+        "error": result.error,
+        "started": started,
+        "duration_ms": duration_ms,
+    }
+
+
+def _records_failure(load: Callable) -> Callable:
     """Make a load that raises leave a metrics row with its error."""
 
     @functools.wraps(load)
-    def recorded(self: Loader, spec: TableSpec, *args: object, **kwargs: object) -> LoadResult:
+    def recorded(self: Loader, spec: TableSpec, *args: object, **kwargs: object) -> object:
         started = time.monotonic()
         try:
             return load(self, spec, *args, **kwargs)
         except Exception as exc:
             staged = getattr(exc, "staged_rows", 0)
             error = f"{type(exc).__name__}: {exc}"[:2000]
-            self._record(LoadResult(spec.name, "failed", rows_staged=staged, error=error), started)
+            self._record(LoadResult(spec.name, "failed", rows_read=staged, rows_staged=staged, error=error), started)
             raise
 
     return recorded
@@ -95,8 +114,10 @@ class Loader:
     now: dt.datetime = field(default_factory=utc_now)
     pipeline: str = "tidemark"
     broadcast_max_rows: int = DEFAULT_BROADCAST_ROWS
-    #: Count rows read and merge outcomes and record them per load (a few small extra jobs).
+    #: Record a row of metrics per load.
     metrics: bool = True
+    #: Also count the changes read and the rows that merges insert, update and delete.  This reads the target's keys.
+    outcomes: bool = False
     #: Staged batches a target may carry before a load compacts it into a new base
     #: (see :mod:`tidemark.plans.deltas`); 0 rewrites the target on every load.
     max_deltas: int = 8
@@ -110,26 +131,9 @@ class Loader:
         return self.warehouse.control
 
     def _record(self, result: LoadResult, started: float) -> LoadResult:
-        if not self.metrics:
-            return result
-        self.warehouse.record_metrics(
-            [
-                {
-                    "PipelineName": self.pipeline,
-                    "TableName": result.table,
-                    "RunNumber": result.run,
-                    "rows_read": result.rows_read,
-                    "rows_staged": result.rows_staged,
-                    "rows_inserted": result.inserted,
-                    "rows_updated": result.updated,
-                    "rows_deleted": result.deleted,
-                    "status": "FAILED" if result.outcome == "failed" else "SUCCESS",
-                    "error": result.error,
-                    "started": self.now,
-                    "duration_ms": int((time.monotonic() - started) * 1000),
-                }
-            ]
-        )
+        duration_ms = int((time.monotonic() - started) * 1000)
+        if self.metrics:
+            self.warehouse.record_metrics([metrics_row(self.pipeline, result, self.now, duration_ms)])
         return result
 
     # -- watermark load -------------------------------------------------------------
@@ -150,11 +154,11 @@ class Loader:
         batch = to_staging(watermark_window(source, spec.modified_col, lo, hi), spec)
         staged = self.warehouse.stage(batch, spec.name)
         result = LoadResult(spec.name, "applied", watermark=hi, rows_read=staged.rows, rows_staged=staged.rows)
-        if self.metrics and staged.rows:
+        if self.outcomes and staged.rows:
             guard = upsert_guard(self.control.target(spec), staged.frame, keys, staged.rows, self.broadcast_max_rows)
             if guard["bad"]:
                 self._require_unique(staged, spec)
-            result.inserted, result.updated = guard["inserted"], guard["updated"]
+            result.inserted, result.updated, result.deleted = guard["inserted"], guard["updated"], 0
         else:
             self._require_unique(staged, spec)
         published = publish(self.warehouse, spec, staged, UPSERT, self.max_deltas)
@@ -171,7 +175,8 @@ class Loader:
             raise
 
     def _count_outcomes(self, result: LoadResult, spec: TableSpec, staged: Staged, mode: str) -> None:
-        if not self.metrics or staged.rows == 0:
+        if staged.rows == 0:
+            result.inserted = result.updated = result.deleted = 0
             return
         counts = merge_outcomes(
             self.control.target(spec), staged.frame, spec.keys, mode, staged.rows, self.broadcast_max_rows
@@ -269,8 +274,8 @@ class Loader:
             keep_cancelled = mode == CONVERGE
         net = project_columns(net_changes(log, keys, lo, hi, keep_cancelled=keep_cancelled), row["ColumnList"], spec)
         staged = self.warehouse.stage(to_staging(net, spec), spec.name)
-        result = LoadResult(spec.name, "applied", position=position, rows_staged=staged.rows)
-        if self.metrics:
+        result = LoadResult(spec.name, "applied", position=position, rows_read=None, rows_staged=staged.rows)
+        if self.outcomes:
             window = lsn_window(log, lo, hi).where(F.col("op") != OP_UPDATE_BEFORE)
             # Two independent counts: run them as concurrent Spark jobs.
             with ThreadPoolExecutor(max_workers=2) as pool:
@@ -312,6 +317,7 @@ class Loader:
             position = row["LastProcessedLSN"] if row else None
             return LoadResult(spec.name, "failed", position=position, rows_staged=staged, error=str(exc))
 
+    @_records_failure
     def cdc_catch_up(self, spec: TableSpec, log: DataFrame, hi: bytes, mode: str = STRICT) -> list[LoadResult]:
         """Apply pending changes one calendar day of commits at a time.
 
@@ -347,9 +353,8 @@ class Loader:
             # Other tables' logs may reach further than this one's last day: the last part ends at ``hi``.
             position = format_lsn(hi if d is days[-1] else bytes(d["day_end"]))
             published = publish(self.warehouse, spec, part, mode, self.max_deltas)
-            result = LoadResult(
-                spec.name, "applied", position=position, rows_staged=part.rows, target_path=published.get("target_path")
-            )
+            result = LoadResult(spec.name, "applied", position=position, rows_read=None, rows_staged=part.rows)
+            result.target_path = published.get("target_path")
             origin = position if row["StateOrigin"] else None
             result.run = self.control.update(spec.name, self.now, lsn=position, state_origin=origin, **published)
             results.append(self._record(result, started))
@@ -373,7 +378,7 @@ class Loader:
         an error unless ``overwrite`` is set.  The new copy is then written to a new folder
         beside it (nothing is deleted) and becomes the table's target, as :meth:`adopt` does.
         Up to ``parallel`` tables are copied at once as concurrent Spark jobs.  Returns one
-        summary row per table.
+        summary row per table, and records one in the metrics.
         """
         inside_new_warehouse = self.warehouse.fresh and target_root.startswith(self.warehouse.root + "/")
         if not overwrite and not inside_new_warehouse:
@@ -382,7 +387,7 @@ class Loader:
                 if path_exists(self.spark, path):
                     raise FileExistsError(f"target {path} exists; pass overwrite=True to replace it")
         with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
-            rows = list(pool.map(lambda spec: self._copy_table(sources[spec.name], spec, target_root, overwrite), specs))
+            rows = list(pool.map(lambda spec: self._copy_table(spec, sources[spec.name], target_root, overwrite), specs))
         for spec, row in zip(specs, rows):
             if overwrite and row["TargetPath"]:
                 self.adopt(spec, row["TargetPath"])
@@ -400,7 +405,9 @@ class Loader:
             spec.name, self.now, watermark=watermark, lsn=position, target_path=path, state_origin=origin
         )
 
-    def _copy_table(self, source: DataFrame, spec: TableSpec, target_root: str, overwrite: bool) -> dict:
+    @_records_failure
+    def _copy_table(self, spec: TableSpec, source: DataFrame, target_root: str, overwrite: bool) -> dict:
+        started = time.monotonic()
         keys = list(spec.keys)
         null_key = F.lit(False)
         for k in keys:
@@ -415,7 +422,10 @@ class Loader:
             .first()
         )
         rows_read, bad = int(stats["rows"]), int(stats["bad"])
+        result = LoadResult(spec.name, "applied", rows_read=rows_read)
         if bad:
+            result.outcome, result.error = "failed", f"KeyViolation: {bad} NULL or repeated keys"
+            self._record(result, started)
             return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED", "TargetPath": None}
         written = Observation(f"full_load_{spec.name}_{uuid.uuid4().hex[:8]}")
         copy = source.select(*[F.col(c).cast(spec.type_of(c)) for c in spec.columns]).observe(
@@ -426,10 +436,12 @@ class Loader:
             # Replacing: the new copy goes to a folder of its own; the old one is left in place.
             path = f"{target_root}/{spec.name}-{uuid.uuid4().hex[:10]}"
         copy.write.mode("errorifexists").parquet(path)
+        result.inserted = int(written.get["rows"])
+        self._record(result, started)
         return {
             "TableName": spec.name,
             "RowsRead": rows_read,
-            "RowsWritten": int(written.get["rows"]),
+            "RowsWritten": result.inserted,
             "Status": "SUCCESS",
             "TargetPath": path,
         }
@@ -446,35 +458,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return True
 
 
-def publish(
-    warehouse: Warehouse, spec: TableSpec, staged: Staged, mode: str, max_deltas: int, streamed: bool = False
-) -> dict[str, object]:
+def publish(warehouse: Warehouse, spec: TableSpec, staged: Staged, mode: str, max_deltas: int) -> dict[str, object]:
     """Add a staged batch to the target's deltas, compacting once there are more than ``max_deltas``.
 
     Returns what the caller commits together with its checkpoint, as arguments of
-    ``ControlTable.update``; it is empty when nothing changes.  ``streamed`` tells that the
-    batch comes from a stream and carries key positions.
+    ``ControlTable.update``; it is empty when nothing changes.
     """
     if staged.rows == 0:
         return {}
     deltas = warehouse.control.deltas(spec) + [Delta(staged.path, mode, staged.rows)]
-    if len(deltas) <= max_deltas:
-        return {"deltas": deltas}
-    return compacted(warehouse, spec, deltas, streamed)
+    return {"deltas": deltas} if len(deltas) <= max_deltas else compacted(warehouse, spec, deltas)
 
 
-def compacted(warehouse: Warehouse, spec: TableSpec, deltas: list[Delta], streamed: bool = False) -> dict[str, object]:
-    """Write the target with ``deltas`` applied as a new base; returns what to commit, as :func:`publish` does.
-
-    A streamed table's key positions are kept beside the new base, so that a change which
-    arrives late still loses against a newer one that was folded in.
-    """
-    control, spark = warehouse.control, warehouse.spark
+def compacted(warehouse: Warehouse, spec: TableSpec, deltas: list[Delta]) -> dict[str, object]:
+    """Write the target with ``deltas`` applied as a new base; returns what to commit, as :func:`publish` does."""
     path = warehouse.new_target_path(spec.name)
-    warehouse.write(replay(spark, control.base(spec), deltas, spec.keys, spec.schema), path)
-    found: dict[str, object] = {"target_path": path, "deltas": []}
-    row = control.row(spec.name)
-    if streamed or row["StateOrigin"] is not None:
-        found["state_path"] = f"{warehouse.root}/_stream/{spec.name}/positions/{path.rsplit('/', 1)[-1]}"
-        warehouse.write(latest_positions(spark, row["StatePath"], deltas, spec.keys, spec.schema), found["state_path"])
-    return found
+    warehouse.write(replay(warehouse.spark, warehouse.control.base(spec), deltas, spec.keys, spec.schema), path)
+    return {"target_path": path, "deltas": []}

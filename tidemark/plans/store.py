@@ -23,9 +23,9 @@ import datetime as dt
 import re
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,12 +47,11 @@ CONTROL_SCHEMA = T.StructType(
 CONTROL_COLUMNS = [f.name for f in CONTROL_SCHEMA.fields]
 #: Stored snapshot: the checkpoint columns plus where each table's data lives — a base
 #: folder and the staged batches still to be applied over it (see
-#: :mod:`tidemark.plans.deltas`) — and, for streamed tables, the per-key positions.
+#: :mod:`tidemark.plans.deltas`) — and, for streamed tables, the position the stream started after.
 STORED_SCHEMA = T.StructType(
     list(CONTROL_SCHEMA.fields)
     + [
         T.StructField("TargetPath", T.StringType(), True),
-        T.StructField("StatePath", T.StringType(), True),
         T.StructField("StateOrigin", T.StringType(), True),
         T.StructField("Deltas", T.ArrayType(DELTA_TYPE, True), True),
     ]
@@ -104,11 +103,12 @@ def _new_id() -> str:
 
 @dataclass
 class Staged:
-    """A batch written to its staging folder."""
+    """A batch written to its staging folder, with what was observed on the way."""
 
     frame: DataFrame
     rows: int
     path: str
+    seen: Mapping[str, object] = field(default_factory=dict)
 
 
 @dataclass
@@ -144,17 +144,18 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
-    def stage(self, df: DataFrame, table: str) -> Staged:
+    def stage(self, df: DataFrame, table: str, *aggregates: Column) -> Staged:
         """Materialise a batch in a staging folder of its own: the batch, its row count and folder.
 
         The batch is read back from storage, which cuts its lineage: the merge reads it
         several times without recomputing the window, and a lost executor re-reads files
-        rather than replaying the log scan.  The row count rides on the write.
+        rather than replaying the log scan.  The row count and further ``aggregates`` ride on
+        the write.
         """
         counted = Observation(f"staged_{uuid.uuid4().hex[:8]}")
         path = self.new_staging_path(table)
-        staged = self.write(df.observe(counted, F.count(F.lit(1)).alias("rows")), path)
-        return Staged(staged, int(counted.get["rows"]), path)
+        staged = self.write(df.observe(counted, F.count(F.lit(1)).alias("rows"), *aggregates), path)
+        return Staged(staged, int(counted.get["rows"]), path, counted.get)
 
     def record_metrics(self, rows: Sequence[Mapping]) -> None:
         if not rows:
@@ -278,7 +279,6 @@ class ControlTable:
         seed = control.select(
             *CONTROL_COLUMNS,
             path_col.alias("TargetPath"),
-            F.lit(None).cast("string").alias("StatePath"),
             F.lit(None).cast("string").alias("StateOrigin"),
             F.array().cast(T.ArrayType(DELTA_TYPE)).alias("Deltas"),
         )
@@ -298,7 +298,6 @@ class ControlTable:
         lsn: str | None = None,
         status: str = "SUCCESS",
         target_path: str | None = None,
-        state_path: str | None = None,
         deltas: list[Delta] | None = None,
         state_origin: str | None = None,
     ) -> int:
@@ -322,7 +321,6 @@ class ControlTable:
             ("LastRunStatus", status),
             ("LastRunTime", now),
             ("TargetPath", target_path),
-            ("StatePath", state_path),
             ("StateOrigin", state_origin),
         ):
             if value is not None:
@@ -361,7 +359,6 @@ def advance_rows(
     lsn: str | None = None,
     status: str = "SUCCESS",
     target_path: str | None = None,
-    state_path: str | None = None,
     deltas: list[Delta] | None = None,
     state_origin: str | None = None,
 ) -> DataFrame:
@@ -384,8 +381,6 @@ def advance_rows(
     }
     if "TargetPath" in current.columns:
         cols["TargetPath"] = setting("TargetPath", target_path, "string")
-    if "StatePath" in current.columns:
-        cols["StatePath"] = setting("StatePath", state_path, "string")
     if "StateOrigin" in current.columns:
         cols["StateOrigin"] = setting("StateOrigin", state_origin, "string")
     if "Deltas" in current.columns:

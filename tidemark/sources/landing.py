@@ -21,6 +21,8 @@ NULL and text is kept as written.  Range rules are not applied here.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +32,16 @@ from tidemark.spec import ALL_TABLES, TableSpec
 
 #: One field after its comma: a quoted field that ends at a comma or the end, else anything up to a comma.
 #: The possessive parts keep the matcher's stack flat however long a field is.
-FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*)'
 #: A field that is entirely one quoted string.
-QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"$'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 #: File name → kind.
-KIND_PATTERN = r"^(.+)_[0-9]+\.csv$"
+KIND_PATTERN = r"^(.+)_[0-9]+\.csv\z"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 #: Stamp layout yyyy-MM-dd HH:mm:ss.SSS.
-STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 REASONS = ("field_count", "bad_value", "missing_value")
 
@@ -83,25 +85,35 @@ def file_kind(file_name: Column | str = "file_name") -> Column:
     return F.regexp_extract(c, KIND_PATTERN, 1)
 
 
-def prepared_lines(lines: DataFrame) -> DataFrame:
-    """Body lines with their fields and the header's field count.
+def judged_lines(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
+    """Every line with its fields and the first rule it breaks: parsed once, for all that follows.
 
-    Carriage returns are dropped and empty lines skipped.  The header field count comes
-    from line 1 of the same file: one small row per file, joined on the file name.
+    Columns: ``file_name``, ``line_no``, ``line``, ``kind``, ``fields``, ``counts`` (false for
+    headers and empty lines) and ``reason`` (NULL if the line loads).  The header's field
+    count comes from line 1 of the same file: one small row per file, joined on its name.
+    Files of an unknown kind have no column list, so their lines are ``unknown_kind``.
     """
-    text = F.regexp_replace(F.col("line"), "\r$", "")
-    clean = lines.select("file_name", "line_no", "line", text.alias("text")).where(F.col("text") != "")
-    headers = clean.where(F.col("line_no") == 1).select(
-        "file_name", F.size(split_fields(F.col("text"))).alias("header_fields")
+    text = F.regexp_replace("line", r"\r\z", "")
+    split = lines.select("file_name", "line_no", "line", file_kind().alias("kind"), split_fields(text).alias("fields"), (text != "").alias("filled"))
+    headers = split.where("line_no = 1 and filled").select("file_name", F.size("fields").alias("header_fields"))
+    wrong_count = F.coalesce(F.size("fields") != F.col("header_fields"), F.lit(True))
+    bad_value = missing = F.lit(False)
+    for spec in specs:
+        mine = F.col("kind") == spec.csv_kind
+        raw = [F.get("fields", F.lit(i)) for i in range(len(spec.columns))]
+        unparsed = [r.isNotNull() & parse_value(r, f.dataType).isNull() for r, f in zip(raw, spec.schema.fields)]
+        empty = [r.isNull() for r, name in zip(raw, spec.columns) if name in spec.not_null]
+        bad_value = bad_value | (mine & reduce(or_, unparsed))
+        missing = missing | (mine & reduce(or_, empty))
+    reason = (
+        F.when(~F.col("kind").isin(*[s.csv_kind for s in specs]), "unknown_kind")
+        .when(wrong_count, "field_count")
+        .when(bad_value, "bad_value")
+        .when(missing, "missing_value")
     )
-    body = clean.where(F.col("line_no") > 1)
-    return body.join(headers, "file_name", "left").select(
-        "file_name",
-        "line_no",
-        "line",
-        file_kind("file_name").alias("kind"),
-        split_fields(F.col("text")).alias("fields"),
-        "header_fields",
+    counts = F.col("filled") & (F.col("line_no") > 1)
+    return split.join(headers, "file_name", "left").select(
+        "file_name", "line_no", "line", "kind", "fields", counts.alias("counts"), F.when(counts, reason).alias("reason")
     )
 
 
@@ -122,53 +134,35 @@ class ParsedKind:
         return self.rows.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
 
-def parse_kind(prepared: DataFrame, spec: TableSpec) -> ParsedKind:
-    """Typed rows and the first broken rule for the lines of one kind."""
-    mine = prepared.where(F.col("kind") == spec.csv_kind)
-    raw = {f.name: F.get(F.col("fields"), i) for i, f in enumerate(spec.schema.fields)}
-    typed = {f.name: parse_value(raw[f.name], f.dataType) for f in spec.schema.fields}
-    bad_value = F.lit(False)
-    for name in spec.columns:
-        bad_value = bad_value | (raw[name].isNotNull() & typed[name].isNull())
-    missing = F.lit(False)
-    for name in spec.not_null:
-        missing = missing | raw[name].isNull()
-    wrong_count = F.coalesce(F.size("fields") != F.col("header_fields"), F.lit(True))
-    reason = (
-        F.when(wrong_count, "field_count").when(bad_value, "bad_value").when(missing, "missing_value")
-    )
-    rows = mine.select(
-        "file_name",
-        "line_no",
-        "line",
-        *[typed[f.name].cast(f.dataType).alias(f.name) for f in spec.schema.fields],
-        reason.alias("reason"),
-    )
-    return ParsedKind(spec, rows)
+def parse_kind(judged: DataFrame, spec: TableSpec) -> ParsedKind:
+    """The judged lines of one kind as typed rows."""
+    typed = [parse_value(F.get("fields", F.lit(i)), f.dataType).cast(f.dataType).alias(f.name) for i, f in enumerate(spec.schema.fields)]
+    mine = judged.where(F.col("counts") & (F.col("kind") == spec.csv_kind))
+    return ParsedKind(spec, mine.select("file_name", "line_no", "line", *typed, "reason"))
 
 
 def parse_landing(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> dict[str, ParsedKind]:
     """Every known kind's typed rows, by table name."""
-    prepared = prepared_lines(lines)
-    return {spec.name: parse_kind(prepared, spec) for spec in specs}
+    judged = judged_lines(lines, specs)
+    return {spec.name: parse_kind(judged, spec) for spec in specs}
 
 
-def rejected_lines(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
-    """One row per rejected line: ``file_name, line_no, line, reason``.
+def rejects(judged: DataFrame) -> DataFrame:
+    """The lines that do not load: ``file_name, line_no, line, reason``."""
+    return judged.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
 
-    Files of an unknown kind have no column list, so each of their lines is rejected
-    as ``unknown_kind``.
-    """
-    prepared = prepared_lines(lines)
-    parts = [parse_kind(prepared, s).rejected for s in specs]
-    known = [s.csv_kind for s in specs]
-    unknown = prepared.where(~F.col("kind").isin(*known)).select(
-        "file_name", "line_no", "line", F.lit("unknown_kind").alias("reason")
+
+def file_summary(judged: DataFrame) -> DataFrame:
+    """Per file: ``rows_loaded`` and ``rows_rejected``; a header-only file has two zeros."""
+    return judged.groupBy("file_name").agg(
+        F.count_if(F.col("counts") & F.col("reason").isNull()).alias("rows_loaded"),
+        F.count_if(F.col("reason").isNotNull()).alias("rows_rejected"),
     )
-    out = unknown
-    for p in parts:
-        out = out.unionByName(p)
-    return out
+
+
+def rejected_lines(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
+    """:func:`rejects` of raw lines."""
+    return rejects(judged_lines(lines, specs))
 
 
 def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
@@ -177,26 +171,8 @@ def reject_report(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -
 
 
 def load_summary(lines: DataFrame, specs: tuple[TableSpec, ...] = ALL_TABLES) -> DataFrame:
-    """Per file: ``rows_loaded`` and ``rows_rejected`` (empty lines and the header not counted).
-
-    Every file appears, a header-only file with two zeros.
-    """
-    prepared = prepared_lines(lines)
-    known = [s.csv_kind for s in specs]
-    flags = [parse_kind(prepared, s).rows.select("file_name", F.col("reason").isNull().alias("ok")) for s in specs]
-    flags.append(prepared.where(~F.col("kind").isin(*known)).select("file_name", F.lit(False).alias("ok")))
-    out = flags[0]
-    for f in flags[1:]:
-        out = out.unionByName(f)
-    counts = out.groupBy("file_name").agg(
-        F.count_if(F.col("ok")).alias("rows_loaded"), F.count_if(~F.col("ok")).alias("rows_rejected")
-    )
-    files = lines.select("file_name").distinct()
-    return files.join(counts, "file_name", "left").select(
-        "file_name",
-        F.coalesce(F.col("rows_loaded"), F.lit(0)).cast("bigint").alias("rows_loaded"),
-        F.coalesce(F.col("rows_rejected"), F.lit(0)).cast("bigint").alias("rows_rejected"),
-    )
+    """:func:`file_summary` of raw lines."""
+    return file_summary(judged_lines(lines, specs))
 
 
 def csv_bulk_load(spark, path: str, spec: TableSpec) -> ParsedKind:

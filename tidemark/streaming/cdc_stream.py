@@ -1,99 +1,49 @@
 """The change-capture load as a restartable Structured Streaming job.
 
-Change files are read with ``readStream``; each micro-batch goes through
-``foreachBatch`` into a merge that keeps, for every key the stream has touched, the
-position of the change that last decided it (deletes included, as tombstones).  A
-change is applied only when it is later in log order than what its key already
-holds, so the result does not depend on how rows are split into batches, on their
-arrival order, on copies, or on a batch being replayed after a restart.  Each batch
-writes its winning changes, with their positions, as a converging delta of the target
-(see :mod:`tidemark.plans.deltas`) and commits it with the new position as one
-checkpoint snapshot.  A key's stored position is the greatest over the committed
-deltas and a position base written when the target is compacted, read only for the
-batch's keys, so a batch costs in proportion to its changes.  Spark's own checkpoint
-records which files were consumed.
+Change files are read with ``readStream``.  Spark's streaming state holds each key's newest
+change, deletes included, so a change counts only if it is later in log order than all that
+its key has had.  The result therefore does not depend on how rows are split into batches,
+on their arrival order, on copies, or on a batch being replayed after a restart.
+
+Each batch stages the keys whose newest change arrived with it as a converging delta of the
+target (see :mod:`tidemark.plans.deltas`) and commits it with the new position as one
+checkpoint snapshot.  Spark's own checkpoint records which files were consumed.  The state
+grows with the number of keys that change; for large tables, set RocksDB as Spark's state
+store provider.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidemark.functions.lsn import format_lsn, parse_lsn
+from tidemark.functions.lsn import lsn_lit, lsn_text
 from tidemark.functions.stamps import utc_now
-from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER, image_columns
-from tidemark.operators.merge import bounded_broadcast
+from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
 from tidemark.operators.staging import to_staging
-from tidemark.plans.deltas import CONVERGE, positions_schema
-from tidemark.plans.loads import publish
+from tidemark.plans.deltas import CONVERGE
+from tidemark.plans.loads import LoadResult, NullPosition, metrics_row, publish
 from tidemark.plans.store import Warehouse
 from tidemark.spec import TAG, TableSpec
 
-POSITION_COLUMNS = ("_lsn", "_seq", "_op")
-_POSITION_TYPE = T.StructType(
-    [
-        T.StructField("_lsn", T.BinaryType(), True),
-        T.StructField("_seq", T.LongType(), True),
-        T.StructField("_op", T.IntegerType(), True),
-    ]
-)
 
+def newest_changes(stream: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each key's newest change over everything the stream has brought: ``last`` and ``now``.
 
-def latest_per_key(changes: DataFrame, spec: TableSpec, after: bytes | None) -> DataFrame:
-    """Each key's latest applicable change after ``after``: position columns plus image.
-
-    Before-images and unknown codes are ignored; copies collapse because they share the
-    position.  One grouped aggregate, combined map-side.
-    """
-    keys = list(spec.keys)
-    payload = [c for c in image_columns(changes) if c not in keys]
-    rows = changes.where(F.col("op").isin(OP_DELETE, OP_INSERT, OP_UPDATE_AFTER))
-    if after is not None:
-        rows = rows.where(F.col("lsn") > F.lit(bytearray(after)))
-    position = F.struct("lsn", "seq", "op")
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(position.alias("p"), *payload), position).alias("_l"))
-    return latest.select(
-        *keys,
-        F.col("_l.p.lsn").alias("_lsn"),
-        F.col("_l.p.seq").alias("_seq"),
-        F.col("_l.p.op").alias("_op"),
-        *[F.col(f"_l.{c}").alias(c) for c in payload],
-    )
-
-
-def held_positions(sources: list[DataFrame], keys_wanted: DataFrame, spec: TableSpec, wanted_rows: int | None) -> DataFrame:
-    """The stored position of each wanted key: the greatest over the position base and
-    the committed deltas that carry positions.
-
-    Only the wanted keys' rows are read past a semi join with them (broadcast within the
-    bound), so the cost follows the batch, not the number of keys ever touched.
-    """
-    keys = list(spec.keys)
-    wanted = bounded_broadcast(keys_wanted.select(*keys), wanted_rows)
-    stored = None
-    for src in sources:
-        part = src.where(F.col("_lsn").isNotNull()).join(wanted, keys, "left_semi")
-        stored = part if stored is None else stored.unionByName(part)
-    if stored is None:
-        return keys_wanted.select(*keys, F.lit(None).cast(_POSITION_TYPE).alias("_held")).limit(0)
-    return stored.groupBy(*keys).agg(F.max(F.struct("_lsn", "_seq", "_op")).alias("_held"))
-
-
-def winning_changes(held: DataFrame, latest: DataFrame, spec: TableSpec) -> DataFrame:
-    """The batch's latest changes that are later than what their keys already hold.
-
-    A change wins when its key has no stored position or a lower one.  Winners carry a
-    converging tag: ``D`` for a delete, ``U`` for an insert or update.
+    ``last.arrived`` is the batch that first brought that change, ``now`` the latest one that
+    brought any change of the key; both are batch times.  Images before an update and unknown
+    codes do not count.
     """
-    keys = list(spec.keys)
-    candidate = latest.join(held, keys, "left")
-    wins = candidate.where(F.col("_held").isNull() | (F.struct("_lsn", "_seq", "_op") > F.col("_held")))
-    return wins.drop("_held").withColumn(TAG, F.when(F.col("_op") == OP_DELETE, "D").otherwise("U"))
+    rows = stream.where(F.col("op").isin(OP_DELETE, OP_INSERT, OP_UPDATE_AFTER)).withColumn("arrived", F.current_timestamp())
+    # Of copies, the first to arrive counts.
+    order = F.struct("lsn", "seq", "op", (-F.unix_micros("arrived")).alias("earliest"))
+    last = F.struct("lsn", "op", "arrived", *spec.payload_columns)
+    return rows.groupBy(*spec.keys).agg(F.max_by(last, order).alias("last"), F.max("arrived").alias("now"))
 
 
 @dataclass
@@ -101,7 +51,9 @@ class CdcStream:
     """Keeps ``spec``'s target in step with change files arriving under ``source``.
 
     The stream starts after the table's stored position in ``warehouse``'s checkpoint
-    table and records the greatest applied position after every batch.
+    table and records the greatest applied position after every batch.  Each batch, and a
+    failure, leaves a row in the warehouse's metrics; ``rows_read`` counts the log rows after
+    the starting position, copies and images before an update included.
     """
 
     spark: SparkSession
@@ -113,11 +65,11 @@ class CdcStream:
     now: Callable[[], dt.datetime] = utc_now
     #: Batches kept as deltas on the target before one is compacted into a new base.
     max_deltas: int = 8
+    pipeline: str = "cdc_stream"
 
-    def _position_sources(self, state_path: str | None, deltas) -> list[DataFrame]:
-        schema = positions_schema(self.spec.schema, self.spec.keys)
-        paths = ([state_path] if state_path else []) + [d.path for d in deltas if d.mode == CONVERGE]
-        return [self.spark.read.schema(schema).parquet(p) for p in paths]
+    def __post_init__(self) -> None:
+        self._query = None
+        self._ended: dict[int, tuple[LoadResult, int]] = {}
 
     def _origin(self) -> str:
         """The position the stream started after, fixed at its first start.
@@ -129,44 +81,61 @@ class CdcStream:
         which only a batch moves.
         """
         row = self.warehouse.control.row(self.spec.name)
-        if row["StateOrigin"] is not None:
-            return row["StateOrigin"]
-        if row["LastProcessedLSN"] is None:
-            raise ValueError(f"{self.spec.name} has no stored log position to stream from")
-        return row["LastProcessedLSN"]
-
-    def _process(self, batch: DataFrame, batch_id: int) -> None:
-        control = self.warehouse.control
-        row = control.row(self.spec.name)
-        start = parse_lsn(self._start_position)
-        latest = self.warehouse.stage(
-            latest_per_key(batch, self.spec, start), f"{self.spec.name}_stream_{batch_id}"
-        )
-        if latest.rows == 0:
-            return
-        deltas = control.deltas(self.spec)
-        sources = self._position_sources(row["StatePath"], deltas)
-        held = held_positions(sources, latest.frame, self.spec, latest.rows)
-        wins = winning_changes(held, latest.frame, self.spec)
-        delta = self.warehouse.stage(to_staging(wins, self.spec, keep=list(POSITION_COLUMNS)), self.spec.name)
-        position = row["LastProcessedLSN"]
-        if delta.rows:
-            greatest = bytes(delta.frame.agg(F.max("_lsn")).first()[0])
-            if position is None or greatest > parse_lsn(position):
-                position = format_lsn(greatest)
-        published = publish(self.warehouse, self.spec, delta, CONVERGE, self.max_deltas, streamed=True)
-        control.update(self.spec.name, self.now(), lsn=position, state_origin=self._start_position, **published)
+        origin = row["StateOrigin"] or row["LastProcessedLSN"]
+        if origin is None:
+            raise NullPosition(f"{self.spec.name} has no stored log position to stream from")
+        return origin
+
+    def _process(self, batch: DataFrame, batch_id: int, origin: str) -> None:
+        started = time.monotonic()
+        spec, control = self.spec, self.warehouse.control
+        fresh = batch.where("last.arrived = now").select(*spec.keys, "last.*")
+        tagged = fresh.withColumn(TAG, F.when(F.col("op") == OP_DELETE, "D").otherwise("U"))
+        staged = self.warehouse.stage(to_staging(tagged, spec, keep=["lsn"]), spec.name, F.max(lsn_text("lsn")).alias("greatest"))
+        result = LoadResult(spec.name, "applied", rows_staged=staged.rows)
+        if staged.rows:
+            # Positions as text have a fixed width, so their order is that of the log.
+            result.position = max(staged.seen["greatest"], control.row(spec.name)["LastProcessedLSN"] or "")
+            published = publish(self.warehouse, spec, staged, CONVERGE, self.max_deltas)
+            result.run = control.update(spec.name, self.now(), lsn=result.position, state_origin=origin, **published)
+        self._record_ended()
+        self._ended[batch_id] = result, int((time.monotonic() - started) * 1000)
+
+    def _record(self, result: LoadResult, duration_ms: int) -> None:
+        self.warehouse.record_metrics([metrics_row(self.pipeline, result, self.now(), duration_ms)])
+
+    def _record_ended(self) -> None:
+        """Record the batches that have ended.  Spark tells what a batch read only after its end."""
+        for progress in self._query.recentProgress if self._query else []:
+            if progress["batchId"] in self._ended and "arrived" in progress["observedMetrics"]:
+                result, duration_ms = self._ended.pop(progress["batchId"])
+                result.rows_read = int(progress["observedMetrics"]["arrived"]["rows"])
+                self._record(result, duration_ms)
 
     def run(self, available_now: bool = True, timeout: float | None = None):
         """Start the stream; with ``available_now`` process what has arrived and stop."""
-        self._start_position = self._origin()
-        reader = self.spark.readStream.schema(self.spec.changelog_schema)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
-        stream = reader.parquet(self.source)
-        writer = stream.writeStream.foreachBatch(self._process).option("checkpointLocation", self.checkpoint_location)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        query = writer.start()
-        if available_now:
-            query.awaitTermination(timeout)
-        return query
+        started = time.monotonic()
+        try:
+            origin = self._origin()
+            reader = self.spark.readStream.schema(self.spec.changelog_schema)
+            if self.max_files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+            arriving = reader.parquet(self.source).where(F.col("lsn") > lsn_lit(origin))
+            counted = arriving.observe("arrived", F.count(F.lit(1)).alias("rows"))
+            writer = (
+                newest_changes(counted, self.spec)
+                .writeStream.outputMode("update")
+                .foreachBatch(lambda batch, batch_id: self._process(batch, batch_id, origin))
+                .option("checkpointLocation", self.checkpoint_location)
+            )
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+            self._query = writer.start()
+            if available_now:
+                self._query.awaitTermination(timeout)
+        except Exception as exc:
+            self._record_ended()
+            error = f"{type(exc).__name__}: {exc}"[:2000]
+            self._record(LoadResult(self.spec.name, "failed", error=error), int((time.monotonic() - started) * 1000))
+            raise
+        self._record_ended()
+        return self._query
