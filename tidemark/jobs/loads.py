@@ -18,14 +18,20 @@ from tidemark.functions.lsn import parse_lsn
 from tidemark.functions.stamps import stamp_lit
 from tidemark.jobs.context import JobContext
 from tidemark.operators.changes import net_changes
-from tidemark.operators.checks import check_primary_key, split_conflicts
+from tidemark.functions.rows import union_all
+from tidemark.jobs.streams import stream_load
+from tidemark.operators.checks import check_foreign_key, check_primary_key, split_conflicts
+from tidemark.operators.history import state_at
 from tidemark.operators import merge as mg
 from tidemark.operators.merge import CONVERGE, STRICT, merge_cdc, require_unique_keys
 from tidemark.operators.metrics import max_lsn_value
 from tidemark.operators.reconcile import reconcile_counts
 from tidemark.operators.watermark import high_watermark_value, watermark_window
+from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import NullPosition
-from tidemark.spec import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec
+from tidemark.plans.store import settled
+from tidemark.sources.tables import PRODUCTS_LOG
+from tidemark.spec import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, spec_for
 
 
 # -- change-capture loads -------------------------------------------------------------------------
@@ -121,11 +127,12 @@ def watermark_load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """
     lines = {ORDER_ITEMS.name: f"{folder}/order_lines_replica.parquet"}
     ctx = JobContext.writing(spark, folder, "watermark_load_all_tables", targets=lines)
+    ctx.loader.outcomes = True
     order = [s for s in ALL_TABLES if s.name in ctx.warehouse.control.rows()]
     results = ctx.loader.incremental_load_all(order, {s.name: ctx.tables.extract(s) for s in order})
     rows = ctx.warehouse.control.rows()
     report = [
-        (r.table, r.outcome, r.rows_staged, r.inserted, r.updated, ctx.target(s).count(), rows[r.table]["LastWatermark"])
+        (r.table, r.outcome, r.rows_staged, r.inserted or 0, r.updated or 0, ctx.target(s).count(), rows[r.table]["LastWatermark"])
         for s, r in zip(order, results)
     ]
     schema = (
@@ -138,6 +145,7 @@ def watermark_load_all_tables(spark: SparkSession, folder: str) -> DataFrame:
 def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Rows read, staged and applied by one strict run over Customers then Orders, from the metrics it recorded."""
     ctx = JobContext.writing(spark, folder, "run_metrics", pipeline="cdc_customers_orders")
+    ctx.loader.outcomes = True
     hi = ctx.log_end()
     for spec in (CUSTOMERS, ORDERS):
         ctx.loader.cdc_load(spec, ctx.tables.change_log(spec), hi)
@@ -146,6 +154,127 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def metrics_of_every_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What a full load, a watermark run, a change-capture run and a stream did to each table.
+
+    Each starts from the given tables and goes on after a table's failure.  The figures come
+    from the metrics that the loads record, a row per load or stream batch.
+    """
+
+    def context(run: str) -> JobContext:
+        lines = {ORDER_ITEMS.name: f"{folder}/order_lines_replica.parquet"}
+        return JobContext.writing(spark, folder, f"metrics_of_every_load/{run}", pipeline=run, targets=lines)
+
+    runs = {run: context(run) for run in ("full_load", "watermark_load", "cdc_load", "cdc_stream")}
+    tables = runs["full_load"].tables
+    extracts = {s.name: tables.extract(s) for s in ALL_TABLES}
+    full = runs["full_load"]
+    copies = full.loader.full_load(extracts, ALL_TABLES, f"{full.warehouse.root}/full")
+    left = [("full_load", r["TableName"], r["RowsWritten"] if r["TargetPath"] else None) for r in copies]
+
+    runs["cdc_load"].loader.outcomes = True
+    results = {
+        "watermark_load": runs["watermark_load"].loader.incremental_load_all(ALL_TABLES, extracts),
+        "cdc_load": runs["cdc_load"].loader.cdc_load_all(ALL_TABLES, tables.change_logs(), runs["cdc_load"].log_end()),
+        "cdc_stream": [stream_load(runs["cdc_stream"], spec) for spec in (CUSTOMERS, ORDERS)],
+    }
+    for run, loads in results.items():
+        for r in loads:
+            rows = None if r.outcome == "failed" else runs[run].target(spec_for(r.table)).count()
+            left.append((run, r.table, rows))
+
+    recorded = union_all([ctx.warehouse.metrics() for ctx in runs.values()])
+    failed = F.max(F.col("status") == "FAILED")
+    told = recorded.groupBy(F.col("PipelineName").alias("run"), "TableName").agg(
+        F.when(failed, "FAILED").otherwise(F.max("status")).alias("status"),
+        F.when(failed & (F.first("PipelineName") == "cdc_stream"), 0).otherwise(F.sum("rows_read")).alias("rows_read"),
+    )
+    after = spark.createDataFrame(left, "run string, TableName string, target_rows bigint")
+    return after.join(told, ["run", "TableName"], "left").select(  # a stream without arrivals records nothing
+        "run",
+        "TableName",
+        F.coalesce("status", F.lit("SUCCESS")).alias("status"),
+        F.coalesce("rows_read", F.lit(0)).cast("bigint").alias("rows_read"),
+        "target_rows",
+    )
+
+
+def cdc_load_with_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict change capture over Customers, Products and Orders, taking in Products for the first time.
+
+    Products has no target, so its source is first rebuilt as it stood at the position of
+    Orders.  That copy and position are stored, and its changes follow like those of the others.
+    """
+    ctx = JobContext.writing(spark, folder, "cdc_load_with_products")
+    ctx.loader.outcomes = True
+    control, logs = ctx.warehouse.control, {**ctx.tables.change_logs(), PRODUCTS.name: ctx.tables.table(PRODUCTS_LOG)}
+    end, position = max_lsn_value(logs), control.row(ORDERS.name)["LastProcessedLSN"]
+    if position is None:
+        raise NullPosition("Orders has no stored log position")
+    path = ctx.warehouse.new_target_path(PRODUCTS.name)
+    ctx.warehouse.write(state_at(ctx.tables.extract(PRODUCTS), logs[PRODUCTS.name], PRODUCTS, position), path)
+    control.update(PRODUCTS.name, ctx.loader.now, lsn=position, target_path=path)
+    report = []
+    for spec in (CUSTOMERS, PRODUCTS, ORDERS):
+        before = ctx.target(spec).count()
+        done = ctx.loader.cdc_load(spec, logs[spec.name], end)
+        changed = (done.inserted or 0, done.updated or 0, done.deleted or 0)
+        report.append((spec.name, before, *changed, ctx.target(spec).count(), control.row(spec.name)["LastProcessedLSN"]))
+    schema = (
+        "TableName string, start_rows bigint, rows_inserted bigint, rows_updated bigint, rows_deleted bigint, "
+        "target_rows bigint, new_position string"
+    )
+    return spark.createDataFrame(report, schema)
+
+
+def replica_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Target rows whose parent is missing after the change-capture loads, and whether the source has both.
+
+    A parent that the source still has was lost in replication.  A child that the source no
+    longer has was left behind.
+    """
+    ctx = JobContext.writing(spark, folder, "replica_orphans")
+    end = ctx.log_end()
+    for spec in (CUSTOMERS, ORDERS):
+        ctx.loader.cdc_load(spec, ctx.tables.change_log(spec), end)
+    targets = {s.name: ctx.target(s) for s in (CUSTOMERS, ORDERS)}
+    targets[ORDER_ITEMS.name] = ctx.tables.table("order_lines_replica")
+    found = []
+    for spec in (ORDERS, ORDER_ITEMS):
+        for fk in spec.foreign_keys:
+            if fk.parent_table in targets:
+                orphans = settled(check_foreign_key(targets[spec.name], spec.key, targets[fk.parent_table], fk), "orphans")
+                parents = _held(ctx.tables.extract(spec_for(fk.parent_table)), fk.parent_column, orphans, "parent_key")
+                children = _held(ctx.tables.extract(spec), spec.key, orphans, "child_key")
+                found.append(orphans.join(parents, "parent_key", "left").join(children, "child_key", "left"))
+    flags = [F.coalesce(f"{c}_held", F.lit(False)).alias(n) for c, n in (("parent_key", "parent_in_source"), ("child_key", "child_in_source"))]
+    return union_all(found).select("constraint_name", "child_key", "parent_key", *flags)
+
+
+def _held(table: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFrame:
+    """The values ``name`` of ``wanted`` that a table's column holds, each once and marked."""
+    keys = table.select(F.col(column).alias(name)).join(wanted.select(name), name, "left_semi").distinct()
+    return keys.withColumn(f"{name}_held", F.lit(True))
+
+
+def replication_life_cycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts per table after the full load, the watermark load and the change-capture load.
+
+    The full load copies the source as it stood at the stored position, so that the later
+    loads go on from there.
+    """
+    ctx = JobContext.writing(spark, folder, "replication_life_cycle")
+    out = []
+    for spec in (CUSTOMERS, ORDERS):
+        position = ctx.warehouse.control.row(spec.name)["LastProcessedLSN"]
+        if position is None:
+            raise NullPosition(f"{spec.name} has no stored log position")
+        extract, log = ctx.tables.extract(spec), ctx.tables.change_log(spec)
+        copied = state_at(extract, log, spec, position)
+        out.append(run_life_cycle(ctx.loader, spec, copied, position, extract, log, ctx.log_end()))
+    return union_all(out)
+
+
 def cdc_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the orders replica up one commit day at a time, committing after each day."""
     ctx = JobContext.writing(spark, folder, "cdc_catch_up")
@@ -275,12 +404,16 @@ __all__ = [
     "cdc_load_customers",
     "cdc_load_customers_converge",
     "cdc_load_orders",
+    "cdc_load_with_products",
     "cdc_replay_after_crash",
     "cdc_then_reconcile",
     "full_load",
     "merge_upsert",
+    "metrics_of_every_load",
     "order_lines_dedupe_then_load",
     "replica_orders_by_status",
+    "replica_orphans",
+    "replication_life_cycle",
     "run_metrics",
     "staged_batch_guard",
     "watermark_load_all_tables",

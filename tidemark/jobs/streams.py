@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.context import JobContext
+from tidemark.plans.loads import LoadResult
 from tidemark.sources.tables import CHANGE_LOGS
 from tidemark.spec import CUSTOMERS, ORDERS, TableSpec
 from tidemark.streaming.cdc_stream import CdcStream
@@ -16,15 +17,28 @@ def _arrivals(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.*"
 
 
-def _streamed(spark: SparkSession, folder: str, job: str, spec: TableSpec) -> DataFrame:
-    ctx = JobContext.writing(spark, folder, job)
-    CdcStream(
-        spark,
+def _stream(ctx: JobContext, spec: TableSpec) -> CdcStream:
+    return CdcStream(
+        ctx.spark,
         ctx.warehouse,
         spec,
-        source=_arrivals(folder, CHANGE_LOGS[spec.name]),
+        source=_arrivals(ctx.tables.folder, CHANGE_LOGS[spec.name]),
         checkpoint_location=f"{ctx.warehouse.root}/_stream/{spec.name}/checkpoint",
-    ).run()
+    )
+
+
+def stream_load(ctx: JobContext, spec: TableSpec) -> LoadResult:
+    """Stream all arrived changes into a table's target; a failure is recorded and returned, not raised."""
+    try:
+        _stream(ctx, spec).run()
+    except Exception as exc:  # the stream has recorded it
+        return LoadResult(spec.name, "failed", error=str(exc))
+    return LoadResult(spec.name, "applied")
+
+
+def _streamed(spark: SparkSession, folder: str, job: str, spec: TableSpec) -> DataFrame:
+    ctx = JobContext.writing(spark, folder, job)
+    _stream(ctx, spec).run()
     return ctx.target(spec)
 
 

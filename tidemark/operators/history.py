@@ -200,3 +200,21 @@ def replica_faults(replica: DataFrame, log: DataFrame, spec: TableSpec, position
     )
     judged = expected.join(there, keys, "left").select(*keys, fault.alias("fault"), "pending")
     return judged.where(F.col("fault").isNotNull())
+
+
+def versions_at(rows: DataFrame, versions: DataFrame, row_keys: Sequence[str], keys: Sequence[str], at: str) -> DataFrame:
+    """Add to each row the version of ``keys`` that held at its time ``at``; NULLs if none did.
+
+    ``versions`` has ``keys``, ``version_no``, ``valid_from``, ``valid_to`` (excluded) and
+    the columns to add.  A missing end is open, a missing start holds never.  Where several
+    versions hold, the latest counts.  ``row_keys`` tell the rows apart.
+    """
+    kept = [c for c in rows.columns if c not in row_keys]
+    added = [c for c in versions.columns if c not in (*keys, "version_no", "valid_from", "valid_to")]
+    there = versions.select(*[F.col(k).alias(f"_{k}") for k in keys], "version_no", "valid_from", "valid_to", F.struct(*added).alias("_held"))
+    holds = (F.col(at) >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col(at) < F.col("valid_to")))
+    for k in keys:
+        holds = holds & (F.col(k) == F.col(f"_{k}"))
+    latest = F.max_by("_held", "version_no").alias("_held")
+    found = rows.join(there, holds, "left").groupBy(*row_keys).agg(F.first(F.struct(*kept)).alias("_row"), latest)
+    return found.select(*row_keys, "_row.*", "_held.*")

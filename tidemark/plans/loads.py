@@ -36,7 +36,7 @@ from tidemark.operators.merge import (
 from tidemark.operators.staging import project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.deltas import UPSERT, Delta, replay
-from tidemark.plans.store import Staged, Warehouse
+from tidemark.plans.store import Staged, UnknownTable, Warehouse
 from tidemark.spec import TableSpec
 
 
@@ -62,6 +62,7 @@ class LoadResult:
     inserted: int | None = None
     updated: int | None = None
     deleted: int | None = None
+    retries: int = 0
     target_path: str | None = None
     run: int | None = None
     error: str | None = None
@@ -78,6 +79,8 @@ def metrics_row(pipeline: str, result: LoadResult, started: dt.datetime, duratio
         "rows_inserted": result.inserted,
         "rows_updated": result.updated,
         "rows_deleted": result.deleted,
+        "rows_written": 0 if result.outcome == "failed" else result.rows_staged,
+        "retries": result.retries,
         "status": {"failed": "FAILED", "skipped": "SKIPPED"}.get(result.outcome, "SUCCESS"),
         "error": result.error,
         "started": started,
@@ -86,18 +89,27 @@ def metrics_row(pipeline: str, result: LoadResult, started: dt.datetime, duratio
 
 
 def _records_failure(load: Callable) -> Callable:
-    """Make a load that raises leave a metrics row with its error."""
+    """Try a load again as often as the loader allows, and make one that fails leave a metrics row with its error.
+
+    A broken rule is no passing fault, so it fails at once.
+    """
 
     @functools.wraps(load)
     def recorded(self: Loader, spec: TableSpec, *args: object, **kwargs: object) -> object:
         started = time.monotonic()
-        try:
-            return load(self, spec, *args, **kwargs)
-        except Exception as exc:
-            staged = getattr(exc, "staged_rows", 0)
-            error = f"{type(exc).__name__}: {exc}"[:2000]
-            self._record(LoadResult(spec.name, "failed", rows_read=staged, rows_staged=staged, error=error), started)
-            raise
+        self._tries[spec.name] = 0
+        while True:
+            try:
+                return load(self, spec, *args, **kwargs)
+            except Exception as exc:
+                lasting = isinstance(exc, (KeyViolation, NullPosition, PositionOutOfRange, UnknownTable))
+                if not lasting and self._tries[spec.name] < self.retries:
+                    self._tries[spec.name] += 1
+                    continue
+                staged = getattr(exc, "staged_rows", 0)
+                error = f"{type(exc).__name__}: {exc}"[:2000]
+                self._record(LoadResult(spec.name, "failed", rows_read=staged, rows_staged=staged, error=error), started)
+                raise
 
     return recorded
 
@@ -121,6 +133,9 @@ class Loader:
     #: Staged batches a target may carry before a load compacts it into a new base
     #: (see :mod:`tidemark.plans.deltas`); 0 rewrites the target on every load.
     max_deltas: int = 8
+    #: How often a load that fails is tried again.  It repeats the same window from the same state.
+    retries: int = 0
+    _tries: dict[str, int] = field(default_factory=dict, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -132,6 +147,7 @@ class Loader:
 
     def _record(self, result: LoadResult, started: float) -> LoadResult:
         duration_ms = int((time.monotonic() - started) * 1000)
+        result.retries = self._tries.get(result.table, 0)
         if self.metrics:
             self.warehouse.record_metrics([metrics_row(self.pipeline, result, self.now, duration_ms)])
         return result
@@ -436,7 +452,7 @@ class Loader:
             # Replacing: the new copy goes to a folder of its own; the old one is left in place.
             path = f"{target_root}/{spec.name}-{uuid.uuid4().hex[:10]}"
         copy.write.mode("errorifexists").parquet(path)
-        result.inserted = int(written.get["rows"])
+        result.inserted = result.rows_staged = int(written.get["rows"])
         self._record(result, started)
         return {
             "TableName": spec.name,

@@ -12,7 +12,7 @@ assumed.
 Layout under a warehouse root::
 
     _control/RunNumber=N/   checkpoint snapshots, each in a folder of its own
-    _metrics/               one file of run metrics per load
+    _metrics/<id>/          run metrics, one small folder per load
     _staging/<Table>/<id>/  staged batches, one folder per load
     <Table>/<id>/           target versions
 """
@@ -67,6 +67,8 @@ METRICS_SCHEMA = T.StructType(
         T.StructField("rows_inserted", T.LongType(), True),
         T.StructField("rows_updated", T.LongType(), True),
         T.StructField("rows_deleted", T.LongType(), True),
+        T.StructField("rows_written", T.LongType(), True),
+        T.StructField("retries", T.LongType(), True),
         T.StructField("status", T.StringType(), True),
         T.StructField("error", T.StringType(), True),
         T.StructField("started", T.TimestampNTZType(), True),
@@ -161,10 +163,11 @@ class Warehouse:
         if not rows:
             return
         df = self.spark.createDataFrame([tuple(r.get(f.name) for f in METRICS_SCHEMA.fields) for r in rows], METRICS_SCHEMA)
-        df.coalesce(1).write.mode("append").parquet(f"{self.root}/_metrics")
+        # A folder of its own: tables of one run may record at the same time.
+        df.coalesce(1).write.parquet(f"{self.root}/_metrics/{_new_id()}")
 
     def metrics(self) -> DataFrame:
-        return self.spark.read.schema(METRICS_SCHEMA).parquet(f"{self.root}/_metrics")
+        return self.spark.read.schema(METRICS_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{self.root}/_metrics")
 
 
 _UNKNOWN = object()

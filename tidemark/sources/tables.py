@@ -24,6 +24,8 @@ EXTRACTS = {
 }
 REPLICAS = {"Customers": "customers_replica", "Orders": "orders_replica"}
 CHANGE_LOGS = {"Customers": "customer_changes_log", "Orders": "order_changes_log"}
+#: The catalog's own log.  Products has no stored position, so its log does not bound the usual runs.
+PRODUCTS_LOG = "products_changes_log"
 CONTROL_TABLE = "etl_control"
 LANDING_LINES = "landing_lines"
 
