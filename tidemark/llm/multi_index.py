@@ -217,8 +217,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     index.sizes = np.zeros(len(index.first) * len(index.second), np.int64)
     for r in entries.groupBy("cell").count().toLocalIterator():  # as many rows as pairs of centroids at most
         index.sizes[r["cell"]] = r["count"]
-    index.shelves = np.maximum(1, -(-index.sizes // SHELF))
-    index.shelf = np.cumsum(index.sizes) // SHELF + np.cumsum(index.shelves) - index.shelves
+    ends = np.cumsum(index.sizes)
+    index.shelf = (ends - index.sizes) // SHELF
+    index.shelves = np.where(index.sizes > SHELF, (ends - 1) // SHELF - index.shelf + 1, 1)
     placed = _on_shelves(entries, index)
     packs = queries.count() // PACK + 1
 

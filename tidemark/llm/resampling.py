@@ -17,7 +17,7 @@ from __future__ import annotations
 import hashlib
 import itertools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -109,20 +109,24 @@ def importance(docs: DataFrame, target: DataFrame, seed: int = 42) -> DataFrame:
     return rows.mapInArrow(weighed, ", ".join(f"{name} long" for name in names))
 
 
-def _placed(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+def _placing(digit_bits: int, chunk_bits: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     """A chunk's part of one pass: each row's new place, by a stable counting sort."""
-    now = np.empty(len(rows), np.int64)
-    now[rows["place"].to_numpy() % 2**CHUNK] = np.arange(len(rows))
-    digits = rows["digit"].to_numpy().astype(np.uint16)[now]
-    held = np.bincount(digits, minlength=2**DIGIT)
-    first = np.zeros(2**DIGIT, np.int64)
-    first[starts["digit"].to_numpy()] = starts["start"].to_numpy()
-    order = np.argsort(digits, kind="stable")  # counts, as digits are short
-    moved = rows.iloc[now[order]].drop(columns=["digit", "chunk"])
-    return moved.assign(place=np.repeat(first - np.cumsum(held) + held, held) + np.arange(len(rows)))
-
-
-def radix_sorted(rows: DataFrame, *keys: str) -> DataFrame:
+
+    def placed(rows: pd.DataFrame, starts: pd.DataFrame) -> pd.DataFrame:
+        now = np.empty(len(rows), np.int64)
+        now[rows["place"].to_numpy() % 2**chunk_bits] = np.arange(len(rows))
+        digits = rows["digit"].to_numpy().astype(np.uint16)[now]
+        held = np.bincount(digits, minlength=2**digit_bits)
+        first = np.zeros(2**digit_bits, np.int64)
+        first[starts["digit"].to_numpy()] = starts["start"].to_numpy()
+        order = np.argsort(digits, kind="stable")  # counts, as digits are short
+        moved = rows.iloc[now[order]].drop(columns=["digit", "chunk"])
+        return moved.assign(place=np.repeat(first - np.cumsum(held) + held, held) + np.arange(len(rows)))
+
+    return placed
+
+
+def radix_sorted(rows: DataFrame, *keys: str, digit_bits: int = DIGIT, chunk_bits: int = CHUNK) -> DataFrame:
     """Add ``place``, from 0 without gaps, in ascending order of ``keys``, the most significant first.
 
     Keys are whole numbers without NULLs.  Rows with equal keys get places of their own.  No
@@ -134,15 +138,14 @@ def radix_sorted(rows: DataFrame, *keys: str) -> DataFrame:
     schema = rows.schema
     for key in reversed(keys):
         low, high = ends[f"min_{key}"] or 0, ends[f"max_{key}"] or 0
-        for shift in range(0, (high - low).bit_length(), DIGIT):
-            digit = F.shiftright(F.col(key) - low, shift) % 2**DIGIT
-            dealt = rows.select("*", digit.cast("int").alias("digit"), F.shiftright("place", CHUNK).alias("chunk"))
+        for shift in range(0, (high - low).bit_length(), digit_bits):
+            digit = F.shiftright(F.col(key) - low, shift) % 2**digit_bits
+            dealt = rows.select("*", digit.cast("int").alias("digit"), F.shiftright("place", chunk_bits).alias("chunk"))
             counts = settle(dealt.groupBy("digit", "chunk").agg(F.count("*").alias("held")), "digits")
-            rows = settle(
-                dealt.groupBy("chunk").cogroup(_starts(counts).groupBy("chunk")).applyInPandas(_placed, schema), "sorted"
-            )
+            both = dealt.groupBy("chunk").cogroup(_starts(counts).groupBy("chunk"))
+            rows = settle(both.applyInPandas(_placing(digit_bits, chunk_bits), schema), "sorted")
     # Without any digit to sort by, all rows are equal and only need places without gaps.
-    return rows if any(ends[f"min_{k}"] != ends[f"max_{k}"] for k in keys) else _numbered(rows)
+    return rows if any(ends[f"min_{k}"] != ends[f"max_{k}"] for k in keys) else _numbered(rows, chunk_bits)
 
 
 def _before(rows: Column, window: Window) -> Column:
@@ -157,11 +160,11 @@ def _starts(counts: DataFrame) -> DataFrame:
     return counts.join(F.broadcast(first), "digit").select("digit", "chunk", (F.col("first") + earlier).alias("start"))
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    chunks = rows.groupBy(F.shiftright("place", CHUNK).alias("chunk")).agg(F.count("*").alias("held"))
+def _numbered(rows: DataFrame, chunk_bits: int) -> DataFrame:
+    chunks = rows.groupBy(F.shiftright("place", chunk_bits).alias("chunk")).agg(F.count("*").alias("held"))
     first = chunks.select("chunk", _before(F.col("held"), Window.orderBy("chunk")).alias("first"))
-    placed = rows.withColumn("chunk", F.shiftright("place", CHUNK)).join(first, "chunk")
-    return placed.withColumn("place", F.col("first") + F.col("place") % 2**CHUNK).drop("chunk", "first")
+    placed = rows.withColumn("chunk", F.shiftright("place", chunk_bits)).join(first, "chunk")
+    return placed.withColumn("place", F.col("first") + F.col("place") % 2**chunk_bits).drop("chunk", "first")
 
 
 def draw(scores: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
