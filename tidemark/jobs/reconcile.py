@@ -10,7 +10,9 @@ from tidemark.jobs.context import JobContext
 from tidemark.operators import reconcile as rc
 from tidemark.operators.changes import OP_DELETE, OP_INSERT, OP_UPDATE_AFTER
 from tidemark.functions.stamps import stamp_lit
-from tidemark.spec import CUSTOMERS, ORDERS, PRODUCTS
+from tidemark.operators.checks import split_conflicts
+from tidemark.operators.digests import changed_keys, row_hashes
+from tidemark.spec import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TAG
 
 #: Share of keys drawn by the sampled comparison.
 SAMPLE_FRACTION = 0.05
@@ -108,3 +110,29 @@ def late_stamped_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
     stale = ctx.tables.extract(ORDERS).where(F.col("ModifiedDate") <= w).select("OrderID", "ModifiedDate")
     return stale.join(changed, "OrderID").select("OrderID", "ModifiedDate", "last_commit")
+
+
+def repair_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the drifted Customers, Orders and OrderItems targets back in step; one row per correction.
+
+    Repeated order lines count once.  Keys of conflicting lines are set aside and reported in a
+    table of their own; their target rows stay.
+    """
+    lines = {ORDER_ITEMS.name: f"{folder}/order_lines_replica.parquet"}
+    ctx = JobContext.writing(spark, folder, "repair_targets", targets=lines)
+    kept, aside = split_conflicts(ctx.tables.extract(ORDER_ITEMS), ORDER_ITEMS.keys)
+    aside = ctx.warehouse.write(aside, f"{ctx.warehouse.root}/_quarantine/{ORDER_ITEMS.name}")
+    judged = ctx.target(ORDER_ITEMS).join(aside.select(*ORDER_ITEMS.keys).distinct(), list(ORDER_ITEMS.keys), "left_anti")
+    found = [
+        (CUSTOMERS, ctx.loader.repair(CUSTOMERS, ctx.tables.extract(CUSTOMERS))),
+        (ORDERS, ctx.loader.repair(ORDERS, ctx.tables.extract(ORDERS))),
+        (ORDER_ITEMS, ctx.loader.repair(ORDER_ITEMS, kept, judged)),
+    ]
+    return union_all([df.select(F.lit(s.name).alias("TableName"), F.col(s.key).alias("key_value"), TAG) for s, df in found])
+
+
+def changed_orders_by_hash(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders that came, changed or went since the replica's row hashes were stored, found without its rows."""
+    ctx = JobContext.writing(spark, folder, "changed_orders_by_hash")
+    stored = ctx.warehouse.write(row_hashes(ctx.tables.replica(ORDERS), ORDERS.keys), f"{ctx.warehouse.root}/_hashes/{ORDERS.name}")
+    return changed_keys(stored, ctx.tables.extract(ORDERS), ORDERS.keys)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.lsn import format_lsn, parse_lsn
 from tidemark.functions.stamps import utc_now
 from tidemark.operators.changes import OP_UPDATE_BEFORE, distinct_changes, lsn_window, net_changes
+from tidemark.operators.digests import corrections
 from tidemark.operators.merge import (
     CONVERGE,
     DEFAULT_BROADCAST_ROWS,
@@ -33,7 +34,7 @@ from tidemark.operators.merge import (
     require_unique_keys,
     upsert_guard,
 )
-from tidemark.operators.staging import project_columns, to_staging
+from tidemark.operators.staging import conform, project_columns, to_staging
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.deltas import UPSERT, Delta, replay
 from tidemark.plans.store import Staged, UnknownTable, Warehouse
@@ -376,6 +377,26 @@ class Loader:
             results.append(self._record(result, started))
         return results
 
+    # -- repair -----------------------------------------------------------------------------------
+
+    @_records_failure
+    def repair(self, spec: TableSpec, source: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+        """Make the target equal to ``source`` without copying it whole; returns the corrections as tagged rows.
+
+        Only key ranges whose checksums differ are compared row by row.  The corrections,
+        missed deletes included, are applied as one batch and the repaired target is written.
+        Both checkpoints stay as they are.  ``judged`` names the target's rows to compare,
+        if not all are to be.
+        """
+        started = time.monotonic()
+        row, now = self.control.row(spec.name), self.control.target(spec) if judged is None else judged
+        found = self.warehouse.stage(to_staging(corrections(source.select(*spec.columns), now, spec.key), spec), spec.name)
+        published = publish(self.warehouse, spec, found, CONVERGE, max_deltas=0)
+        result = LoadResult(spec.name, "applied", rows_read=None, rows_staged=found.rows, target_path=published.get("target_path"))
+        result.run = self.control.update(spec.name, self.now, status=row["LastRunStatus"], **published)
+        self._record(result, started)
+        return found.frame
+
     # -- full load --------------------------------------------------------------------------------
 
     def full_load(
@@ -444,7 +465,7 @@ class Loader:
             self._record(result, started)
             return {"TableName": spec.name, "RowsRead": rows_read, "RowsWritten": 0, "Status": "FAILED", "TargetPath": None}
         written = Observation(f"full_load_{spec.name}_{uuid.uuid4().hex[:8]}")
-        copy = source.select(*[F.col(c).cast(spec.type_of(c)) for c in spec.columns]).observe(
+        copy = conform(source, spec, millis=False).observe(
             written, F.count(F.lit(1)).alias("rows")
         )
         path = f"{target_root}/{spec.name}"

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.stamps import stamp_lit
 from tidemark.plans.deltas import DELTA_TYPE, Delta, deltas_from_row, replay
+from tidemark.sources.tables import table_scan, table_sink
 from tidemark.spec import TableSpec
 
 #: Checkpoint table columns, as the loads read and report them.
@@ -143,8 +144,7 @@ class Warehouse:
 
     def write(self, df: DataFrame, path: str) -> DataFrame:
         """Write ``df`` as parquet at a new ``path`` and return the written table."""
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        return table_scan(self.spark, table_sink(df, path))
 
     def stage(self, df: DataFrame, table: str, *aggregates: Column) -> Staged:
         """Materialise a batch in a staging folder of its own: the batch, its row count and folder.

@@ -78,7 +78,7 @@ class TableSet:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        return table_scan(self.spark, self.path(name))
 
     def extract(self, spec: TableSpec) -> DataFrame:
         return self.table(EXTRACTS[spec.name])
