@@ -76,3 +76,16 @@ def test_whole_drop_matches_plain_rules(spark, sf0001):
                 continue
             want[r["file_name"], r["line_no"]] = reason
     assert {(r[0], r[1]): r[2] for r in landing.admit_landed_rows(spark, sf0001).collect()} == want
+
+
+def test_every_line_of_a_drop_is_accounted_for(spark, sf0001):
+    tables = JobContext.reading(spark, sf0001).tables
+    got = {(r[0], r[1]): (r[2], r[3]) for r in landing.deliver_landed_files(spark, sf0001).collect()}
+    rejected = {(r[0], r[1]): ("rejected", r[2]) for r in landing.csv_reject_report(spark, sf0001).collect()}
+    refused = {(r[0], r[1]): ("refused", r[2]) for r in landing.admit_landed_rows(spark, sf0001).collect()}
+    marks = {r["TableName"]: r["LastWatermark"] for r in tables.control().collect()}
+    want = {}
+    for name, rows in loaded_lines(judged_lines(tables.landing_lines())).items():
+        for r in rows.select("file_name", "line_no", "ModifiedDate").collect():
+            want[r[0], r[1]] = ("late" if marks[name] and r[2] <= marks[name] else "delivered", None)
+    assert got == want | rejected | refused and len(set(got.values())) >= 3

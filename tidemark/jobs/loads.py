@@ -26,6 +26,7 @@ from tidemark.operators import merge as mg
 from tidemark.operators.merge import CONVERGE, STRICT, merge_cdc, require_unique_keys
 from tidemark.operators.metrics import max_lsn_value
 from tidemark.operators.reconcile import reconcile_counts
+from tidemark.operators.totals import refreshed_totals, state_totals, touched_orders
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import NullPosition
@@ -257,6 +258,28 @@ def _held(table: DataFrame, column: str, wanted: DataFrame, name: str) -> DataFr
     return keys.withColumn(f"{name}_held", F.lit(True))
 
 
+def refresh_state_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Bring the sales totals per customer state up to date after a change-capture run, and tell how they moved.
+
+    Only orders that changed, or whose customer did, are counted again.  The totals are
+    stored for the next run.
+    """
+    ctx = JobContext.writing(spark, folder, "refresh_state_sales")
+    path, end = f"{ctx.warehouse.root}/state_sales", ctx.log_end()
+    old = {s.name: ctx.target(s) for s in (CUSTOMERS, ORDERS)}
+    stored = ctx.warehouse.write(state_totals(old[ORDERS.name], old[CUSTOMERS.name]), f"{path}/before")
+    keys = {}
+    for spec in (CUSTOMERS, ORDERS):
+        ctx.loader.cdc_load(spec, ctx.tables.change_log(spec), end)
+        batches = [spark.read.schema(spec.staging_schema).parquet(d.path) for d in ctx.warehouse.control.deltas(spec)]
+        keys[spec.name] = union_all([b.select(*spec.keys) for b in [*batches, old[spec.name].limit(0)]]).distinct()
+    touched = [
+        state_totals(touched_orders(orders, keys[ORDERS.name], keys[CUSTOMERS.name]), customers)
+        for orders, customers in ((old[ORDERS.name], old[CUSTOMERS.name]), (ctx.target(ORDERS), ctx.target(CUSTOMERS)))
+    ]
+    return ctx.warehouse.write(refreshed_totals(stored, *touched), f"{path}/after")
+
+
 def replication_life_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """Label counts per table after the full load, the watermark load and the change-capture load.
 
@@ -411,6 +434,7 @@ __all__ = [
     "merge_upsert",
     "metrics_of_every_load",
     "order_lines_dedupe_then_load",
+    "refresh_state_sales",
     "replica_orders_by_status",
     "replica_orphans",
     "replication_life_cycle",

@@ -27,7 +27,7 @@ LINE = ("file_name", "line_no", "line")
 
 @dataclass
 class Admission:
-    """Rows to add, by table name, and the refused lines with their ``reason``."""
+    """Rows to add, by table name and with their lines, and the refused lines with their ``reason``."""
 
     admitted: dict[str, DataFrame]
     refused: DataFrame
@@ -83,6 +83,6 @@ def admit(landed: Mapping[str, DataFrame], sources: Mapping[str, DataFrame], spe
             F.when(no_key | F.col("_taken").isNotNull(), "duplicate_key").when(broken, "check").when(orphan, "missing_parent")
         )
         judged = settled(rows.select(*LINE, *spec.columns, reason.alias("reason")), f"admission-{spec.name}")
-        admitted[spec.name] = judged.where(F.col("reason").isNull()).select(*spec.columns)
+        admitted[spec.name] = judged.where(F.col("reason").isNull()).drop("reason")
         refused.append(judged.where(F.col("reason").isNotNull()).select(*LINE, "reason"))
     return Admission(admitted, union_all(refused))
