@@ -10,9 +10,11 @@ import pytest
 
 from tidemark.functions.lsn import parse_lsn
 from tidemark.jobs import changes, checks, control, edits, loads, reconcile
+from tidemark.jobs.context import JobContext
 from tidemark.operators.changes import net_changes
 from tidemark.operators.merge import merge_cdc
 from tidemark.operators.watermark import watermark_window
+from tidemark.plans.bucketed import BucketedTable
 from tidemark.sources.tables import TableSet
 from tidemark.spec import ORDER_ITEMS, ORDERS
 
@@ -75,3 +77,26 @@ def test_column_pruning_reads_only_what_is_needed(spark, sf001):
     df = reconcile.missed_deletes(spark, sf001)
     plan = plan_text(df)
     assert "ReadSchema: struct<CustomerID:bigint>" in plan or "ReadSchema: struct<CustomerID:bigint,op:int>" in plan
+
+
+def exchanges(node):
+    """The text of every part of a physical plan that is shuffled."""
+    if node.nodeName() == "Exchange":
+        yield node.toString()
+    for i in range(node.children().size()):
+        yield from exchanges(node.children().apply(i))
+
+
+@pytest.mark.parametrize("mode", ["strict", "converge", "upsert"])
+def test_a_merge_never_shuffles_a_bucketed_target(spark, sf0001, mode):
+    ctx = JobContext.writing(spark, sf0001, "test_bucketed")
+    table = BucketedTable.write(ctx.tables.replica(ORDERS), ORDERS, f"{ctx.warehouse.root}/bucketed", 4)
+    staged = ctx.warehouse.stage(net_changes(ctx.tables.change_log(ORDERS), ORDERS.keys), ORDERS.name)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if neither side were small
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert table.attach(session).count() == ctx.tables.replica(ORDERS).count()
+    plan = table.merged(session.read.parquet(staged.path), mode)._jdf.queryExecution().executedPlan()
+    shuffled = list(exchanges(plan))
+    assert "Bucketed: true" in plan.toString()
+    assert shuffled and not any("Bucketed: true" in part for part in shuffled)

@@ -28,12 +28,16 @@ from tidemark.operators.metrics import max_lsn_value
 from tidemark.operators.reconcile import reconcile_counts
 from tidemark.operators.totals import refreshed_totals, state_totals, touched_orders
 from tidemark.operators.watermark import high_watermark_value, watermark_window
+from tidemark.plans.bucketed import BucketedTable
 from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import NullPosition
 from tidemark.plans.store import settled
 from tidemark.sources.tables import PRODUCTS_LOG
 from tidemark.spec import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, spec_for
 
+#: Files that a bucketed target lies in.  A bucket should fit a task, so large targets need more.
+BUCKETS = 16
+
 
 # -- change-capture loads -------------------------------------------------------------------------
 
@@ -64,6 +68,17 @@ def cdc_load_customers_converge(spark: SparkSession, folder: str) -> DataFrame:
     return _cdc(spark, folder, "cdc_load_customers_converge", CUSTOMERS, mode=CONVERGE)
 
 
+def cdc_load_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """The strict Orders load into a target that is bucketed by its key and never shuffled; returns the new target."""
+    ctx = JobContext.writing(spark, folder, "cdc_load_bucketed")
+    stored = ctx.stored_position(ORDERS.name)
+    if stored is None:
+        raise NullPosition("Orders has no stored log position")
+    table = BucketedTable.write(ctx.tables.replica(ORDERS), ORDERS, f"{ctx.warehouse.root}/bucketed", BUCKETS)
+    net = net_changes(ctx.tables.change_log(ORDERS), ORDERS.keys, parse_lsn(stored), ctx.log_end())
+    return table.merge(ctx.warehouse.stage(net, ORDERS.name).frame).attach(spark)
+
+
 def replica_orders_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Orders and amounts per status in the orders replica once pending changes are merged strictly.
 
@@ -423,6 +438,7 @@ def full_load(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = [
     "cdc_catch_up",
     "cdc_load_all_tables",
+    "cdc_load_bucketed",
     "cdc_load_converge",
     "cdc_load_customers",
     "cdc_load_customers_converge",

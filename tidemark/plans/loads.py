@@ -137,6 +137,8 @@ class Loader:
     #: How often a load that fails is tried again.  It repeats the same window from the same state.
     retries: int = 0
     _tries: dict[str, int] = field(default_factory=dict, repr=False)
+    #: Metrics that wait to be written together.
+    _held: list[dict[str, object]] | None = field(default=None, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -150,7 +152,11 @@ class Loader:
         duration_ms = int((time.monotonic() - started) * 1000)
         result.retries = self._tries.get(result.table, 0)
         if self.metrics:
-            self.warehouse.record_metrics([metrics_row(self.pipeline, result, self.now, duration_ms)])
+            row = metrics_row(self.pipeline, result, self.now, duration_ms)
+            if self._held is None:
+                self.warehouse.record_metrics([row])
+            else:
+                self._held.append(row)
         return result
 
     # -- watermark load -------------------------------------------------------------
@@ -423,8 +429,13 @@ class Loader:
                 path = f"{target_root}/{spec.name}"
                 if path_exists(self.spark, path):
                     raise FileExistsError(f"target {path} exists; pass overwrite=True to replace it")
-        with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
-            rows = list(pool.map(lambda spec: self._copy_table(spec, sources[spec.name], target_root, overwrite), specs))
+        self._held = []
+        try:
+            with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(specs)))) as pool:
+                rows = list(pool.map(lambda spec: self._copy_table(spec, sources[spec.name], target_root, overwrite), specs))
+        finally:
+            held, self._held = self._held, None
+            self.warehouse.record_metrics(held)
         for spec, row in zip(specs, rows):
             if overwrite and row["TargetPath"]:
                 self.adopt(spec, row["TargetPath"])
