@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.rows import union_all
+from tidemark.functions.stamps import stamp_lit
 from tidemark.jobs.context import JobContext
 from tidemark.operators.checks import split_conflicts
 from tidemark.operators.history import change_summary, replica_faults, row_versions, versions_at
@@ -57,10 +58,11 @@ def price_audit(spark: SparkSession, folder: str) -> DataFrame:
     kept, _ = split_conflicts(tables.extract(ORDER_ITEMS), ORDER_ITEMS.keys)
     orders = tables.extract(ORDERS).select("OrderID", "OrderDate")
     dated = kept.select("OrderItemID", "OrderID", "ProductID", "Quantity", "UnitPrice").join(orders, "OrderID", "left")
-    begins = log.agg(F.min("commit_ts").alias("begins"))
+    begins = log.agg(F.min("commit_ts")).first()[0]
+    log_start = F.lit(None).cast("timestamp_ntz") if begins is None else stamp_lit(begins)
     versions = settled(row_versions(tables.extract(PRODUCTS), log, PRODUCTS), "product-versions")
-    known = versions.join(F.broadcast(begins)).select(  # one row
-        "ProductID", "version_no", F.coalesce("valid_from", "begins").alias("valid_from"), "valid_to", F.col("Price").alias("listed")
+    known = versions.select(
+        "ProductID", "version_no", F.coalesce("valid_from", log_start).alias("valid_from"), "valid_to", F.col("Price").alias("listed")
     )
     priced = versions_at(dated, known, ORDER_ITEMS.keys, PRODUCTS.keys, "OrderDate")
     over = F.col("UnitPrice") - F.col("listed")
