@@ -122,3 +122,11 @@ def test_catch_up_resumes_after_the_last_finished_day(spark, sf0001):
     assert len(first) + len(rest) == len(day_ends)
     got = {r["OrderID"]: tuple(r) for r in ctx.target(ORDERS).collect()}
     assert got == python_catch_up(sf0001)
+
+
+def test_compaction_report_counts_what_reads_replay(spark, sf0001):
+    from tidemark.jobs import loads
+
+    got = {r["TableName"]: (r["pending_batches"], r["pending_rows"]) for r in loads.compaction_report(spark, sf0001).collect()}
+    assert set(got) == {"Customers", "Products", "Orders", "OrderItems"}
+    assert got["Orders"][0] == 2 and got["Orders"][1] > 0 and got["Products"] == got["OrderItems"] == (0, 0)

@@ -29,6 +29,7 @@ from tidemark.operators.reconcile import reconcile_counts
 from tidemark.operators.totals import refreshed_totals, state_totals, touched_orders
 from tidemark.operators.watermark import high_watermark_value, watermark_window
 from tidemark.plans.bucketed import BucketedTable
+from tidemark.plans.control import pending_batches
 from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import NullPosition
 from tidemark.plans.store import settled
@@ -313,6 +314,16 @@ def replication_life_cycle(spark: SparkSession, folder: str) -> DataFrame:
     return union_all(out)
 
 
+def compaction_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What reads of each table must replay after a watermark run and a change-capture run, to decide when to compact."""
+    ctx = JobContext.writing(spark, folder, "compaction_report")
+    end = ctx.log_end()
+    for spec in (CUSTOMERS, ORDERS):
+        ctx.loader.incremental_load(spec, ctx.tables.extract(spec))
+        ctx.loader.cdc_load(spec, ctx.tables.change_log(spec), end)
+    return pending_batches(ctx.warehouse.control.stored())
+
+
 def cdc_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the orders replica up one commit day at a time, committing after each day."""
     ctx = JobContext.writing(spark, folder, "cdc_catch_up")
@@ -446,6 +457,7 @@ __all__ = [
     "cdc_load_with_products",
     "cdc_replay_after_crash",
     "cdc_then_reconcile",
+    "compaction_report",
     "full_load",
     "merge_upsert",
     "metrics_of_every_load",

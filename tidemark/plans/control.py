@@ -102,3 +102,17 @@ def pending_changes(control: DataFrame, logs: Mapping[str, DataFrame], max_lsn:
         F.when(stored.isNotNull(), lsn_from_text(stored) != lsn_from_text(F.lit(max_lsn))).alias("has_changes"),
         F.coalesce(F.col("pending_rows"), F.lit(0)).cast("bigint").alias("pending_rows"),
     )
+
+
+def pending_batches(stored: DataFrame) -> DataFrame:
+    """Per replicated table, the staged batches and rows that each read must still replay over its base.
+
+    ``stored`` is the checkpoint table with its target folders (``ControlTable.stored``).  Many
+    batches, or many rows against the size of the target, are a reason to compact it.
+    """
+    rows = F.aggregate("Deltas", F.lit(0).cast("long"), lambda total, d: total + d["rows"])
+    return stored.select(
+        "TableName",
+        F.coalesce(F.size("Deltas"), F.lit(0)).alias("pending_batches"),
+        F.coalesce(rows, F.lit(0)).cast("bigint").alias("pending_rows"),
+    )
