@@ -33,6 +33,7 @@ from tidemark.plans.control import pending_batches
 from tidemark.plans.life_cycle import run_life_cycle
 from tidemark.plans.loads import NullPosition
 from tidemark.plans.store import settled
+from tidemark.plans.upkeep import unreferenced_folders
 from tidemark.sources.tables import PRODUCTS_LOG
 from tidemark.spec import ALL_TABLES, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, TableSpec, spec_for
 
@@ -324,6 +325,17 @@ def compaction_report(spark: SparkSession, folder: str) -> DataFrame:
     return pending_batches(ctx.warehouse.control.stored())
 
 
+def unreferenced_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Folders that nothing current refers to after loads that compact, so that the caller can delete them."""
+    ctx = JobContext.writing(spark, folder, "unreferenced_state")
+    ctx.loader.max_deltas = 1
+    end = ctx.log_end()
+    for spec in (CUSTOMERS, ORDERS):
+        ctx.loader.incremental_load(spec, ctx.tables.extract(spec))
+        ctx.loader.cdc_load(spec, ctx.tables.change_log(spec), end)
+    return unreferenced_folders(ctx.warehouse)
+
+
 def cdc_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     """Catch the orders replica up one commit day at a time, committing after each day."""
     ctx = JobContext.writing(spark, folder, "cdc_catch_up")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.jobs.context import JobContext
@@ -10,6 +12,7 @@ from tidemark.sources.tables import CHANGE_LOGS
 from tidemark.spec import CUSTOMERS, ORDERS, TableSpec
 from tidemark.streaming.cdc_stream import CdcStream
 from tidemark.streaming.change_counts import ChangeCounts
+from tidemark.streaming.serving import ServedOrders
 
 
 def _arrivals(folder: str, table: str) -> str:
@@ -17,13 +20,14 @@ def _arrivals(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.*"
 
 
-def _stream(ctx: JobContext, spec: TableSpec) -> CdcStream:
+def _stream(ctx: JobContext, spec: TableSpec, after_batch: Callable[[DataFrame], None] | None = None) -> CdcStream:
     return CdcStream(
         ctx.spark,
         ctx.warehouse,
         spec,
         source=_arrivals(ctx.tables.folder, CHANGE_LOGS[spec.name]),
         checkpoint_location=f"{ctx.warehouse.root}/_stream/{spec.name}/checkpoint",
+        after_batch=after_batch,
     )
 
 
@@ -52,6 +56,15 @@ def cdc_load_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _streamed(spark, folder, "cdc_load_customers_stream", CUSTOMERS)
 
 
+def serve_orders_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a reporting table of orders with their customer's details in step with both change logs, read as streams."""
+    ctx = JobContext.writing(spark, folder, "serve_orders_stream")
+    served = ServedOrders(ctx.warehouse)
+    _stream(ctx, CUSTOMERS, served.take_customers).run()
+    _stream(ctx, ORDERS, served.take_orders).run()
+    return served.current()
+
+
 def change_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct changes and greatest position per table and operation, counted by a streaming query."""
     ctx = JobContext.writing(spark, folder, "change_counts_stream")

@@ -66,6 +66,8 @@ class CdcStream:
     #: Batches kept as deltas on the target before one is compacted into a new base.
     max_deltas: int = 8
     pipeline: str = "cdc_stream"
+    #: Gets each staged batch once the target has taken it in, and again if the batch is repeated after a stop.
+    after_batch: Callable[[DataFrame], None] | None = None
 
     def __post_init__(self) -> None:
         self._query = None
@@ -98,6 +100,8 @@ class CdcStream:
             result.position = max(staged.seen["greatest"], control.row(spec.name)["LastProcessedLSN"] or "")
             published = publish(self.warehouse, spec, staged, CONVERGE, self.max_deltas)
             result.run = control.update(spec.name, self.now(), lsn=result.position, state_origin=origin, **published)
+            if self.after_batch:
+                self.after_batch(staged.frame)
         self._record_ended()
         self._ended[batch_id] = result, int((time.monotonic() - started) * 1000)
 
