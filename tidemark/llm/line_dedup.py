@@ -3,11 +3,12 @@
 Menus, notices and footers stand on many of a site's pages; sentences do not.  Each line's
 share is the number of the site's pages that hold it over the number of all its pages.
 Different pages may share a short line by chance, but hardly a long one, so the share that
-a line may have is ``max_share`` for the shortest lines and falls with length.  Lines above
-it are removed wherever the site has them.  Copies of a page count as one page, or else the
-lines of a page that was copied often would all go.
+a line may have is ``max_share`` for the shortest lines and falls with length, for a sentence
+down to ``SENTENCE_SHARE``.  A whole passage is never shared by chance, so its share may fall
+further.  Lines above their share are removed wherever the site has them.  Copies of a page
+count as one page, or else the lines of a page that was copied often would all go.
 
-Only hashes of lines are counted.
+Only hashes of lines are counted and shuffled, and only pages that lose a line are rebuilt.
 """
 
 from __future__ import annotations
@@ -22,6 +23,9 @@ from tidemark.llm.shared import settle
 MAX_SHARE = 0.02
 #: The bound halves with every so many characters, as different pages hardly share long lines by chance.
 HALVING = 5
+#: The bound does not fall below this for a line shorter than ``PASSAGE`` characters: a sentence may be quoted.
+SENTENCE_SHARE = 0.001
+PASSAGE = 200
 #: A line on fewer pages than this stays: on a small site a few copies of a page are no boilerplate.
 MIN_PAGES = 5
 
@@ -30,42 +34,45 @@ def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def _line_hash(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+def _line_name(line: Column) -> Column:
+    """A line's name within its site; blanks around it do not matter."""
+    return F.xxhash64("site", F.trim(line))
+
+
+def allowed_share(length: Column, max_share: float) -> Column:
+    """The share of a site's pages that may hold a line of this length."""
+    falling = max_share * F.pow(F.lit(0.5), length / HALVING)
+    return F.when(length < PASSAGE, F.greatest(falling, F.lit(min(SENTENCE_SHARE, max_share)))).otherwise(falling)
 
 
 def boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Per site the hashes of its boilerplate lines: ``site`` and ``dropped`` (array of long).
+    """The boilerplate of each page that has some: ``page`` and ``dropped`` (array of line names).
 
-    ``pages`` has ``site`` and ``text``.  A line repeated within one page counts once, and
-    blanks around a line do not matter.  Blank lines never count.
+    ``pages`` has ``site`` and ``page`` (long) and ``text``; rows that share a ``page`` are one.
+    A line repeated within one page counts once.  Blank lines never count.
     """
-    named = pages.select("site", F.xxhash64("site", "text").alias("page"), "text")
-    weights = settle(copy_weights(named.select(F.col("site").alias("part"), F.col("page").alias("name"), "text")), "copies")
+    weights = settle(copy_weights(pages.select(F.col("site").alias("part"), F.col("page").alias("name"), "text")), "copies")
     weights = weights.withColumnRenamed("name", "page")
     weight = F.sum(F.coalesce("weight", F.lit(1.0)))
-    lines = (
-        named.select("site", "page", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), F.trim))).alias("line"))
+    lines = settle(
+        pages.select("site", "page", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), F.trim))).alias("line"))
         .where("line != ''")
-        .select("site", "page", _line_hash(F.col("line")).alias("line"), F.length("line").alias("length"))
-        .distinct()
+        .select("site", "page", _line_name(F.col("line")).alias("line"), F.length("line").alias("length")),
+        "lines",
+    )
+    holding = (
+        lines.distinct()
         .join(weights, "page", "left")
         .groupBy("site", "line", "length")
         .agg(weight.alias("holding"))
         .where(F.col("holding") >= min_pages)
     )
-    totals = (
-        named.select(F.col("site").alias("whole_site"), "page")
-        .distinct()
-        .join(weights, "page", "left")
-        .groupBy("whole_site")
-        .agg(weight.alias("pages"))
-    )
+    totals = pages.select("site", "page").distinct().join(weights, "page", "left").groupBy("site").agg(weight.alias("pages"))
+    repeated = holding.join(totals, "site").where(F.col("holding") > F.col("pages") * allowed_share(F.col("length"), max_share))
     return (
-        lines.join(totals, F.col("site").eqNullSafe(F.col("whole_site")))
-        .where(F.col("holding") > F.col("pages") * max_share * F.pow(F.lit(0.5), F.col("length") / HALVING))
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("dropped"))
+        lines.join(settle(repeated.select("line"), "repeated-lines"), "line", "left_semi")
+        .groupBy("page")
+        .agg(F.collect_set("line").alias("dropped"))
     )
 
 
@@ -80,15 +87,15 @@ def drop_boilerplate(
     Every row stays.  A NULL text stays NULL with no lines; a text made of boilerplate
     alone becomes empty.  Rows with a NULL site form one site.
     """
-    rows = docs.select(F.struct("*").alias("doc"))
-    pages = rows.select(F.col(f"doc.{site}").alias("site"), F.col("doc.text").alias("text"))
-    found = settle(boilerplate(pages, max_share, min_pages), "boilerplate")
+    rows = docs.select(F.struct("*").alias("doc")).withColumn("site", F.xxhash64(f"doc.{site}"))
+    rows = rows.withColumn("page", F.xxhash64("site", "doc.text"))
+    found = settle(boilerplate(rows.select("site", "page", "doc.text"), max_share, min_pages), "boilerplate")
     lines = _lines(F.col("doc.text"))
     kept = F.when(F.col("dropped").isNull(), lines).otherwise(
-        F.filter(lines, lambda line: ~F.array_contains("dropped", _line_hash(line)))
+        F.filter(lines, lambda line: ~F.array_contains("dropped", _line_name(line)))
     )
     return (
-        rows.join(found, F.col(f"doc.{site}").eqNullSafe(F.col("site")), "left")
+        rows.join(found, "page", "left")
         .select("doc", lines.alias("lines"), kept.alias("kept"))
         .select(
             "doc",
