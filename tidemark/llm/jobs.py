@@ -117,7 +117,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to take by their address."""
     judged = url_filter.judge(_table(spark, folder, "pages").select("page_id", "url"), URL_RULES)
-    return judged.select("page.page_id", "host", "path", "rule", "verdict", "labelled", "learned")
+    return judged.select("page.page_id", "host", "path", "rule", "verdict", "labelled", "learned", "held_out")
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ from tidemark.llm.shared import settle
 #: Labelled addresses that the trees are fitted on, chosen by a hash.
 MAX_LABELLED = 20_000
 TREES, DEPTH = 20, 4
+#: Parts that labelled addresses are dealt into by a hash.  The first one is held out from fitting.
+FOLDS = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -71,16 +73,21 @@ _PARTS = {"suffix": "substring_index(host, '.', -1)", "opening": "split_part(pat
 def _with_rates(ruled: DataFrame) -> DataFrame:
     """Add ``rates``: for each part in ``_PARTS`` how often rules block it.
 
-    Four made-up labels, half of them blocked, keep the rate of a part without labels even.
-    How common a part is says nothing about it and grows with the table, so it is no feature.
+    An address's own label, and those of its fold, do not count towards its rates, or else a
+    part that comes only once would tell its label.  Four made-up labels, half of them
+    blocked, keep the rate of a part without labels even.  How common a part is says nothing
+    about it and grows with the table, so it is no feature.
     """
+
+    def rate(fold: int) -> Column:
+        others = F.col("fold") != fold
+        return (F.count_if(others & (F.col("said") == "block")) + 2) / (F.count_if(others & F.col("said").isNotNull()) + 4)
+
     out = ruled.withColumn("rates", F.array().cast("array<double>"))
     for name, part in _PARTS.items():
-        counts = ruled.groupBy(F.expr(part).alias(name)).agg(
-            ((F.count_if(F.col("said") == "block") + 2) / (F.count("said") + 4)).alias("rate")
-        )
+        counts = ruled.groupBy(F.expr(part).alias(name)).agg(F.array(*map(rate, range(FOLDS + 1))).alias("by_fold"))
         out = out.join(settle(counts, name), F.expr(part) == F.col(name)).select(
-            *ruled.columns, F.concat("rates", F.array("rate")).alias("rates")
+            *ruled.columns, F.concat("rates", F.array(F.get("by_fold", "fold"))).alias("rates")
         )
     return out
 
@@ -88,24 +95,28 @@ def _with_rates(ruled: DataFrame) -> DataFrame:
 def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], max_labelled: int = MAX_LABELLED) -> DataFrame:
     """Judge every page's ``url``: ``page`` (the input row as a struct), ``host``, ``path``, ``rule``, ``verdict``.
 
-    Also returns ``labelled``, whether a rule decided, and ``learned``, the model's own verdict
-    for every row, so that its accuracy can be measured where rules tell the answer.
+    Also returns ``labelled``, whether a rule decided, ``learned``, the model's own verdict for
+    every row, and ``held_out``, whether a labelled row took no part in fitting.  On those
+    rows ``learned`` against ``verdict`` tells the model's accuracy.
 
-    A NULL address is judged like an empty one.  If the rules label no address, or all of
-    them alike, there is nothing to learn and the model allows everything.
+    A NULL address is judged like an empty one.  If the rules label no address to fit on, or
+    all of them alike, there is nothing to learn and the model allows everything.
     """
     host, path = host_and_path(F.col("page.url"))
     split = pages.select(F.struct("*").alias("page")).select("page", host.alias("host"), path.alias("path"))
     rule, said = fitting_rule(F.col("host"), F.col("path"), rules)
     ruled = split.select("*", rule.alias("rule"), said.alias("said"))
+    # Rows without a label are in no fold: all labels count for them.
+    fold = F.when(F.col("said").isNull(), FOLDS).otherwise(F.pmod(F.xxhash64("page.url"), F.lit(FOLDS))).cast("int")
+    ruled = ruled.withColumn("fold", fold)
 
-    told, blocked = ruled.agg(F.count("said"), F.count_if(F.col("said") == "block")).first()
+    told, blocked = ruled.where("fold > 0").agg(F.count("said"), F.count_if(F.col("said") == "block")).first()
     share = blocked / max(told, 1)
     described = _with_rates(ruled).select(
         *ruled.columns, array_to_vector(F.concat(_lexical(F.col("page.url")), "rates")).alias("features")
     )
     if 0 < share < 1:
-        sample = described.where("said is not null").orderBy(F.xxhash64("page.url"), "page.url").limit(max_labelled)
+        sample = described.where("said is not null and fold > 0").orderBy(F.xxhash64("page.url"), "page.url").limit(max_labelled)
         fitted = settle(sample.select("features", (F.col("said") == "block").cast("double").alias("label")), "labelled-urls")
         trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, predictionCol="predicted").fit(fitted)
         learned = trees.transform(described).withColumn(
@@ -114,5 +125,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], max_labelled: int
     else:
         learned = described.withColumn("learned", F.lit("allow"))
     return learned.select(
-        "page", "host", "path", "rule", F.coalesce("said", "learned").alias("verdict"), F.col("said").isNotNull().alias("labelled"), "learned"
+        "page", "host", "path", "rule", F.coalesce("said", "learned").alias("verdict"),
+        F.col("said").isNotNull().alias("labelled"), "learned",
+        (F.col("fold") == 0).alias("held_out"),
     )
