@@ -29,6 +29,9 @@ PASSAGE = 200
 #: A line on fewer pages than this stays: on a small site a few copies of a page are no boilerplate.
 MIN_PAGES = 5
 
+#: Up to this many names of dropped lines (8 bytes each) are sent to all executors; beyond it the texts are shuffled once.
+BROADCAST_LINES = 4_000_000
+
 
 def _lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -90,12 +93,13 @@ def drop_boilerplate(
     rows = docs.select(F.struct("*").alias("doc")).withColumn("site", F.xxhash64(f"doc.{site}"))
     rows = rows.withColumn("page", F.xxhash64("site", "doc.text"))
     found = settle(boilerplate(rows.select("site", "page", "doc.text"), max_share, min_pages), "boilerplate")
+    few = (found.agg(F.sum(F.size("dropped"))).first()[0] or 0) <= BROADCAST_LINES
     lines = _lines(F.col("doc.text"))
     kept = F.when(F.col("dropped").isNull(), lines).otherwise(
         F.filter(lines, lambda line: ~F.array_contains("dropped", _line_name(line)))
     )
     return (
-        rows.join(found, "page", "left")
+        rows.join(F.broadcast(found) if few else found, "page", "left")
         .select("doc", lines.alias("lines"), kept.alias("kept"))
         .select(
             "doc",
