@@ -129,12 +129,14 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    by_pattern = F.filter("spans", lambda s: s["kind"] != "term")
+    by_pattern = F.filter("spans", lambda s: ~s["kind"].isin("secret", "term"))
     return disclosure.find(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         *map(counted, ("email", "ip", "card", "phone")),
         F.sha2(written(by_pattern).cast("binary"), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
+        *map(counted, ("secret", "term")),
+        F.size("spans").cast("long").alias("n_spans"),
     )
 
 
