@@ -172,7 +172,8 @@ def _disclosing(found: DataFrame, docs: DataFrame) -> DataFrame:
     rows, weights = holders.agg(F.sum("times"), documents).first()
     n = F.lit(float((docs.count() - (rows or 0)) * unit + (weights or 0)))
     tests = max(1, entities.count() * words.count())
-    with_word = (F.col("documents") - F.col("times")) * unit + F.col("inside")
+    # A double, as the product of two sums in millionths outgrows a long.
+    with_word = ((F.col("documents") - F.col("times")) * unit + F.col("inside")).cast("double")
     told = F.log(n * F.col("both") / (with_word * F.col("with_entity")))
     rarity = F.log(n / F.col("with_entity"))
     return (
